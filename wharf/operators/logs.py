@@ -33,9 +33,9 @@ def _reason(body: Column, entry_arr: Column) -> Column:
     fails it; a second, loose parse only names the failure.
     """
     loose = F.from_json(_wrapped(body), _LOOSE_SCHEMA, _STRICT)
-    http_raw = F.when(F.size(loose) == 1, loose[0]["httpRequest"])
+    http_raw = F.when(F.size(loose) == 1, F.get(loose, 0)["httpRequest"])
     status_raw = F.from_json(http_raw, "status string", _STRICT)["status"]
-    entry = entry_arr[0]
+    entry = F.get(entry_arr, 0)
     failed_parse = (
         F.when(loose.isNull(), F.lit("not JSON or cut short"))
          .when((F.size(loose) != 1) | ~body.endswith("}"), F.lit("not a single JSON object"))
@@ -61,7 +61,7 @@ def classify_log_files(files: DataFrame) -> DataFrame:
     body = trim_json_space(F.regexp_replace(F.col("content"), "^\\x{FEFF}", ""))
     staged = fence(files, _body=body)
     staged = fence(staged, _arr=F.from_json(_wrapped(F.col("_body")), _ENTRY_SCHEMA, _STRICT))
-    return (fence(staged, reason=_reason(F.col("_body"), F.col("_arr")), _entry=F.col("_arr")[0])
+    return (fence(staged, reason=_reason(F.col("_body"), F.col("_arr")), _entry=F.get(F.col("_arr"), 0))
             .drop("_body", "_arr"))
 
 

@@ -61,8 +61,8 @@ def sessionize(df: DataFrame, keys: Sequence[str], time_col: str, gap_seconds: f
     prev = F.col(f"prev_{time_col}")
     gap_micros = int(round(gap_seconds * 1_000_000))
     is_start = prev.isNull() | ((F.unix_micros(t) - F.unix_micros(prev)) > F.lit(gap_micros))
-    staged = (p.drop(f"prev_{time_col}")
-               .withColumn("_start", F.when(is_start, t))
+    staged = (p.withColumn("_start", F.when(is_start, t))
+               .drop(f"prev_{time_col}")
                .withColumn("_bucket", time_bucket(t, bucket_seconds)))
     w = (Window.partitionBy(*keys, "_bucket").orderBy(t)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -59,7 +59,7 @@ def parse_ride_payloads(messages: DataFrame) -> DataFrame:
     """
     arr = _payload(F.col("value"))
     staged = fence(messages, _body=trim_json_space(F.col("value")), _arr=arr,
-                   _p=F.when(F.size(arr) == 1, arr[0]))
+                   _p=F.when(F.size(arr) == 1, F.get(arr, 0)))
     p = F.col("_p")
 
     typed = {f: p[f] for f in ("ride_id", "timestamp", "ride_status")}
@@ -169,4 +169,4 @@ def ride_id_of_payload(value: Column) -> Column:
     body = trim_json_space(value)
     arr = _payload(value)
     ok = body.startswith("{") & body.endswith("}") & (F.size(arr) == 1)
-    return F.when(ok, arr[0]["ride_id"])
+    return F.when(ok, F.get(arr, 0)["ride_id"])
