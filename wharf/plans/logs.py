@@ -185,3 +185,34 @@ def scan_file_glob(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_
     if matched.isEmpty():
         raise FileNotFoundError(f"no export file matches {pattern!r}")
     return matched
+
+
+# Shared DuckDB fragment: export files with their JSON body and whether they give a status line.
+_LOG_BODIES_SQL = """
+  SELECT path, size_bytes, content, body,
+         json_valid(body) AND json_type(body) = 'OBJECT'
+           AND json_type(body, '$.httpRequest') = 'OBJECT'
+           AND json_type(body, '$.httpRequest.status') IN ('BIGINT', 'UBIGINT') AS good
+  FROM (
+    SELECT *, regexp_replace(regexp_replace(content, '^\\x{FEFF}', ''), '^[ \\t\\n\\r]+|[ \\t\\n\\r]+$', '', 'g') AS body
+    FROM log_files
+  )
+"""
+
+# Reference SQL (DuckDB) for entries per HTTP status, one entry per insert id (smallest path).
+STATUS_COUNTS_SQL = f"""
+WITH good AS (
+  SELECT path, body ->> '$.insertId' AS insert_id, CAST(body ->> '$.httpRequest.status' AS INTEGER) AS http_status
+  FROM ({_LOG_BODIES_SQL}) WHERE good
+), kept AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY insert_id ORDER BY path) AS rn
+                 FROM good WHERE insert_id IS NOT NULL) WHERE rn = 1
+  UNION ALL SELECT *, 1 AS rn FROM good WHERE insert_id IS NULL
+)
+SELECT http_status, count(*) AS entries FROM kept GROUP BY http_status
+"""
+
+# Reference SQL (DuckDB) for export files that yield no status line.
+REJECTED_FILES_SQL = f"""
+SELECT path, size_bytes, 'no status line' AS reason FROM ({_LOG_BODIES_SQL}) WHERE NOT good
+"""

@@ -197,3 +197,89 @@ def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("deliveries"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
         (F.min("value") == F.max("value")).alias("same_value"))
     return g.where(F.col("deliveries") > 1)
+
+
+# Reference SQL (DuckDB) for messages delivered more than once on either stream.
+REDELIVERY_SQL = """
+SELECT stream, message_id, count(*) AS deliveries, min(seq) AS first_seq, max(seq) AS last_seq,
+       count(DISTINCT value) = 1 AS same_value
+FROM (
+  SELECT 'rides' AS stream, message_id, seq, value FROM ride_messages
+  UNION ALL
+  SELECT 'telemetry' AS stream, message_id, seq, value FROM telemetry_messages
+)
+GROUP BY stream, message_id
+HAVING count(*) > 1
+"""
+
+# Shared DuckDB fragment: telemetry lines split into positional fields, trailing empty fields dropped.
+_TELEMETRY_FIELDS_SQL = """
+  SELECT seq, message_id, publish_time, value,
+         CASE WHEN rtrim(value, ',') = '' THEN [] ELSE string_split(rtrim(value, ','), ',') END AS f
+  FROM telemetry_messages
+"""
+
+_TELEMETRY_TYPED_SQL = f"""
+  SELECT seq, message_id, publish_time, value, len(f) AS n_fields, f[1] AS device_id,
+         CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS epoch_ms,
+         f[3] AS temp_text, f[4] AS lat_text, f[5] AS lon_text,
+         CASE WHEN regexp_full_match(regexp_replace(f[3], '^\\s+|\\s+$', '', 'g'),
+                                     '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+                   AND isfinite(TRY_CAST(regexp_replace(f[3], '^\\s+|\\s+$', '', 'g') AS DOUBLE))
+              THEN TRY_CAST(regexp_replace(f[3], '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS temp
+  FROM ({_TELEMETRY_FIELDS_SQL})
+"""
+
+# Reference SQL (DuckDB) for the mean temperature per device per 30-second publish-time window.
+WINDOWED_DEVICE_MEANS_SQL = f"""
+SELECT make_timestamp((epoch_us(publish_time) // 30000000) * 30000000) AS window_start,
+       device_id, avg(temp) AS avg_temp, count(*) AS readings
+FROM ({_TELEMETRY_TYPED_SQL})
+WHERE n_fields >= 3 AND temp IS NOT NULL
+GROUP BY 1, 2
+"""
+
+_READINGS_SQL = f"""
+  SELECT * FROM (
+    SELECT *, make_timestamp(epoch_ms * 1000) AS reading_time,
+           row_number() OVER (PARTITION BY message_id ORDER BY seq) AS rn
+    FROM ({_TELEMETRY_TYPED_SQL})
+    WHERE epoch_ms IS NOT NULL AND temp IS NOT NULL AND epoch_ms BETWEEN -62135596800000 AND 253402300799999
+  ) WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB) for per-device reading summaries.
+DEVICE_SUMMARY_SQL = f"""
+SELECT device_id, count(*) AS readings, min(temp) AS min_temp, max(temp) AS max_temp, avg(temp) AS avg_temp,
+       min(reading_time) AS first_time, max(reading_time) AS last_time
+FROM ({_READINGS_SQL})
+GROUP BY device_id
+"""
+
+# Reference SQL (DuckDB) for per-device, per-UTC-hour rollups.
+HOURLY_ROLLUP_SQL = f"""
+SELECT device_id, date_trunc('hour', reading_time) AS hour_start, count(*) AS readings,
+       min(temp) AS min_temp, max(temp) AS max_temp, avg(temp) AS avg_temp
+FROM ({_READINGS_SQL})
+GROUP BY 1, 2
+"""
+
+# Reference SQL (DuckDB) for the telemetry cell table after upserts (latest publish_time, then seq).
+TELEMETRY_CELL_STATE_SQL = f"""
+WITH lines AS (
+  SELECT * FROM ({_TELEMETRY_TYPED_SQL}) WHERE n_fields >= 5 AND epoch_ms >= 0
+), cells AS (
+  SELECT seq, publish_time, device_id || '#' || CAST(9223372036854775807 - epoch_ms AS VARCHAR) AS row_key,
+         'cf1' AS family, q.qualifier,
+         CASE q.qualifier
+           WHEN 'ts' THEN strftime(make_timestamp(epoch_ms * 1000), '%Y-%m-%dT%H:%M:%S')
+                          || CASE WHEN epoch_ms % 1000 = 0 THEN ''
+                                  ELSE '.' || rtrim(lpad(CAST(epoch_ms % 1000 AS VARCHAR), 3, '0'), '0') END || 'Z'
+           WHEN 'temp' THEN temp_text WHEN 'lat' THEN lat_text ELSE lon_text END AS value
+  FROM lines, (VALUES ('ts'), ('temp'), ('lat'), ('lon')) AS q(qualifier)
+)
+SELECT row_key, family, qualifier, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY publish_time DESC, seq DESC) AS rn
+  FROM cells
+) WHERE rn = 1
+"""
