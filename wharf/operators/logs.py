@@ -30,7 +30,8 @@ def _reason(body: Column, entry_arr: Column) -> Column:
     """Why a file yields no status line; null for good files.
 
     The strict parse types ``status`` as an integer, so a text, fractional or boolean status
-    fails it; a second, loose parse only names the failure.
+    comes back null or fails the whole parse; a second, loose parse, evaluated only for
+    rejected files, names the failure.
     """
     loose = F.from_json(_wrapped(body), _LOOSE_SCHEMA, _STRICT)
     http_raw = F.when(F.size(loose) == 1, F.get(loose, 0)["httpRequest"])
@@ -51,8 +52,8 @@ def _reason(body: Column, entry_arr: Column) -> Column:
                 .otherwise(F.lit("not an object")))
          .when(entry_arr.isNull(), failed_parse)
          .when((F.size(entry_arr) != 1) | ~body.endswith("}") | entry.isNull(), F.lit("not a single JSON object"))
-         .when(entry["httpRequest"].isNull(), F.lit("no httpRequest"))
-         .when(entry["httpRequest"]["status"].isNull(), F.lit("no status"))
+         .when(entry["httpRequest"].isNull(), failed_parse)
+         .when(entry["httpRequest"]["status"].isNull(), failed_parse)
     )
 
 

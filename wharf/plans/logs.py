@@ -190,9 +190,11 @@ def scan_file_glob(spark: SparkSession, tables_dir: str, pattern: str = DEFAULT_
 # Shared DuckDB fragment: export files with their JSON body and whether they give a status line.
 _LOG_BODIES_SQL = """
   SELECT path, size_bytes, content, body,
-         json_valid(body) AND json_type(body) = 'OBJECT'
-           AND json_type(body, '$.httpRequest') = 'OBJECT'
-           AND json_type(body, '$.httpRequest.status') IN ('BIGINT', 'UBIGINT') AS good
+         CASE WHEN json_valid(body)
+              THEN json_type(body) = 'OBJECT'
+                   AND coalesce(json_type(body, '$.httpRequest') = 'OBJECT', false)
+                   AND coalesce(json_type(body, '$.httpRequest.status') IN ('BIGINT', 'UBIGINT'), false)
+              ELSE false END AS good
   FROM (
     SELECT *, regexp_replace(regexp_replace(content, '^\\x{FEFF}', ''), '^[ \\t\\n\\r]+|[ \\t\\n\\r]+$', '', 'g') AS body
     FROM log_files
