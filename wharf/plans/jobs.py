@@ -120,3 +120,11 @@ def ride_prefix_scan_query(spark: SparkSession, tables_dir: str, ride_id: str |
     publish_snapshot(cellops.resolve_writes(rideops.ride_cells(accepted)), root, sort_by=["row_key"])
     target = ride_id if ride_id is not None else busiest_ride(spark, tables_dir)
     return cellops.rows_with_prefix(read_snapshot(spark, root), target)
+
+
+def sink_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the status lines of the export table as text files and read the lines back."""
+    ensure_utc(spark)
+    out = work_dir(spark, "text-sink")
+    write_text(logops.log_lines(read_table(spark, tables_dir, "log_files")).select("line"), out)
+    return spark.read.text(out)

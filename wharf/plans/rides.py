@@ -250,3 +250,38 @@ def busiest_ride(spark: SparkSession, tables_dir: str) -> str:
     row = (points(spark, tables_dir).groupBy("ride_id").count()
            .orderBy(F.col("count").desc(), F.col("ride_id")).select("ride_id").first())
     return row[0] if row else ""
+
+
+def iso_to_epoch_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ride payload's timestamp text with its whole epoch seconds (null when unparseable)."""
+    parsed = rideops.parse_ride_payloads(_messages(spark, tables_dir))
+    return parsed.where(F.col("timestamp_text").isNotNull()).select("seq", "timestamp_text", "epoch_seconds")
+
+
+def ride_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest-first row key of every valid ride delivery."""
+    from wharf.functions.keys import reverse_time_key
+
+    r = rideops.parse_rides(_messages(spark, tables_dir))
+    return r.select("seq", "ride_id", "epoch_seconds",
+                    reverse_time_key(F.col("ride_id"), F.col("epoch_seconds")).alias("row_key"))
+
+
+def render_cell_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numeric ride cells with their stored text (JVM number rendering)."""
+    cells = rideops.ride_cells(rideops.parse_rides(_messages(spark, tables_dir)))
+    numeric = ["lat", "lon", "meter", "meterinc", "psngrs"]
+    return cells.where(F.col("qualifier").isin(numeric)).select("seq", "family", "qualifier", "value")
+
+
+def event_time_from_attribute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event time of every delivery from its ``ts`` attribute (null when missing or unusable)."""
+    m = _messages(spark, tables_dir)
+    return m.select("seq", attribute_event_time(F.col("attributes")).alias("event_time"))
+
+
+def tumbling_windows(spark: SparkSession, tables_dir: str, window_seconds: int = 5) -> DataFrame:
+    """Epoch-aligned tumbling event-time window of every delivery with a usable event time."""
+    m = event_times(_messages(spark, tables_dir))
+    w = F.window("event_time", f"{window_seconds} seconds")
+    return m.select("seq", "event_time", w.start.alias("window_start"), w.end.alias("window_end"))

@@ -283,3 +283,25 @@ SELECT row_key, family, qualifier, value FROM (
   FROM cells
 ) WHERE rn = 1
 """
+
+
+def key_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw line keyed by its text before the first comma, the whole line kept."""
+    m = _messages(spark, tables_dir)
+    return m.select("seq", F.substring_index("value", ",", 1).alias("device_id"), "value")
+
+
+def epoch_millis_to_iso(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UTC ISO text of every non-negative integer reading time, as stored in ``cf1:ts``."""
+    from wharf.functions.times import epoch_millis_iso
+
+    r = tele.split_readings(_messages(spark, tables_dir)).where(F.col("epoch_ms") >= 0)
+    return r.select("seq", "epoch_ms", epoch_millis_iso(F.col("epoch_ms")).alias("iso"))
+
+
+def telemetry_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest-first row key of every storable telemetry line."""
+    from wharf.functions.keys import reverse_time_key
+
+    r = tele.split_readings(_messages(spark, tables_dir)).where((F.col("n_fields") >= 5) & (F.col("epoch_ms") >= 0))
+    return r.select("seq", "device_id", "epoch_ms", reverse_time_key(F.col("device_id"), F.col("epoch_ms")).alias("row_key"))

@@ -144,3 +144,21 @@ def stream_topic_tail_query(spark: SparkSession, tables_dir: str, start_at: str
     _wait(jobs.tail_from(_replay(spark, tables_dir, "telemetry_messages"), f"{base}/out", f"{base}/ck", start_at,
                          available_now=True))
     return spark.read.parquet(f"{base}/out")
+
+
+def stream_subscription_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the ride stream from its earliest retained message into a Parquet table."""
+    base = work_dir(spark, "subscription")
+    msgs = _replay(spark, tables_dir, "ride_messages")
+    q = msgs.writeStream.format("parquet").option("path", f"{base}/out").option(
+        "checkpointLocation", f"{base}/ck").trigger(availableNow=True).start()
+    _wait(q)
+    return spark.read.parquet(f"{base}/out")
+
+
+def telemetry_fan_out_cells_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run both telemetry branches; return the cell branch's final table state."""
+    base = work_dir(spark, "fan-out")
+    msgs = _replay(spark, tables_dir, "telemetry_messages")
+    _wait(*jobs.telemetry_fan_out(msgs, f"{base}/out", f"{base}/ck", available_now=True))
+    return cellops.resolve_writes(spark.read.parquet(f"{base}/out/cells_branch/cells"))
