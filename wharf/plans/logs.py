@@ -132,18 +132,21 @@ def log_request_rate_anomalies(spark: SparkSession, tables_dir: str, deviations:
 
     The mean and population deviation cover every minute from the first to the last entry,
     empty minutes counting 0.  They come from the sums of the non-empty minutes and the span,
-    so the empty minutes are never materialized.
+    so the empty minutes are never materialized; only those three sums reach the driver.
     """
     e = entries(spark, tables_dir).where(F.col("event_time").isNotNull())
-    per_min = e.groupBy(F.date_trunc("minute", "event_time").alias("minute_start")).agg(F.count(F.lit(1)).alias("entries"))
+    per_min = (e.groupBy(F.date_trunc("minute", "event_time").alias("minute_start"))
+                .agg(F.count(F.lit(1)).alias("entries")))
     span = per_min.agg(
         ((F.unix_seconds(F.max("minute_start")) - F.unix_seconds(F.min("minute_start"))) / 60 + 1).alias("m"),
-        F.sum("entries").alias("s1"), F.sum(F.col("entries") * F.col("entries")).alias("s2"))
-    stats = span.select((F.col("s1") / F.col("m")).alias("mean"),
-                        F.sqrt(F.greatest(F.col("s2") / F.col("m") - F.pow(F.col("s1") / F.col("m"), 2), F.lit(0.0))).alias("std"))
-    j = per_min.join(F.broadcast(stats), how="cross")
-    return (j.where(F.col("entries") > F.col("mean") + F.lit(deviations) * F.col("std"))
-             .select("minute_start", "entries", "mean", "std"))
+        F.sum("entries").alias("s1"), F.sum(F.col("entries") * F.col("entries")).alias("s2")).first()
+    if span["m"] is None:
+        return per_min.select("minute_start", "entries", F.lit(None).cast("double").alias("mean"),
+                              F.lit(None).cast("double").alias("std")).limit(0)
+    mean = span["s1"] / span["m"]
+    std = max(span["s2"] / span["m"] - mean * mean, 0.0) ** 0.5
+    return (per_min.where(F.col("entries") > F.lit(mean + deviations * std))
+                   .select("minute_start", "entries", F.lit(mean).alias("mean"), F.lit(std).alias("std")))
 
 
 def glob_to_regex(pattern: str) -> str:
