@@ -79,7 +79,7 @@ def attr_time(attributes):
     raw = (attributes or {}).get("ts")
     if raw is None:
         return None
-    if re.fullmatch(r"[+-]?[0-9]+", raw):
+    if re.fullmatch(r"[0-9]+", raw):
         ms = int(raw)
         if not (-62135596800000 < ms < 253402300800000):
             return None

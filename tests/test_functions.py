@@ -66,11 +66,11 @@ def test_iso_offset_parse_and_ride_keys(spark):
 def test_attribute_event_time(spark):
     df = spark.createDataFrame(
         [({"ts": "1530815278770"},), ({"ts": "2018-07-05T18:27:58.770000Z"},), ({"ts": "soon"},), ({"ts": "1.7e12"},),
-         ({},), ({"ts": ""},)], "a map<string,string>")
+         ({},), ({"ts": ""},), ({"ts": "-1"},)], "a map<string,string>")
     got = [r["t"] for r in df.select(times.attribute_event_time(F.col("a")).alias("t")).collect()]
     assert str(got[0]) == "2018-07-05 18:27:58.770000"
     assert got[0] == got[1]
-    assert got[2:] == [None, None, None, None]
+    assert got[2:] == [None, None, None, None, None]
 
 
 def test_java_number_text(spark):

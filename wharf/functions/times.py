@@ -8,8 +8,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wharf.functions.text import INTEGER_PATTERN
-
 # ISO-8601 date-time with a required offset; seconds and a fraction of up to 9 digits optional.
 ISO_OFFSET_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX"
 # RFC 3339 date-time: seconds required, fraction optional, offset required.
@@ -50,13 +48,14 @@ def seconds_timestamp(s: Column) -> Column:
 def attribute_event_time(attributes: Column, name: str = "ts") -> Column:
     """Event time carried in a message attribute.
 
-    An integer (optional sign, digits) is epoch milliseconds; other text must be RFC 3339.
-    Anything else, or a missing attribute, gives null, and such messages have no usable
-    event time.
+    A string of digits is epoch milliseconds; other text must be RFC 3339.  Anything else
+    (``soon``, ``-1``, ``1.7e12``, empty) or a missing attribute gives null, and such messages
+    have no usable event time.
     """
     raw = F.try_element_at(attributes, F.lit(name))
-    as_millis = millis_timestamp(F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast("bigint")))
-    return F.when(raw.rlike(INTEGER_PATTERN), as_millis).otherwise(rfc3339_timestamp(raw))
+    digits = raw.rlike(r"^[0-9]+\z")
+    as_millis = millis_timestamp(F.when(digits, raw.try_cast("bigint")))
+    return F.when(digits, as_millis).otherwise(rfc3339_timestamp(raw))
 
 
 def epoch_millis_iso(ms: Column) -> Column:

@@ -88,7 +88,7 @@ def parse_ride_payloads(messages: DataFrame) -> DataFrame:
         cols[f] = val
         checks.append((~ok, f"{f} not a whole number"))
 
-    out = fence(staged, **cols)
+    out = staged.select("*", *[c.alias(n) for n, c in cols.items()])
     reason = F.lit(None).cast("string")
     for cond, label in reversed(checks):
         reason = F.when(cond, F.lit(label)).otherwise(reason)

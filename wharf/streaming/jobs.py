@@ -94,7 +94,7 @@ def ingest_ride_cells(messages: DataFrame, out_dir: str, checkpoint: str, parall
     ``rejects/batch_id=N``.  The current table is ``operators.cells.resolve_writes`` over all
     batches, since every cell write carries its ``publish_time`` and ``seq``.
     """
-    parsed = _spread(rideops.parse_ride_payloads(messages), parallelism)
+    parsed = rideops.parse_ride_payloads(_spread(messages, parallelism))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
