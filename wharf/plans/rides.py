@@ -66,7 +66,11 @@ def ride_dedup_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ride_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ride: points, time span, largest meter and passenger count, and whether it ended."""
-    p = points(spark, tables_dir)
+    return trip_summary(points(spark, tables_dir))
+
+
+def trip_summary(p: DataFrame) -> DataFrame:
+    """Per-ride summary of ride points."""
     s = p.groupBy("ride_id").agg(
         F.count(F.lit(1)).alias("points"),
         F.min("point_time").alias("first_time"),
@@ -106,7 +110,11 @@ def _legs(p: DataFrame) -> DataFrame:
 
 def ride_trip_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Path length of each ride over its ordered located points."""
-    p = points(spark, tables_dir)
+    return trip_distance(points(spark, tables_dir))
+
+
+def trip_distance(p: DataFrame) -> DataFrame:
+    """Per-ride path length (km) and located point count of ride points."""
     counts = p.groupBy("ride_id").agg(
         F.count(F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), 1)).alias("located_points"))
     km = _legs(p).groupBy("ride_id").agg(F.sum("km").alias("km"))
