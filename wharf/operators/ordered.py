@@ -43,10 +43,10 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     wb = Window.partitionBy(*keys).orderBy("_bucket")
     carry_in = last.select(*keys, "_bucket", F.lag("_last").over(wb).alias("_prev_last"))
     joined = within.join(carry_in, [*keys, "_bucket"], "left")
-    for c in carry:
-        joined = joined.withColumn(
-            f"prev_{c}", F.when(F.col("_rn") == 1, F.col(f"_prev_last.{c}")).otherwise(F.col(f"prev_{c}")))
-    return joined.drop("_bucket", "_rn", "_prev_last")
+    prev_cols = {f"prev_{c}": F.when(F.col("_rn") == 1, F.col(f"_prev_last.{c}")).otherwise(F.col(f"prev_{c}"))
+                 for c in carry}
+    keep = [c for c in joined.columns if c not in ("_bucket", "_rn", "_prev_last", *prev_cols)]
+    return joined.select(*keep, *[v.alias(k) for k, v in prev_cols.items()])
 
 
 def sessionize(df: DataFrame, keys: Sequence[str], time_col: str, gap_seconds: float,

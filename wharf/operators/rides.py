@@ -57,9 +57,8 @@ def parse_ride_payloads(messages: DataFrame) -> DataFrame:
     ``meter_reading``, ``meter_increment``, ``ride_status``, ``passenger_count``, ``attr_time``
     (event time from the ``ts`` attribute) and ``reason``.
     """
-    arr = _payload(F.col("value"))
-    staged = fence(messages, _body=trim_json_space(F.col("value")), _arr=arr,
-                   _p=F.when(F.size(arr) == 1, F.get(arr, 0)))
+    staged = fence(messages, _body=trim_json_space(F.col("value")), _arr=_payload(F.col("value")))
+    staged = staged.withColumn("_p", F.when(F.size("_arr") == 1, F.get(F.col("_arr"), 0)))
     p = F.col("_p")
 
     typed = {f: p[f] for f in ("ride_id", "timestamp", "ride_status")}
@@ -92,10 +91,9 @@ def parse_ride_payloads(messages: DataFrame) -> DataFrame:
     reason = F.lit(None).cast("string")
     for cond, label in reversed(checks):
         reason = F.when(cond, F.lit(label)).otherwise(reason)
-    return (out.withColumn("reason", reason)
-               .withColumn("epoch_seconds", F.unix_seconds("point_time"))
-               .withColumn("attr_time", attribute_event_time(F.col("attributes")))
-               .drop("_body", "_arr", "_p"))
+    keep = [c for c in out.columns if c not in ("_body", "_arr", "_p")]
+    return out.select(*keep, reason.alias("reason"), F.unix_seconds("point_time").alias("epoch_seconds"),
+                      attribute_event_time(F.col("attributes")).alias("attr_time"))
 
 
 PARSED_RIDE_COLUMNS = ["seq", "message_id", "publish_time", "attr_time", "ride_id", "point_idx",

@@ -28,17 +28,21 @@ def split_readings(messages: DataFrame) -> DataFrame:
     integer), ``reading_time``, ``temp_text``, ``temp`` (field 3 trimmed when a finite decimal),
     ``lat_text`` and ``lon_text`` (fields 4 and 5 unchanged).
     """
-    fields = split_fields(F.col("value"))
-    return (fence(messages, _f=fields)
-            .withColumn("n_fields", F.size("_f"))
-            .withColumn("device_id", field(F.col("_f"), 1))
-            .withColumn("epoch_ms", integer_or_null(field(F.col("_f"), 2)))
-            .withColumn("reading_time", millis_timestamp(F.col("epoch_ms")))
-            .withColumn("temp_text", field(F.col("_f"), 3))
-            .withColumn("temp", finite_decimal_or_null(F.col("temp_text")))
-            .withColumn("lat_text", field(F.col("_f"), 4))
-            .withColumn("lon_text", field(F.col("_f"), 5))
-            .drop("_f"))
+    f = F.col("_f")
+    staged = fence(messages, _f=split_fields(F.col("value")))
+    epoch_ms = integer_or_null(field(f, 2))
+    typed = staged.select(
+        *messages.columns,
+        F.size(f).alias("n_fields"),
+        field(f, 1).alias("device_id"),
+        epoch_ms.alias("epoch_ms"),
+        millis_timestamp(epoch_ms).alias("reading_time"),
+        field(f, 3).alias("temp_text"),
+        finite_decimal_or_null(field(f, 3)).alias("temp"),
+        field(f, 4).alias("lat_text"),
+        field(f, 5).alias("lon_text"),
+    )
+    return typed
 
 
 PARSED_TELEMETRY_COLUMNS = ["seq", "publish_time", "device_id", "epoch_ms", "reading_time",
