@@ -18,8 +18,14 @@ from wharf.streaming import jobs
 
 
 def _replay(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    """Stream one table file of the folder; spread each micro-batch over every core.
+
+    A table stored as one large row group arrives as a single partition, so the stream is
+    redistributed round-robin before any parsing.
+    """
     ensure_utc(spark)
-    return message_stream(spark, tables_dir, name_filter=f"{table}.parquet")
+    stream = message_stream(spark, tables_dir, name_filter=f"{table}.parquet")
+    return stream.repartition(_parallelism(spark))
 
 
 def _wait(*queries) -> None:
@@ -56,7 +62,7 @@ def job_ride_ingest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream rides into the cell table; return its final state after all upserts."""
     base = work_dir(spark, "ride-ingest")
     msgs = _replay(spark, tables_dir, "ride_messages")
-    _wait(jobs.ingest_ride_cells(msgs, f"{base}/out", f"{base}/ck", _parallelism(spark), available_now=True))
+    _wait(jobs.ingest_ride_cells(msgs, f"{base}/out", f"{base}/ck", available_now=True))
     return cellops.resolve_writes(spark.read.parquet(f"{base}/out/cells"))
 
 
@@ -130,7 +136,7 @@ def stream_log_file_ingest_query(spark: SparkSession, tables_dir: str) -> DataFr
     """Turn every landed export file into its status line exactly once; return the lines."""
     ensure_utc(spark)
     base = work_dir(spark, "log-ingest")
-    files = table_stream(spark, tables_dir, LOG_FILES, name_filter="log_files.parquet")
+    files = table_stream(spark, tables_dir, LOG_FILES, name_filter="log_files.parquet").repartition(_parallelism(spark))
     _wait(jobs.log_file_lines(files, f"{base}/out", f"{base}/ck", available_now=True))
     return spark.read.parquet(f"{base}/out/lines_by_path").drop("batch_id")
 
