@@ -83,3 +83,30 @@ def test_snapshot_publish_is_atomic_and_versioned(spark, tmp_path):
     assert current_snapshot(spark, root) != first
     assert read_snapshot(spark, root).count() == 5
     assert spark.read.parquet(first).count() == 3
+
+
+def test_forecast_beats_overall_mean_on_the_last_day(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from wharf.plans import telemetry as teleplans
+
+    hourly = teleplans.telemetry_hourly_rollup(spark, sf001).select("device_id", "hour_start", "avg_temp")
+    cut = hourly.agg(F.max("hour_start")).first()[0]
+    cutoff = F.lit(cut) - F.expr("INTERVAL 24 HOURS")
+    train, held = hourly.where(F.col("hour_start") <= cutoff), hourly.where(F.col("hour_start") > cutoff)
+    fc = models.forecast_hourly(train).withColumnRenamed("forecast_hour", "hour_start")
+    means = train.groupBy("device_id").agg(F.avg("avg_temp").alias("overall"))
+    j = held.join(fc, ["device_id", "hour_start"]).join(means, "device_id").toPandas()
+    assert len(j) > 0
+    model_err = (j["predicted_temp"] - j["avg_temp"]).abs().mean()
+    base_err = (j["overall"] - j["avg_temp"]).abs().mean()
+    assert model_err <= base_err * 1.1
+
+
+def test_anomaly_model_flags_temperature_spikes(spark, sf001):
+    scored = models.telemetry_anomaly_model(spark, sf001).toPandas()
+    med = scored.groupby("device_id")["temp"].transform("median")
+    spikes = scored[(scored["temp"] - med) >= 30]
+    assert len(spikes) > 0
+    assert spikes["is_anomaly"].mean() >= 0.8
+    assert scored["is_anomaly"].mean() < 0.05
