@@ -56,3 +56,16 @@ def test_sliding_windows_cover_five_minutes(spark, sf001):
     assert set(got) == set(expected)
     for key, (n, s) in expected.items():
         assert got[key][0] == n and math.isclose(got[key][1], s / n, rel_tol=1e-9)
+
+
+def test_gateway_health_counts(spark, sf001):
+    from wharf.session import read_table
+
+    m = read_table(spark, sf001, "telemetry_messages").toPandas()
+    m["gateway"] = m["attributes"].map(lambda a: dict(a or {}).get("gateway") or "none")
+    m["hour_start"] = m["publish_time"].dt.floor("h")
+    got = {(r["gateway"], pd.Timestamp(r["hour_start"])): (r["deliveries"], r["redeliveries"])
+           for r in teleplans.telemetry_gateway_health(spark, sf001).collect()}
+    for (gw, hour), g in m.groupby(["gateway", "hour_start"]):
+        key = (gw, pd.Timestamp(hour).tz_localize(None) if pd.Timestamp(hour).tzinfo else pd.Timestamp(hour))
+        assert got[key] == (len(g), len(g) - g["message_id"].nunique())

@@ -293,3 +293,20 @@ def tumbling_windows(spark: SparkSession, tables_dir: str, window_seconds: int =
     m = event_times(_messages(spark, tables_dir))
     w = F.window("event_time", f"{window_seconds} seconds")
     return m.select("seq", "event_time", w.start.alias("window_start"), w.end.alias("window_end"))
+
+
+def ride_ingest_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC hour of publishing: deliveries with an event time, and how far publishing lagged it.
+
+    Lag is ``publish_time - event_time`` in milliseconds; the median and 95th percentile are
+    approximate (rank error 1/10,000), the maximum exact.
+    """
+    m = event_times(_messages(spark, tables_dir))
+    lag = F.floor((F.unix_micros("publish_time") - F.unix_micros("event_time")) / 1000).cast("bigint")
+    g = m.withColumn("lag_ms", lag).groupBy(F.date_trunc("hour", "publish_time").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.percentile_approx("lag_ms", [0.5, 0.95], 10000).alias("_q"),
+        F.max("lag_ms").alias("max_lag_ms"),
+        F.count(F.when(F.col("lag_ms") > 30_000, 1)).alias("over_30s"))
+    return g.select("hour_start", "deliveries", F.col("_q")[0].alias("p50_lag_ms"), F.col("_q")[1].alias("p95_lag_ms"),
+                    "max_lag_ms", "over_30s")

@@ -305,3 +305,20 @@ def telemetry_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     r = tele.split_readings(_messages(spark, tables_dir)).where((F.col("n_fields") >= 5) & (F.col("epoch_ms") >= 0))
     return r.select("seq", "device_id", "epoch_ms", reverse_time_key(F.col("device_id"), F.col("epoch_ms")).alias("row_key"))
+
+
+def telemetry_gateway_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per gateway attribute (``none`` when absent) and UTC hour of publishing: delivery quality.
+
+    Counts deliveries, extra deliveries of a message id already delivered in the same group,
+    and lines that cannot give cells or cannot count toward a mean.
+    """
+    m = tele.split_readings(_messages(spark, tables_dir))
+    gateway = F.coalesce(F.try_element_at("attributes", F.lit("gateway")), F.lit("none"))
+    cells_bad = (F.col("n_fields") < 5) | F.col("epoch_ms").isNull() | (F.col("epoch_ms") < 0)
+    mean_bad = (F.col("n_fields") < 3) | F.col("temp").isNull()
+    return m.groupBy(gateway.alias("gateway"), F.date_trunc("hour", "publish_time").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        (F.count(F.lit(1)) - F.countDistinct("message_id")).alias("redeliveries"),
+        F.count(F.when(cells_bad, 1)).alias("cell_rejects"),
+        F.count(F.when(mean_bad, 1)).alias("mean_rejects"))

@@ -25,8 +25,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     local-mode session without the setting gets a fresh private folder, so tests and
     single-machine runs work unchanged.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        return configured.rstrip("/")
+    current = sc.getCheckpointDir() or configured
     if current:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
@@ -61,7 +69,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str):
 
 def spread(df):
     """Round-robin ``df`` over the default parallelism when it has fewer partitions."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
