@@ -120,7 +120,7 @@ def log_slow_requests(spark: SparkSession, tables_dir: str, limit_seconds: float
 def log_client_sessions(spark: SparkSession, tables_dir: str, gap_minutes: float = 30.0) -> DataFrame:
     """Sessions of each client address, split by more than ``gap_minutes`` of silence."""
     e = entries(spark, tables_dir).where(F.col("event_time").isNotNull() & F.col("remote_ip").isNotNull())
-    s = sessionize(e, ["remote_ip"], "event_time", gap_minutes * 60, bucket_seconds=3600)
+    s = sessionize(e, ["remote_ip"], "event_time", gap_minutes * 60)
     return s.groupBy("remote_ip", "session_start").agg(
         F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("requests"),
         F.count(F.when(F.col("http_status") >= 500, 1)).alias("errors")).select(

@@ -131,7 +131,7 @@ def telemetry_silent_gaps(spark: SparkSession, tables_dir: str, limit_minutes: f
     """Stretches longer than ``limit_minutes`` between consecutive distinct reading times of a device."""
     r = readings(spark, tables_dir).select("device_id", "epoch_ms", "reading_time").distinct()
     p = with_previous(r, ["device_id"], ["reading_time", "epoch_ms"], ["epoch_ms", "reading_time"],
-                      time_bucket(F.col("reading_time"), 3600))
+                      time_bucket(F.col("reading_time")))
     gaps = p.where(F.col("prev_epoch_ms").isNotNull() &
                    ((F.col("epoch_ms") - F.col("prev_epoch_ms")) > F.lit(int(limit_minutes * 60_000))))
     return gaps.select("device_id", F.col("prev_reading_time").alias("gap_start"),
