@@ -120,15 +120,15 @@ def log_lines(files: DataFrame) -> DataFrame:
 def first_file_per_insert_id(entries: DataFrame) -> DataFrame:
     """Keep one entry per non-null ``insert_id`` (smallest ``path``) and every null-id entry.
 
-    Retried and copied exports repeat an id.  One keyed ``min`` over a struct led by ``path``
-    does both cases in a single pass: entries with an id group by the id, entries without
+    Retried and copied exports repeat an id.  One keyed ``min_by`` on ``path`` does both cases
+    in a single pass: entries with an id group by the id, entries without
     one group by their own path.  It aggregates map-side, so an id copied many times never
     gathers in one task.
     """
     rest = [c for c in entries.columns if c not in ("insert_id", "path")]
     own_key = F.when(F.col("insert_id").isNull(), F.col("path"))
     first = (entries.groupBy("insert_id", own_key.alias("_own"))
-             .agg(F.min(F.struct("path", *rest)).alias("_first")))
+             .agg(F.min_by(F.struct("path", *rest), F.col("path")).alias("_first")))
     return first.select("_first.path", "insert_id", *[F.col(f"_first.{c}").alias(c) for c in rest])
 
 

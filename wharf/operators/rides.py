@@ -150,12 +150,12 @@ def ride_cells(rides: DataFrame) -> DataFrame:
 def ride_points(messages: DataFrame) -> DataFrame:
     """Valid ride points, one per ``message_id``: the delivery with the smallest ``seq``.
 
-    Implemented as a keyed ``min`` over a struct led by ``seq``, which aggregates partially on
-    the map side, so a message delivered many times never gathers in one task.
+    Implemented as a keyed ``min_by`` on ``seq``, which aggregates partially on the map side,
+    so a message delivered many times never gathers in one task.
     """
     rides = parse_rides(messages)
     rest = [c for c in PARSED_RIDE_COLUMNS if c != "message_id"]
-    first = rides.groupBy("message_id").agg(F.min(F.struct(*rest)).alias("_first"))
+    first = rides.groupBy("message_id").agg(F.min_by(F.struct(*rest), F.col("seq")).alias("_first"))
     return first.select("message_id", *[F.col(f"_first.{c}").alias(c) for c in rest])
 
 

@@ -115,5 +115,5 @@ def readings(messages: DataFrame) -> DataFrame:
     r = (split_readings(messages)
          .where(F.col("epoch_ms").isNotNull() & F.col("temp").isNotNull()))
     rest = [c for c in PARSED_TELEMETRY_COLUMNS if c != "seq"]
-    first = r.groupBy("message_id").agg(F.min(F.struct("seq", *rest)).alias("_first"))
+    first = r.groupBy("message_id").agg(F.min_by(F.struct("seq", *rest), F.col("seq")).alias("_first"))
     return first.select("message_id", "_first.*")
