@@ -13,6 +13,7 @@ from wharf.functions.geo import grid_cell, haversine_km
 from wharf.functions.times import attribute_event_time, floor_to, seconds_between
 from wharf.operators import cells as cellops
 from wharf.operators import rides as rideops
+from wharf.operators.joins import salted_join
 from wharf.operators.ordered import prior_max, time_bucket, with_previous
 from wharf.session import ensure_utc, read_table
 
@@ -156,8 +157,8 @@ def ride_status_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ride's status sequence: first and last status, counts, and points after the first dropoff.
 
     First and last come from keyed ``min``/``max`` over ordering structs.  Points after the
-    first dropoff need the ride's first dropoff next to each point; that join is one row per
-    ride against the points, and adaptive execution splits a hot ride's partition.
+    first dropoff need the ride's first dropoff next to each point; that join is salted, so a
+    hot ride's points spread over several tasks.
     """
     p = points(spark, tables_dir)
     okey = F.struct(F.col("point_time"), F.col("point_idx"), F.col("seq"))
@@ -171,7 +172,7 @@ def ride_status_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min(F.when(F.col("ride_status") == "dropoff", okey)).alias("_first_dropoff"),
     )
     fd = s.where(F.col("_first_dropoff").isNotNull()).select("ride_id", "_first_dropoff")
-    after = (p.join(fd, "ride_id").where(okey > F.col("_first_dropoff"))
+    after = (salted_join(p, fd, ["ride_id"], "seq").where(okey > F.col("_first_dropoff"))
               .groupBy("ride_id").agg(F.count(F.lit(1)).alias("after_dropoff")))
     return (s.join(after, "ride_id", "left").select(
         "ride_id", F.col("_first.s").alias("first_status"), F.col("_last.s").alias("last_status"),

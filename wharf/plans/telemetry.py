@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wharf.functions.times import floor_to
 from wharf.operators import cells as cellops
 from wharf.operators import telemetry as tele
+from wharf.operators.joins import salted_join
 from wharf.operators.ordered import sessionize, time_bucket, with_previous
 from wharf.session import ensure_utc, read_table
 
@@ -152,14 +153,14 @@ def telemetry_temp_spikes(spark: SparkSession, tables_dir: str, min_readings: in
                           threshold: float = 4.0) -> DataFrame:
     """Readings more than ``threshold`` population standard deviations from their device mean.
 
-    The per-device statistics are one row per device; joining them back is a shuffle join in
-    which adaptive execution splits the partitions of busy devices.
+    The per-device statistics are one row per device; joining them back is salted, so the
+    readings of a busy device spread over several tasks.
     """
     r = readings(spark, tables_dir)
     stats = (r.groupBy("device_id")
               .agg(F.count(F.lit(1)).alias("n"), F.avg("temp").alias("mean_temp"), F.stddev_pop("temp").alias("std_temp"))
               .where((F.col("n") >= min_readings) & (F.col("std_temp") > 0)))
-    j = r.join(stats, "device_id")
+    j = salted_join(r, stats, ["device_id"], "seq")
     z = (F.col("temp") - F.col("mean_temp")) / F.col("std_temp")
     return (j.where(F.abs(F.col("temp") - F.col("mean_temp")) > F.lit(threshold) * F.col("std_temp"))
              .select("seq", "device_id", "reading_time", "temp", "mean_temp", "std_temp", z.alias("z")))
