@@ -90,3 +90,26 @@ def test_alerts_carry_state_across_batches(spark, tmp_path):
     run()
     got = sorted(r["seq"] for r in spark.read.parquet(out).collect())
     assert got == [1, 3, 10]
+
+
+def test_ride_state_counts_follow_status_changes(spark, tmp_path):
+    land, out, ck = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def point(ride, sec, status):
+        return ('{"ride_id":"%s","timestamp":"2026-05-04T00:00:%02dZ","ride_status":"%s","latitude":40.7,'
+                '"longitude":-73.9}' % (ride, sec, status))
+
+    _land(spark, land, "b1", [(1, "a", "2026-05-04 00:00:01", {}, point("r1", 1, "pickup")),
+                              (2, "b", "2026-05-04 00:00:02", {}, point("r2", 2, "enroute")),
+                              (3, "a", "2026-05-04 00:00:01", {}, point("r1", 1, "pickup"))])
+    run = lambda: jobs.latest_ride_state(message_stream(spark, land + "/*"), out, ck, available_now=True).awaitTermination()
+    run()
+    _land(spark, land, "b2", [(4, "c", "2026-05-04 00:00:09", {}, point("r1", 9, "dropoff")),
+                              (5, "d", "2026-05-04 00:00:09", {}, point("r2", 0, "pickup"))])
+    run()
+    state = {r["ride_id"]: (r["ride_status"], r["points"]) for r in jobs.resolve_ride_state(spark, out).collect()}
+    assert state == {"r1": ("dropoff", 2), "r2": ("enroute", 2)}
+    counts = spark.read.parquet(f"{out}/status_counts")
+    last = counts.agg({"batch_id": "max"}).first()[0]
+    got = {r["ride_status"]: r["rides"] for r in counts.where(f"batch_id = {last}").collect()}
+    assert got == {"dropoff": 1, "enroute": 1}

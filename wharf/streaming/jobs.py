@@ -182,28 +182,70 @@ def dedup_messages(messages: DataFrame, out_dir: str, checkpoint: str, retention
     return _start(firsts.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
+RIDE_STATE_SCHEMA = ("point_time timestamp, seq long, ride_status string, latitude double, longitude double, "
+                     "meter_reading double, points long")
+RIDE_STATE_FIELDS = ["point_time", "seq", "ride_status", "latitude", "longitude", "meter_reading", "points"]
+STATUS_COUNTS_SCHEMA = "ride_status string, rides long"
+
+
+def _advance_ride(key, batches, state):
+    """Fold one micro-batch of a ride's points into its state and emit the new state row.
+
+    The newest point is the one with the latest ``(point_time, seq)``; ``points`` adds the
+    batch's distinct messages.  The previous status is emitted too, so status counts can be
+    updated by differences instead of recounting every ride.
+    """
+    pdf = pd.concat(list(batches))
+    newest = pdf.sort_values(["point_time", "seq"], kind="stable").iloc[-1]
+    row = {f: newest[f] for f in RIDE_STATE_FIELDS if f != "points"}
+    points = len(pdf)
+    previous_status, had_previous = None, False
+    if state.exists:
+        old = dict(zip(RIDE_STATE_FIELDS, state.get))
+        had_previous, previous_status = True, old["ride_status"]
+        points += old["points"]
+        if (pd.Timestamp(old["point_time"]), old["seq"]) > (pd.Timestamp(row["point_time"]), row["seq"]):
+            row = {f: old[f] for f in RIDE_STATE_FIELDS if f != "points"}
+    row["points"] = points
+    state.update(tuple(row[f] for f in RIDE_STATE_FIELDS))
+    yield pd.DataFrame([{"ride_id": key[0], **row, "had_previous": had_previous,
+                         "previous_status": previous_status}])
+
+
 def latest_ride_state(messages: DataFrame, out_dir: str, checkpoint: str, retention: str = "1 hour",
                       available_now: bool = False) -> StreamingQuery:
-    """Maintain each ride's newest point and its number of distinct messages.
+    """Maintain each ride's newest point and its number of distinct messages, and status counts.
 
-    Redeliveries are dropped within ``retention``; per ride the state keeps the latest point
-    by ``(point_time, seq)`` and a message count.  Each micro-batch upserts the rides it
-    changed into ``state/batch_id=N`` and rewrites the status counts in ``status_counts``.
+    Redeliveries are dropped within ``retention``.  Per ride, Spark's state store keeps the
+    newest point by ``(point_time, seq)`` and a message count.  Each micro-batch upserts the
+    rides it changed into ``state/batch_id=N`` and writes ``status_counts/batch_id=N`` as the
+    previous batch's counts plus this batch's changes, so the work per batch follows the
+    changed rides, not the whole history.
     """
-    rides = rideops.parse_ride_payloads(messages).where(F.col("reason").isNull())
-    latest = (rides.withWatermark("publish_time", retention)
-              .dropDuplicatesWithinWatermark(["message_id"])
-              .groupBy("ride_id")
-              .agg(F.max(F.struct("point_time", "seq", "ride_status", "latitude", "longitude", "meter_reading")).alias("_l"),
-                   F.count(F.lit(1)).alias("points"))
-              .select("ride_id", "_l.point_time", "_l.ride_status", "_l.latitude", "_l.longitude",
-                      "_l.meter_reading", "points"))
+    rides = (rideops.parse_ride_payloads(messages).where(F.col("reason").isNull())
+             .withWatermark("publish_time", retention)
+             .dropDuplicatesWithinWatermark(["message_id"])
+             .select("ride_id", *[f for f in RIDE_STATE_FIELDS if f != "points"]))
+    out_schema = (f"ride_id string, {RIDE_STATE_SCHEMA}, had_previous boolean, previous_status string")
+    latest = rides.groupBy("ride_id").applyInPandasWithState(
+        _advance_ride, out_schema, RIDE_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("batch_id", F.lit(batch_id)), f"{out_dir}/state", batch_id)
-        state = resolve_ride_state(batch.sparkSession, out_dir)
-        (state.groupBy("ride_status").agg(F.count(F.lit(1)).alias("rides"))
-              .write.mode("overwrite").parquet(f"{out_dir}/status_counts/batch_id={batch_id}"))
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            write_batch(batch.select("ride_id", *RIDE_STATE_FIELDS), f"{out_dir}/state", batch_id)
+            changes = (batch.select(F.col("ride_status"), F.lit(1).cast("bigint").alias("rides"))
+                       .unionByName(batch.where(F.col("had_previous"))
+                                    .select(F.col("previous_status").alias("ride_status"),
+                                            F.lit(-1).cast("bigint").alias("rides"))))
+            before = (spark.read.schema(STATUS_COUNTS_SCHEMA).parquet(f"{out_dir}/status_counts/batch_id={batch_id - 1}")
+                      if batch_id > 0 else spark.createDataFrame([], STATUS_COUNTS_SCHEMA))
+            counts = (before.unionByName(changes).groupBy("ride_status").agg(F.sum("rides").alias("rides"))
+                      .where(F.col("rides") != 0))
+            write_batch(counts.coalesce(1), f"{out_dir}/status_counts", batch_id)
+        finally:
+            batch.unpersist()
 
     return _start(latest.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
