@@ -65,7 +65,9 @@ def test_parse_cells_and_means_match_reference(spark, sf001, odd):
         exp_parse, exp_cells, exp_sums = {}, set(), {}
         for row in pdf.itertuples():
             f = ref.telemetry_fields(row.value)
-            get = lambda i: f[i - 1] if len(f) >= i else None
+
+            def get(i, f=f):
+                return f[i - 1] if len(f) >= i else None
             if f:
                 exp_parse[row.seq] = (get(1), ref.telemetry_epoch(get(2)), get(3), ref.telemetry_temp(get(3)),
                                       get(4), get(5), len(f))
