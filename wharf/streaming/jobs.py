@@ -188,30 +188,6 @@ RIDE_STATE_FIELDS = ["point_time", "seq", "ride_status", "latitude", "longitude"
 STATUS_COUNTS_SCHEMA = "ride_status string, rides long"
 
 
-def _advance_ride(key, batches, state):
-    """Fold one micro-batch of a ride's points into its state and emit the new state row.
-
-    The newest point is the one with the latest ``(point_time, seq)``; ``points`` adds the
-    batch's distinct messages.  The previous status is emitted too, so status counts can be
-    updated by differences instead of recounting every ride.
-    """
-    pdf = pd.concat(list(batches))
-    newest = pdf.sort_values(["point_time", "seq"], kind="stable").iloc[-1]
-    row = {f: newest[f] for f in RIDE_STATE_FIELDS if f != "points"}
-    points = len(pdf)
-    previous_status, had_previous = None, False
-    if state.exists:
-        old = dict(zip(RIDE_STATE_FIELDS, state.get))
-        had_previous, previous_status = True, old["ride_status"]
-        points += old["points"]
-        if (pd.Timestamp(old["point_time"]), old["seq"]) > (pd.Timestamp(row["point_time"]), row["seq"]):
-            row = {f: old[f] for f in RIDE_STATE_FIELDS if f != "points"}
-    row["points"] = points
-    state.update(tuple(row[f] for f in RIDE_STATE_FIELDS))
-    yield pd.DataFrame([{"ride_id": key[0], **row, "had_previous": had_previous,
-                         "previous_status": previous_status}])
-
-
 def latest_ride_state(messages: DataFrame, out_dir: str, checkpoint: str, retention: str = "1 hour",
                       available_now: bool = False) -> StreamingQuery:
     """Maintain each ride's newest point and its number of distinct messages, and status counts.
@@ -222,13 +198,37 @@ def latest_ride_state(messages: DataFrame, out_dir: str, checkpoint: str, retent
     previous batch's counts plus this batch's changes, so the work per batch follows the
     changed rides, not the whole history.
     """
+
+    def advance_ride(key, batches, state):
+        """Fold one micro-batch of a ride's points into its state and emit the new state row.
+
+        The newest point is the one with the latest ``(point_time, seq)``; ``points`` adds the
+        batch's distinct messages.  The previous status is emitted too, so status counts can be
+        updated by differences instead of recounting every ride.
+        """
+        pdf = pd.concat(list(batches))
+        newest = pdf.sort_values(["point_time", "seq"], kind="stable").iloc[-1]
+        row = {f: newest[f] for f in RIDE_STATE_FIELDS if f != "points"}
+        points = len(pdf)
+        previous_status, had_previous = None, False
+        if state.exists:
+            old = dict(zip(RIDE_STATE_FIELDS, state.get))
+            had_previous, previous_status = True, old["ride_status"]
+            points += old["points"]
+            if (pd.Timestamp(old["point_time"]), old["seq"]) > (pd.Timestamp(row["point_time"]), row["seq"]):
+                row = {f: old[f] for f in RIDE_STATE_FIELDS if f != "points"}
+        row["points"] = points
+        state.update(tuple(row[f] for f in RIDE_STATE_FIELDS))
+        yield pd.DataFrame([{"ride_id": key[0], **row, "had_previous": had_previous,
+                             "previous_status": previous_status}])
+
     rides = (rideops.parse_ride_payloads(messages).where(F.col("reason").isNull())
              .withWatermark("publish_time", retention)
              .dropDuplicatesWithinWatermark(["message_id"])
              .select("ride_id", *[f for f in RIDE_STATE_FIELDS if f != "points"]))
     out_schema = (f"ride_id string, {RIDE_STATE_SCHEMA}, had_previous boolean, previous_status string")
     latest = rides.groupBy("ride_id").applyInPandasWithState(
-        _advance_ride, out_schema, RIDE_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        advance_ride, out_schema, RIDE_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
