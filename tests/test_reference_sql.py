@@ -31,3 +31,34 @@ def test_rejected_log_files_match(spark, data_root):
     path = f"{data_root}/sf0.01"
     got = {r["path"] for r in logs.log_reject_report(spark, path).collect()}
     assert got == set(duck(path, logs.REJECTED_FILES_SQL)["path"])
+
+
+def test_cell_store_orphans_match_pandas(spark, sf001):
+    from wharf.plans import cells as cellplans
+
+    cur = duck(sf001, cells.CURRENT_CELLS_SQL)
+    cur["cell"] = cur["family"] + ":" + cur["qualifier"]
+    expected = set()
+    for key, g in cur.groupby("row_key"):
+        fams = set(g["family"])
+        have = set(g["cell"])
+        if fams & {"geo", "meta", "fare"} and not {"geo:lat", "geo:lon"} <= have:
+            expected.add(key)
+    got = {r["row_key"] for r in cellplans.cell_store_orphans(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_cell_store_orphans_on_built_rows(spark, tmp_path):
+    import datetime as dt
+
+    from wharf.plans import cells as cellplans
+
+    t = dt.datetime(2026, 5, 1)
+    rows = [("r1#1", "geo", "lat", "40.1", t), ("r1#1", "geo", "lon", "-73.9", t), ("r1#1", "meta", "ts", "x", t),
+            ("r2#1", "meta", "ts", "x", t), ("r2#1", "fare", "meter", "3.0", t), ("r2#1", "meta", "ts", "y", t),
+            ("r3#1", "geo", "lat", "40.1", t),
+            ("d1#5", "cf1", "temp", "20.5", t)]
+    spark.createDataFrame(rows, "row_key string, family string, qualifier string, value string, write_time timestamp") \
+        .write.parquet(str(tmp_path / "cell_store.parquet"))
+    got = {r["row_key"]: (r["has_lat"], r["has_lon"], r["cells"]) for r in cellplans.cell_store_orphans(spark, str(tmp_path)).collect()}
+    assert got == {"r2#1": (False, False, 2), "r3#1": (True, False, 1)}
