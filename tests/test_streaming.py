@@ -113,3 +113,22 @@ def test_ride_state_counts_follow_status_changes(spark, tmp_path):
     last = counts.agg({"batch_id": "max"}).first()[0]
     got = {r["ride_status"]: r["rides"] for r in counts.where(f"batch_id = {last}").collect()}
     assert got == {"dropoff": 1, "enroute": 1}
+
+
+def test_ride_state_compaction_keeps_the_same_state(spark, tmp_path):
+    land, out, ck = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def point(ride, sec, status):
+        return '{"ride_id":"%s","timestamp":"2026-05-04T00:00:%02dZ","ride_status":"%s"}' % (ride, sec, status)
+
+    def run():
+        jobs.latest_ride_state(message_stream(spark, land + "/*"), out, ck, available_now=True).awaitTermination()
+
+    _land(spark, land, "b1", [(1, "a", "2026-05-04 00:00:01", {}, point("r1", 1, "pickup"))])
+    run()
+    jobs.compact_ride_state(spark, out)
+    _land(spark, land, "b2", [(2, "b", "2026-05-04 00:00:05", {}, point("r1", 5, "dropoff")),
+                              (3, "c", "2026-05-04 00:00:05", {}, point("r2", 5, "pickup"))])
+    run()
+    state = {r["ride_id"]: (r["ride_status"], r["points"]) for r in jobs.resolve_ride_state(spark, out).collect()}
+    assert state == {"r1": ("dropoff", 2), "r2": ("pickup", 1)}

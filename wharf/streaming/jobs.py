@@ -18,7 +18,7 @@ from wharf.functions.times import attribute_event_time
 from wharf.operators import logs as logops
 from wharf.operators import rides as rideops
 from wharf.operators import telemetry as tele
-from wharf.sinks.files import write_batch
+from wharf.sinks.files import publish_snapshot, read_snapshot, write_batch
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -251,13 +251,36 @@ def latest_ride_state(messages: DataFrame, out_dir: str, checkpoint: str, retent
 
 
 def resolve_ride_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current ride state: for each ride the row written by the latest micro-batch."""
-    log = spark.read.parquet(f"{out_dir}/state")
-    best = log.groupBy("ride_id").agg(F.max_by(F.struct(*[c for c in log.columns if c not in ("ride_id", "batch_id")]),
-                                               F.col("batch_id")).alias("_s"))
+    """Current ride state: for each ride the row written by the latest micro-batch.
+
+    When a compacted snapshot exists, only batch folders newer than it are read; the
+    ``batch_id`` partition filter prunes the older folders.
+    """
+    fields = ["ride_id", *RIDE_STATE_FIELDS]
+    log = spark.read.parquet(f"{out_dir}/state").select(*fields, "batch_id")
+    try:
+        snapshot = read_snapshot(spark, f"{out_dir}/state_snapshot")
+    except Exception:
+        snapshot = None
+    if snapshot is not None:
+        upto = snapshot.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            log = snapshot.select(*fields, "batch_id").unionByName(log.where(F.col("batch_id") > F.lit(upto)))
+    best = log.groupBy("ride_id").agg(F.max_by(F.struct(*RIDE_STATE_FIELDS), F.col("batch_id")).alias("_s"))
     return best.select("ride_id", "_s.*")
 
 
+def compact_ride_state(spark: SparkSession, out_dir: str) -> str:
+    """Publish the resolved ride state as a snapshot, tagged with the last batch it includes.
+
+    Later reads start from the snapshot and only the batch folders written after it.
+    """
+    log = spark.read.parquet(f"{out_dir}/state")
+    upto = log.agg(F.max("batch_id")).first()[0]
+    state = resolve_ride_state(spark, out_dir).withColumn("batch_id", F.lit(upto))
+    return publish_snapshot(state, f"{out_dir}/state_snapshot", sort_by=["ride_id"])
+
+
 def ride_sessions(messages: DataFrame, out_dir: str, checkpoint: str, gap: str = "2 minutes",
                   allowed_delay: str = "2 days", retention: str = "1 hour",
                   available_now: bool = False) -> StreamingQuery:
