@@ -83,7 +83,8 @@ def judge(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUME
     ``base_failed`` marks texts of under 10 words or with over a fifth of them in repeated 5-word
     windows.  ``kept`` is false for those and for texts that boilerplate lines leave depleted.
     A null host is a host of its own; a null text has no words.  Every row stays, repeated ones
-    too.  Columns of the added names are replaced.
+    too.  ``text`` is left out, so that only measures are shuffled; columns of the added names are
+    replaced.
     """
     keyed = docs.withColumns({"_m_host": F.coalesce(F.concat(F.lit("="), F.col(host)), F.lit("")),
                               "_m_hash": F.xxhash64(F.coalesce("text", F.lit("")))})

@@ -91,10 +91,11 @@ def mix(rows: DataFrame, weigh=weigh_in_turn, block_tokens: int = BLOCK_TOKENS,
     hash that shuffles a source's documents; further columns stay.  The result adds
     ``source_size``, ``target``, ``taken`` (tokens, repeats counted) and ``copies``, how often the
     slots take the document's first token.  An empty document gets 0 for both; an empty table
-    gives no rows.  Repeated rows are documents of their own.  Columns whose names start with
-    ``_mix`` are replaced.
+    gives no rows.  Repeated rows are documents of their own.  Columns of the added names, and
+    those that start with ``_mix``, are replaced.
     """
     checkpoint_root(rows.sparkSession)
+    rows = rows.drop("source_size", "target", "taken", "copies")
     # One narrow row per document: the texts behind the sizes are read once.
     rows = rows.withColumn("_mix_chunk", F.pmod("order", F.lit(CHUNKS))).withColumn("_mix_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).checkpoint()
     chunks = rows.groupBy("_mix_source", "_mix_chunk").agg(F.first("source").alias("source"), F.sum("size").alias("_mix_tokens"))
@@ -133,10 +134,12 @@ def mixed_documents(docs: DataFrame, size, key: str = "doc_id", weigh=weigh_in_t
     """``docs`` as often as the mix takes each: rows repeat, and documents that no slot reaches are left out.
 
     ``size`` is the column expression of a document's tokens.  Equal rows are told apart by number.
+    All columns stay, but for those whose names start with ``_mix``.
     """
-    keyed = docs.withColumn("_order", F.xxhash64(key, "text"))
-    taken = mix(keyed.select("source", F.col("_order").alias("order"), size.alias("size")), weigh)
-    number = Window.partitionBy("_order").orderBy(F.lit(1))
-    copies = taken.where("copies > 0").select(F.col("order").alias("_order"), "copies").withColumn("_row", F.row_number().over(number))
-    return (keyed.withColumn("_row", F.row_number().over(number)).join(copies, ["_order", "_row"])
-                 .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns))
+    docs = docs.select(*[c for c in docs.columns if not c.startswith("_mix")])
+    keyed = docs.withColumn("_mix_order", F.xxhash64(key, "text"))
+    taken = mix(keyed.select("source", F.col("_mix_order").alias("order"), size.alias("size")), weigh)
+    number = Window.partitionBy("_mix_order").orderBy(F.lit(1))
+    copies = taken.where("copies > 0").select(F.col("order").alias("_mix_order"), F.col("copies").alias("_mix_copies")).withColumn("_mix_row", F.row_number().over(number))
+    return (keyed.withColumn("_mix_row", F.row_number().over(number)).join(copies, ["_mix_order", "_mix_row"])
+                 .withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies")))).select(*docs.columns))
