@@ -61,13 +61,13 @@ def link_replies(messages: DataFrame) -> DataFrame:
     asked = parsed.select("mailbox", "sent", "id", F.explode(F.array_distinct("quoted")).alias("hash"))
     parents = latest_before(asked, originals)
     linked = parsed.drop("quoted").join(parents, "id", "left").checkpoint()
-    paths = linked.select("id", F.coalesce("parent", "id").alias("up"), F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long").alias("depth"))
-    while True:
-        above = paths.select(F.col("id").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"))
-        after = paths.join(above, "up").select("id", F.col("_up").alias("up"), (F.col("depth") + F.col("_depth")).alias("depth"), "_depth").checkpoint()
-        paths = after.drop("_depth")
-        if after.where("_depth > 0").isEmpty():
-            break
+    # Only messages that have not reached the first message yet take part in a round.
+    paths = linked.select("id", F.coalesce("parent", "id").alias("up"), F.col("parent").isNotNull().cast("long").alias("depth"),
+                          F.col("parent").isNull().alias("done"))
+    while not paths.where("not done").isEmpty():
+        above = paths.select(F.col("id").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"), F.col("done").alias("_done"))
+        moved = paths.where("not done").join(above, "up").select("id", F.col("_up").alias("up"), (F.col("depth") + F.col("_depth")).alias("depth"), F.col("_done").alias("done"))
+        paths = paths.where("done").union(moved).checkpoint()
     return linked.join(paths, "id").select("mailbox", "sent", "id", "parent", F.col("up").alias("conversation"), "depth", "own_text")
 
 
