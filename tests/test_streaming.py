@@ -66,18 +66,30 @@ def test_ride_ingest_replay_and_restart(spark, tmp_path):
     assert [r["seq"] for r in rejects.collect()] == [9]
 
 
-def test_dedup_keeps_first_delivery(spark, tmp_path):
+def test_dedup_keeps_late_first_deliveries_and_writes_rows_once(spark, tmp_path):
     land, out, ck = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ck")
-    rows = [(1, "a", "2026-05-04 00:00:00", {}, "x"), (2, "b", "2026-05-04 00:00:01", {}, "y"),
-            (3, "a", "2026-05-04 00:00:00", {}, "x")]
-    _land(spark, land, "b1", rows)
-    run = lambda: jobs.dedup_messages(message_stream(spark, land + "/*"), out, ck, available_now=True).awaitTermination()
-    run()
-    _land(spark, land, "b2", [(4, "a", "2026-05-04 00:00:00", {}, "x")])
-    run()
-    log = spark.read.parquet(out)
-    firsts = {r["message_id"]: r["seq"] for r in log.groupBy("message_id").agg(F.min("seq").alias("seq")).collect()}
-    assert firsts == {"a": 1, "b": 2}
+    batches = [[(1, "a", "2026-05-04 06:00:00", {}, "x"), (2, "b", "2026-05-04 06:00:01", {}, "y"), (3, "a", "2026-05-04 06:00:00", {}, "x")],
+               [(4, "a", "2026-05-04 06:00:00", {}, "x"), (5, "late", "2026-05-04 01:00:00", {}, "z")],
+               [(6, "late", "2026-05-04 01:00:00", {}, "z"), (7, "b", "2026-05-04 07:30:00", {}, "again, out of reach")]]
+    for number, rows in enumerate(batches):
+        _land(spark, land, f"b{number}", rows)
+        jobs.dedup_messages(message_stream(spark, land + "/*"), out, ck, available_now=True).awaitTermination()
+    assert sorted(r["seq"] for r in spark.read.parquet(f"{out}/rows").collect()) == [1, 2, 5, 7]
+
+
+def test_ride_state_takes_late_points_and_redeliveries(spark, tmp_path):
+    land, out, ck = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ck")
+    point = lambda ride, minute, status: '{"ride_id":"%s","timestamp":"2026-05-04T00:%02d:00Z","ride_status":"%s"}' % (ride, minute, status)
+    batches = [[(1, "a", "2026-05-04 00:01:00", {}, point("r", 1, "pickup")), (2, "b", "2026-05-04 05:00:00", {}, point("other", 1, "pickup"))],
+               [(3, "c", "2026-05-04 00:09:00", {}, point("r", 9, "dropoff")), (4, "d", "2026-05-04 00:09:00", {}, point("r", 9, "enroute"))],
+               [(5, "c", "2026-05-04 00:09:00", {}, point("r", 9, "dropoff"))]]
+    for number, rows in enumerate(batches):
+        _land(spark, land, f"b{number}", rows)
+        jobs.latest_ride_state(message_stream(spark, land + "/*"), out, ck, available_now=True).awaitTermination()
+    state = {r["ride_id"]: (r["ride_status"], r["seq"], r["points"]) for r in jobs.resolve_ride_state(spark, out).collect()}
+    assert state == {"r": ("dropoff", 5, 3), "other": ("pickup", 2, 1)}
+    counts = spark.read.parquet(f"{out}/status_counts").where("batch_id = 2").collect()
+    assert {r["ride_status"]: r["rides"] for r in counts} == {"dropoff": 1, "pickup": 1}
 
 
 def test_alerts_carry_state_across_batches(spark, tmp_path):

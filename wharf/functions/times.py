@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 ISO_OFFSET_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSSSSS]]XXX"
 # RFC 3339 date-time: seconds required, fraction optional, offset required.
 RFC3339_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
-# Epoch milliseconds of 10000-01-01T00:00:00Z; larger values are not rendered as instants.
+# Epoch milliseconds of 10000-01-01T00:00:00Z; larger values are not turned into instants.
 MAX_RENDERED_MILLIS = 253402300800000
+# Epoch milliseconds of 2000-01-01T00:00:00Z, and of the 400 years after which dates recur.
+FIRST_MILLIS_OF_2000 = 946684800000
+CYCLE_MILLIS = 146097 * 86400000
 LONG_MAX = 9223372036854775807
 
 
@@ -62,13 +65,18 @@ def epoch_millis_iso(ms: Column) -> Column:
     """Render epoch milliseconds as UTC ``yyyy-MM-ddTHH:mm:ss[.fff]Z``.
 
     The fraction keeps milliseconds without trailing zeros and is left out when the instant is
-    a whole second, e.g. ``2018-07-05T18:27:58.77Z`` and ``2018-07-05T18:28:00Z``.
+    a whole second.  Years past 9999 have a plus sign, as in ISO 8601.  Spark's instants end
+    before the largest 64-bit number of milliseconds, so such times are moved back by whole
+    400-year cycles of the calendar, rendered, and the years added again.
     """
-    ts = millis_timestamp(ms)
+    cycles = F.when(ms >= MAX_RENDERED_MILLIS, F.floor((ms - F.lit(FIRST_MILLIS_OF_2000)) / F.lit(CYCLE_MILLIS))).otherwise(F.lit(0)).cast("bigint")
+    ts = millis_timestamp(ms - cycles * F.lit(CYCLE_MILLIS))
+    year = F.year(ts) + cycles * 400
     frac = F.lpad(F.pmod(ms, F.lit(1000)).cast("string"), 3, "0")
     frac = F.regexp_replace(frac, "0+$", "")
     return F.concat(
-        F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"),
+        F.when(cycles > 0, F.concat(F.lit("+"), year.cast("string"))).otherwise(F.date_format(ts, "yyyy")),
+        F.date_format(ts, "-MM-dd'T'HH:mm:ss"),
         F.when(frac == "", F.lit("")).otherwise(F.concat(F.lit("."), frac)),
         F.lit("Z"),
     )

@@ -9,7 +9,7 @@ its own in overwrite mode so a replayed batch rewrites the same files.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -162,24 +162,52 @@ def window_counts(messages: DataFrame, out_dir: str, checkpoint: str, window_sec
                   checkpoint, available_now)
 
 
-def dedup_messages(messages: DataFrame, out_dir: str, checkpoint: str, retention: str = "1 hour",
+def _publish_hour() -> Column:
+    """Hours since the epoch of the publish time; -1 without one."""
+    return F.coalesce(F.floor(F.unix_seconds("publish_time") / 3600), F.lit(-1)).cast("int")
+
+
+def _write_seen(ids: DataFrame, root: str, batch_id: int) -> None:
+    """Log a micro-batch's message ids under its batch id, by hour of publishing."""
+    ids.write.mode("overwrite").partitionBy("publish_hour").parquet(f"{root}/batch_id={batch_id}")
+
+
+def _read_seen(spark: SparkSession, root: str, schema: str, batch_id: int, hours: list[int]) -> DataFrame:
+    """Ids that earlier micro-batches logged for the given hours; a replayed batch ignores its own."""
+    schema = f"{schema}, publish_hour int, batch_id int"
+    if batch_id == 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(root).where((F.col("batch_id") < batch_id) & F.col("publish_hour").isin(hours))
+
+
+def dedup_messages(messages: DataFrame, out_dir: str, checkpoint: str, retention_seconds: int = 3600,
                    available_now: bool = False) -> StreamingQuery:
-    """Drop redelivered messages while holding only ``retention`` worth of state.
+    """Drop redelivered messages; kept deliveries land once in ``out_dir/rows``.
 
-    A redelivery repeats the message's publish time, so state is keyed by ``(publish_time,
-    message_id)`` and evicted once the watermark passes ``publish_time + retention``.  Each
-    micro-batch upserts the first delivery (smallest ``seq``) of every id it saw into
-    ``batch_id=N``; readers take the smallest ``seq`` per id across batches.
+    A delivery goes when one that arrived earlier has the same ``message_id`` and a publish time
+    within ``retention_seconds``.  Ids are logged by publish hour, and a micro-batch reads only the
+    hours around its own messages, so a first delivery is kept however late it comes.  Log folders
+    of hours that no message can reach any more may be removed.
     """
-    firsts = (messages.withWatermark("publish_time", retention)
-              .groupBy("publish_time", "message_id")
-              .agg(F.min(F.struct("seq", "value")).alias("_f"))
-              .select("_f.seq", "message_id", "publish_time", "_f.value"))
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out_dir, batch_id)
+        spark, reach = batch.sparkSession, -(-retention_seconds // 3600)
+        batch = batch.select("seq", "message_id", "publish_time", "value", _publish_hour().alias("publish_hour")).persist()
+        try:
+            hours = sorted({r[0] + k for r in batch.select("publish_hour").distinct().collect() for k in range(-reach, reach + 1)})
+            seen = _read_seen(spark, f"{out_dir}/seen", "message_id string, publish_time timestamp", batch_id, hours)
+            # Seen ids sort before every delivery of this batch.
+            every = (batch.unionByName(seen.select("message_id", "publish_time"), allowMissingColumns=True)
+                          .withColumn("_order", F.coalesce("seq", F.lit(-1))))
+            width = retention_seconds * 1_000_000
+            near = Window.partitionBy("message_id").orderBy(F.unix_micros("publish_time")).rangeBetween(-width, width)
+            kept = every.withColumn("_first", F.min("_order").over(near)).where(
+                F.col("seq").isNotNull() & (F.col("message_id").isNull() | (F.col("_first") == F.col("seq"))))
+            write_batch(kept.select("seq", "message_id", "publish_time", "value"), f"{out_dir}/rows", batch_id)
+            _write_seen(batch.where("message_id is not null").select("message_id", "publish_time", "publish_hour").distinct(), f"{out_dir}/seen", batch_id)
+        finally:
+            batch.unpersist()
 
-    return _start(firsts.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+    return _start(messages.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 RIDE_STATE_SCHEMA = ("point_time timestamp, seq long, ride_status string, latitude double, longitude double, "
@@ -188,86 +216,65 @@ RIDE_STATE_FIELDS = ["point_time", "seq", "ride_status", "latitude", "longitude"
 STATUS_COUNTS_SCHEMA = "ride_status string, rides long"
 
 
-def latest_ride_state(messages: DataFrame, out_dir: str, checkpoint: str, retention: str = "1 hour",
-                      available_now: bool = False) -> StreamingQuery:
+def latest_ride_state(messages: DataFrame, out_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Maintain each ride's newest point and its number of distinct messages, and status counts.
 
-    Redeliveries are dropped within ``retention``.  Per ride, Spark's state store keeps the
-    newest point by ``(point_time, seq)`` and a message count.  Each micro-batch upserts the
-    rides it changed into ``state/batch_id=N`` and writes ``status_counts/batch_id=N`` as the
-    previous batch's counts plus this batch's changes, so the work per batch follows the
-    changed rides, not the whole history.
+    Each micro-batch writes to ``state/batch_id=N``, for every ride it holds, the newest point by
+    ``(point_time, seq)`` over all deliveries and how many messages are new.  Both are aggregates
+    that Spark combines before the shuffle, so a busy ride does not meet in one task, and readers
+    combine the batches the same way.  New ids are told from redeliveries by a log of ids, read
+    only for the batch's own publish hours; nothing is too late.  ``status_counts/batch_id=N``
+    holds the previous counts plus this batch's changes.
     """
-
-    def advance_ride(key, batches, state):
-        """Fold one micro-batch of a ride's points into its state and emit the new state row.
-
-        The newest point is the one with the latest ``(point_time, seq)``; ``points`` adds the
-        batch's distinct messages.  The previous status is emitted too, so status counts can be
-        updated by differences instead of recounting every ride.
-        """
-        pdf = pd.concat(list(batches))
-        newest = pdf.sort_values(["point_time", "seq"], kind="stable").iloc[-1]
-        row = {f: newest[f] for f in RIDE_STATE_FIELDS if f != "points"}
-        points = len(pdf)
-        previous_status, had_previous = None, False
-        if state.exists:
-            old = dict(zip(RIDE_STATE_FIELDS, state.get))
-            had_previous, previous_status = True, old["ride_status"]
-            points += old["points"]
-            if (pd.Timestamp(old["point_time"]), old["seq"]) > (pd.Timestamp(row["point_time"]), row["seq"]):
-                row = {f: old[f] for f in RIDE_STATE_FIELDS if f != "points"}
-        row["points"] = points
-        state.update(tuple(row[f] for f in RIDE_STATE_FIELDS))
-        yield pd.DataFrame([{"ride_id": key[0], **row, "had_previous": had_previous,
-                             "previous_status": previous_status}])
-
-    rides = (rideops.parse_ride_payloads(messages).where(F.col("reason").isNull())
-             .withWatermark("publish_time", retention)
-             .dropDuplicatesWithinWatermark(["message_id"])
-             .select("ride_id", *[f for f in RIDE_STATE_FIELDS if f != "points"]))
-    out_schema = (f"ride_id string, {RIDE_STATE_SCHEMA}, had_previous boolean, previous_status string")
-    latest = rides.groupBy("ride_id").applyInPandasWithState(
-        advance_ride, out_schema, RIDE_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        rides = rideops.parse_ride_payloads(batch).where(F.col("reason").isNull()).withColumn("publish_hour", _publish_hour())
+        rides = rides.select("ride_id", "message_id", "publish_hour", *RIDE_STATE_FIELDS[:-1]).persist()
         try:
-            write_batch(batch.select("ride_id", *RIDE_STATE_FIELDS), f"{out_dir}/state", batch_id)
-            changes = (batch.select(F.col("ride_status"), F.lit(1).cast("bigint").alias("rides"))
-                       .unionByName(batch.where(F.col("had_previous"))
-                                    .select(F.col("previous_status").alias("ride_status"),
-                                            F.lit(-1).cast("bigint").alias("rides"))))
-            before = (spark.read.schema(STATUS_COUNTS_SCHEMA).parquet(f"{out_dir}/status_counts/batch_id={batch_id - 1}")
-                      if batch_id > 0 else spark.createDataFrame([], STATUS_COUNTS_SCHEMA))
-            counts = (before.unionByName(changes).groupBy("ride_status").agg(F.sum("rides").alias("rides"))
-                      .where(F.col("rides") != 0))
+            ids = rides.select("ride_id", "message_id", "publish_hour").distinct()
+            hours = [r[0] for r in rides.select("publish_hour").distinct().collect()]
+            seen = _read_seen(spark, f"{out_dir}/seen", "ride_id string, message_id string", batch_id, hours)
+            new = ids.join(seen, ["ride_id", "message_id", "publish_hour"], "left_anti").persist()
+            _write_seen(new, f"{out_dir}/seen", batch_id)
+            newest = rides.groupBy("ride_id").agg(F.max(F.struct(*RIDE_STATE_FIELDS[:-1])).alias("_s"))
+            points = new.groupBy("ride_id").agg(F.count("message_id").alias("points"))
+            changed = newest.join(points, "ride_id", "left").select("ride_id", "_s.*", F.coalesce("points", F.lit(0)).cast("bigint").alias("points"))
+            write_batch(changed, f"{out_dir}/state", batch_id)
+            after = resolve_ride_state(spark, out_dir, batch_id).join(rides.select("ride_id").distinct(), "ride_id", "left_semi")
+            changes, before = after.select("ride_status", F.lit(1).cast("bigint").alias("rides")), spark.createDataFrame([], STATUS_COUNTS_SCHEMA)
+            if batch_id > 0:
+                old = resolve_ride_state(spark, out_dir, batch_id - 1).join(rides.select("ride_id").distinct(), "ride_id", "left_semi")
+                changes = changes.unionByName(old.select("ride_status", F.lit(-1).cast("bigint").alias("rides")))
+                before = spark.read.schema(STATUS_COUNTS_SCHEMA).parquet(f"{out_dir}/status_counts/batch_id={batch_id - 1}")
+            counts = before.unionByName(changes).groupBy("ride_status").agg(F.sum("rides").alias("rides")).where(F.col("rides") != 0)
             write_batch(counts.coalesce(1), f"{out_dir}/status_counts", batch_id)
+            new.unpersist()
         finally:
-            batch.unpersist()
+            rides.unpersist()
 
-    return _start(latest.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+    return _start(messages.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
-def resolve_ride_state(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Current ride state: for each ride the row written by the latest micro-batch.
+def resolve_ride_state(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
+    """Ride state after micro-batch ``upto``, or after the last: newest points, and messages added up.
 
-    When a compacted snapshot exists, only batch folders newer than it are read; the
-    ``batch_id`` partition filter prunes the older folders.
+    When a compacted snapshot exists that is not newer than ``upto``, only batch folders newer than
+    it are read; the ``batch_id`` partition filter prunes the older folders.
     """
     fields = ["ride_id", *RIDE_STATE_FIELDS]
-    log = spark.read.parquet(f"{out_dir}/state").select(*fields, "batch_id")
+    log = spark.read.schema(f"ride_id string, {RIDE_STATE_SCHEMA}, batch_id int").parquet(f"{out_dir}/state").select(*fields, "batch_id")
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
     try:
         snapshot = read_snapshot(spark, f"{out_dir}/state_snapshot")
     except Exception:
         snapshot = None
     if snapshot is not None:
-        upto = snapshot.agg(F.max("batch_id")).first()[0]
-        if upto is not None:
-            log = snapshot.select(*fields, "batch_id").unionByName(log.where(F.col("batch_id") > F.lit(upto)))
-    best = log.groupBy("ride_id").agg(F.max_by(F.struct(*RIDE_STATE_FIELDS), F.col("batch_id")).alias("_s"))
-    return best.select("ride_id", "_s.*")
+        included = snapshot.agg(F.max("batch_id")).first()[0]
+        if included is not None and (upto is None or included <= upto):
+            log = snapshot.select(*fields, "batch_id").unionByName(log.where(F.col("batch_id") > F.lit(included)))
+    best = log.groupBy("ride_id").agg(F.max(F.struct(*RIDE_STATE_FIELDS[:-1])).alias("_s"), F.sum("points").alias("points"))
+    return best.select("ride_id", "_s.*", "points")
 
 
 def compact_ride_state(spark: SparkSession, out_dir: str) -> str:

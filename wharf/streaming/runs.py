@@ -84,14 +84,12 @@ def stream_ride_window_counts_query(spark: SparkSession, tables_dir: str, window
     return spark.read.parquet(f"{base}/out")
 
 
-def stream_ride_dedup_query(spark: SparkSession, tables_dir: str, retention: str = "1 hour") -> DataFrame:
+def stream_ride_dedup_query(spark: SparkSession, tables_dir: str, retention_seconds: int = 3600) -> DataFrame:
     """Ride deliveries with redeliveries dropped: the first delivery of each message."""
     base = work_dir(spark, "ride-dedup")
-    _wait(jobs.dedup_messages(_replay(spark, tables_dir, "ride_messages"), f"{base}/out", f"{base}/ck", retention,
+    _wait(jobs.dedup_messages(_replay(spark, tables_dir, "ride_messages"), f"{base}/out", f"{base}/ck", retention_seconds,
                               available_now=True))
-    log = spark.read.parquet(f"{base}/out")
-    return (log.groupBy("message_id").agg(F.min(F.struct("seq", "publish_time", "value")).alias("_f"))
-               .select("_f.seq", "message_id", "_f.publish_time", "_f.value"))
+    return spark.read.parquet(f"{base}/out/rows").select("seq", "message_id", "publish_time", "value")
 
 
 def _ride_state(spark: SparkSession, tables_dir: str) -> str:
