@@ -50,14 +50,14 @@ def test_epoch_millis_iso_trims_fraction(spark):
 def test_iso_offset_parse_and_ride_keys(spark):
     # Expected suffixes are 2^63-1 minus the whole epoch seconds of each timestamp.
     cases = {
-        "2018-07-05T14:27:58.77008-04:00": "someId#9223372035323960529",
-        "2018-07-05T12:57:30.00174-04:00": "someId#9223372035323965957",
-        "2016-08-31T11:04:02.025396463-04:00": "someId#9223372035382119965",
-        "2018-07-05T14:27-04:00": "someId#9223372035323960587",
+        "2026-05-04T03:15:20.25-04:00": "ride-7#9223372035076896887",
+        "2026-05-04T07:15:20Z": "ride-7#9223372035076896887",
+        "2024-02-29T23:59:59.123456789+05:30": "ride-7#9223372035145544408",
+        "2026-05-04T03:15-04:00": "ride-7#9223372035076896907",
     }
     for ts, key in cases.items():
         df = spark.createDataFrame([(ts,)], "t string").select(
-            keys.reverse_time_key(F.lit("someId"), F.unix_seconds(times.iso_offset_timestamp(F.col("t")))).alias("k"))
+            keys.reverse_time_key(F.lit("ride-7"), F.unix_seconds(times.iso_offset_timestamp(F.col("t")))).alias("k"))
         assert df.first()["k"] == key
     for bad in ["2018-07-05T14:27:58", "2018-02-30T00:00:00Z", "2018-07-05 14:27:58Z", ""]:
         assert _one(spark, times.iso_offset_timestamp, bad) is None, bad
@@ -85,3 +85,9 @@ def test_key_time_round_trip(spark):
     assert (r[0]["e"], r[0]["n"]) == ("d1", 1530815278770)
     assert (r[1]["e"], r[1]["n"]) == ("ride", 1530815278)
     assert (r[2]["e"], r[2]["n"]) == (None, None)
+
+
+def test_millis_past_year_9999_render_with_a_sign(spark):
+    rows = spark.createDataFrame([(253402300799999,), (253402300800000,), (9223372036854775807,)], "ms long")
+    got = [r[0] for r in rows.select(times.epoch_millis_iso(F.col("ms"))).collect()]
+    assert got == ["9999-12-31T23:59:59.999Z", "+10000-01-01T00:00:00Z", "+292278994-08-17T07:12:55.807Z"]

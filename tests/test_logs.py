@@ -9,12 +9,12 @@ from wharf.operators import logs as logops
 from wharf.plans import logs as logplans
 from wharf.session import read_table
 
-# Made-up export files for the test: three sample entries and broken variants.
+# Made-up export files for the test: three good entries and broken variants.
 SAMPLE = '{\n  "insertId": "%s",\n  "httpRequest": {\n    "status": %s\n  }\n}'
 FILES = {
-    "a.json": SAMPLE % ("5a7341b900089fb3174a7b8f", "200"),
-    "b.json": SAMPLE % ("5a7341b900089fb3174a7wew", "404"),
-    "c.json": SAMPLE % ("5a7341b900089fb3174a7xxx", "301"),
+    "a.json": SAMPLE % ("00c0ffee00000000000000a1", "200"),
+    "b.json": SAMPLE % ("00c0ffee00000000000000b2", "404"),
+    "c.json": SAMPLE % ("00c0ffee00000000000000c3", "301"),
     "noid.json": '{"httpRequest": {"status": 200}}',
     "nullid.json": '﻿  {"insertId": null, "httpRequest": {"status": 503, "latency": "1.5s"}}\r\n',
     "nohttp.json": '{"insertId": "x"}',
@@ -36,8 +36,8 @@ def _files(spark):
 
 def test_status_lines_and_rejects(spark):
     lines = {r["path"]: r["line"] for r in logops.log_lines(_files(spark)).collect()}
-    assert lines == {"a.json": "5a7341b900089fb3174a7b8f:  200", "b.json": "5a7341b900089fb3174a7wew:  404",
-                     "c.json": "5a7341b900089fb3174a7xxx:  301", "noid.json": "null:  200", "nullid.json": "null:  503"}
+    assert lines == {"a.json": "00c0ffee00000000000000a1:  200", "b.json": "00c0ffee00000000000000b2:  404",
+                     "c.json": "00c0ffee00000000000000c3:  301", "noid.json": "null:  200", "nullid.json": "null:  503"}
     rejects = {r["path"]: r["reason"] for r in logops.log_rejects(_files(spark)).collect()}
     assert set(rejects) == set(FILES) - set(lines)
     assert rejects["empty.json"] == "empty" and rejects["array.json"] == "not an object"

@@ -18,12 +18,20 @@ _ENTRY_SCHEMA = (
     "httpRequest: struct<status: int, requestMethod: string, requestUrl: string, remoteIp: string, "
     "userAgent: string, responseSize: string, latency: string>, timestamp: string>>"
 )
-_LOOSE_SCHEMA = "array<struct<httpRequest: string>>"
+_LOOSE_SCHEMA = "array<struct<insertId: string, httpRequest: string>>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+# Follows the entry in the array it is parsed in; only a single object keeps it in second place.
+_END_MARK = "\u2404end of file"
+
+
 def _wrapped(body: Column) -> Column:
-    return F.concat(F.lit("["), body, F.lit("]"))
+    return F.concat(F.lit("["), body, F.lit(f',{{"insertId":"{_END_MARK}"}}]'))
+
+
+def _is_single(entries: Column) -> Column:
+    return (F.size(entries) == 2) & F.coalesce(F.get(entries, 1)["insertId"] == _END_MARK, F.lit(False))
 
 
 def _reason(body: Column, entry_arr: Column) -> Column:
@@ -34,12 +42,12 @@ def _reason(body: Column, entry_arr: Column) -> Column:
     rejected files, names the failure.
     """
     loose = F.from_json(_wrapped(body), _LOOSE_SCHEMA, _STRICT)
-    http_raw = F.when(F.size(loose) == 1, F.get(loose, 0)["httpRequest"])
+    http_raw = F.when(_is_single(loose), F.get(loose, 0)["httpRequest"])
     status_raw = F.from_json(http_raw, "status string", _STRICT)["status"]
     entry = F.get(entry_arr, 0)
     failed_parse = (
         F.when(loose.isNull(), F.lit("not JSON or cut short"))
-         .when((F.size(loose) != 1) | ~body.endswith("}"), F.lit("not a single JSON object"))
+         .when(~_is_single(loose) | ~body.endswith("}"), F.lit("not a single JSON object"))
          .when(http_raw.isNull(), F.lit("no httpRequest"))
          .when(~http_raw.startswith("{"), F.lit("httpRequest not an object"))
          .when(status_raw.isNull(), F.lit("no status"))
@@ -51,7 +59,7 @@ def _reason(body: Column, entry_arr: Column) -> Column:
                F.when(F.from_json(_wrapped(body), "array<string>", _STRICT).isNull(), F.lit("not JSON or cut short"))
                 .otherwise(F.lit("not an object")))
          .when(entry_arr.isNull(), failed_parse)
-         .when((F.size(entry_arr) != 1) | ~body.endswith("}") | entry.isNull(), F.lit("not a single JSON object"))
+         .when(~_is_single(entry_arr) | ~body.endswith("}") | entry.isNull(), F.lit("not a single JSON object"))
          .when(entry["httpRequest"].isNull(), failed_parse)
          .when(entry["httpRequest"]["status"].isNull(), failed_parse)
     )

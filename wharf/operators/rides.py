@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wharf.functions.keys import reverse_time_key
-from wharf.functions.text import fence, java_text, trim_json_space
+from wharf.functions.text import fence, finite_decimal_or_null, java_text, trim_json_space
 from wharf.functions.times import attribute_event_time, iso_offset_timestamp
 
 # Payload fields of a ride point, in message order.
@@ -37,14 +37,27 @@ _PAYLOAD_SCHEMA = "array<struct<" + ", ".join(f"`{f}`: string" for f in RIDE_FIE
 _INT_MAX = 2147483647
 
 
+# Follows the payload in the array it is parsed in; only a single object keeps it in second place.
+_END_MARK = "\u2404end of payload"
+# A ride_id that may not be text; objects inside the payload can have the key as well.
+_UNQUOTED_RIDE_ID = r"""["']ride_id["']\s*:\s*[^"'\s]"""
+
+
 def _payload(value: Column) -> Column:
-    """Parse the payload as a one-element JSON array so trailing text makes it fail."""
-    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), _PAYLOAD_SCHEMA)
+    """Parse the payload as the first element of a JSON array, so that text after it shows."""
+    return F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"ride_id":"{_END_MARK}"}}]')), _PAYLOAD_SCHEMA,
+                       {"allowNonNumericNumbers": "false"})
+
+
+def _ride_id_is_text(value: Column) -> Column:
+    """Whether ``ride_id`` is a JSON string; only payloads where it looks otherwise are parsed again."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), "$.ride_id", "variant"))
+    return ~value.rlike(_UNQUOTED_RIDE_ID) | F.coalesce(kind == "STRING", F.lit(False))
 
 
 def _whole_int(raw: Column) -> tuple[Column, Column]:
     """(value, ok) of an integer field given as text: whole and within 32 bits."""
-    d = raw.try_cast("double")
+    d = finite_decimal_or_null(raw)
     ok = raw.isNull() | (d.isNotNull() & (d == F.floor(d)) & (F.abs(d) <= _INT_MAX))
     return F.when(ok & raw.isNotNull(), d.cast("int")), ok
 
@@ -58,7 +71,7 @@ def parse_ride_payloads(messages: DataFrame) -> DataFrame:
     (event time from the ``ts`` attribute) and ``reason``.
     """
     staged = fence(messages, _body=trim_json_space(F.col("value")), _arr=_payload(F.col("value")))
-    staged = staged.withColumn("_p", F.when(F.size("_arr") == 1, F.get(F.col("_arr"), 0)))
+    staged = staged.withColumn("_p", F.when((F.size("_arr") == 2) & (F.get(F.col("_arr"), 1)["ride_id"] == _END_MARK), F.get(F.col("_arr"), 0)))
     p = F.col("_p")
 
     typed = {f: p[f] for f in ("ride_id", "timestamp", "ride_status")}
@@ -66,8 +79,9 @@ def parse_ride_payloads(messages: DataFrame) -> DataFrame:
         (F.col("_body") == "", "empty payload"),
         (~F.col("_body").startswith("{"), "not a JSON object"),
         (F.col("_arr").isNull(), "malformed or truncated JSON"),
-        ((F.size("_arr") != 1) | ~F.col("_body").endswith("}") | p.isNull(), "not a single JSON object"),
+        (~F.col("_body").endswith("}") | p.isNull(), "not a single JSON object"),
         (typed["ride_id"].isNull(), "missing ride_id"),
+        (~_ride_id_is_text(F.col("value")), "ride_id not text"),
         (typed["timestamp"].isNull(), "missing timestamp"),
         (F.col("point_time").isNull(), "timestamp not ISO-8601 with offset"),
         (F.col("point_time") < F.lit("1970-01-01 00:00:00").cast("timestamp"), "timestamp before 1970"),
@@ -80,8 +94,8 @@ def parse_ride_payloads(messages: DataFrame) -> DataFrame:
     }
     for f in DOUBLE_FIELDS:
         raw = p[f]
-        cols[f] = raw.try_cast("double")
-        checks.append((raw.isNotNull() & raw.try_cast("double").isNull(), f"{f} not a number"))
+        cols[f] = finite_decimal_or_null(raw)
+        checks.append((raw.isNotNull() & cols[f].isNull(), f"{f} not a number"))
     for f in INT_FIELDS:
         val, ok = _whole_int(p[f])
         cols[f] = val
@@ -166,5 +180,5 @@ def ride_id_of_payload(value: Column) -> Column:
     """
     body = trim_json_space(value)
     arr = _payload(value)
-    ok = body.startswith("{") & body.endswith("}") & (F.size(arr) == 1)
+    ok = body.startswith("{") & body.endswith("}") & (F.size(arr) == 2) & (F.get(arr, 1)["ride_id"] == _END_MARK)
     return F.when(ok, F.get(arr, 0)["ride_id"])
