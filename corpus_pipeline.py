@@ -41,6 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with packed ``token_ids`` in place of the text."""
+    sentencepiece_codec.use_small_batches(spark)
     model = sentencepiece_codec.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return sentencepiece_codec.encode_documents(docs, model).drop("text")
 

@@ -53,6 +53,7 @@ def document_tokens(spark: SparkSession, tables_dir: str, model_path: str | None
 
     The model defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
     """
+    sentencepiece_codec.use_small_batches(spark)
     model = sentencepiece_codec.read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = sentencepiece_codec.encode_documents(_documents(spark, tables_dir).select("doc_id", "text"), model)
     decoded = sentencepiece_codec.decode_documents(encoded, model)

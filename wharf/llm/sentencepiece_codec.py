@@ -19,15 +19,15 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
 NO_RANK = np.int64(1) << 40
 #: Words that one worker remembers; beyond it the memory starts afresh, which costs time only.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 #: Characters whose words are looked up together.
-CHUNK_CHARS = 1 << 20
+CHUNK_CHARS = 1 << 18
 
 
 def _each_byte(error: UnicodeError) -> tuple[str, int]:
@@ -195,6 +195,11 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
+def use_small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send ``rows`` texts at a time to Python workers, which hold a whole batch and its results in memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def encoder(model: bytes) -> Callable[[Column], Column]:
     """A column function from text to packed ids."""
 
