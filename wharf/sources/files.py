@@ -22,8 +22,8 @@ def read_whole_files(spark: SparkSession, glob: str) -> DataFrame:
 
 
 def read_text_lines(spark: SparkSession, glob: str) -> DataFrame:
-    """Text files as one record per line (``value``)."""
-    return spark.read.text(glob)
+    """Text files as one record per line (``value``); only a line feed ends a line, a carriage return stays."""
+    return spark.read.text(glob, lineSep="\n")
 
 
 def list_files(spark: SparkSession, glob: str) -> DataFrame:
