@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from wharf.plans import models, rides as rideplans
 from wharf.sinks.files import current_snapshot, publish_snapshot, read_snapshot
@@ -42,6 +43,13 @@ def test_zone_rank_matches_linear_solve(spark, sf001):
         assert abs(r.rank - rank[idx[(r.cell_lat, r.cell_lon)]]) < 1e-9
 
 
+def test_unfinished_iterations_are_errors(spark, sf001):
+    with pytest.raises(RuntimeError, match="still move"):
+        models.ride_pickup_clusters(spark, sf001, max_iter=1)
+    with pytest.raises(RuntimeError, match="still change"):
+        models.zone_flow_rank(spark, sf001, max_iter=1)
+
+
 def test_fare_regression_matches_lstsq(spark, sf001):
     got = models.ride_fare_regression(spark, sf001).first()
     s = rideplans.ride_trip_summary(spark, sf001).toPandas()
