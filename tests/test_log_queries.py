@@ -65,3 +65,12 @@ def test_client_sessions_and_rate_anomalies(spark, sf001):
     assert {pd.Timestamp(r["minute_start"]) for r in got} == expected
     for r in got:
         assert math.isclose(r["mean"], mean) and math.isclose(r["std"], std, rel_tol=1e-9)
+
+
+def test_duplicate_insert_ids_count_files_and_contents(spark, sf001):
+    good = logplans.parse_log_entries(spark, sf001).select("path", "insert_id").toPandas().dropna()
+    texts = spark.read.parquet(f"{sf001}/log_files.parquet").select("path", "content").toPandas()
+    groups = good.merge(texts, on="path").groupby("insert_id")
+    expected = {(i, len(g), g["content"].nunique(), g["path"].min()) for i, g in groups if len(g) > 1}
+    assert expected
+    assert {tuple(r) for r in logplans.log_duplicate_insert_ids(spark, sf001).collect()} == expected

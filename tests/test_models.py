@@ -79,7 +79,7 @@ def test_duration_model_beats_the_mean_on_held_out_trips(spark, sf001):
     mean = train.agg(F.avg("duration_seconds")).first()[0]
     model_err = (scored["prediction"] - scored["duration_seconds"]).abs().mean()
     base_err = (mean - scored["duration_seconds"]).abs().mean()
-    assert model_err <= base_err * 1.5
+    assert model_err < base_err
     assert models.ride_duration_model(spark, sf001).where("predicted_remaining_seconds < 0").count() == 0
 
 
@@ -108,7 +108,7 @@ def test_forecast_beats_overall_mean_on_the_last_day(spark, sf001):
     assert len(j) > 0
     model_err = (j["predicted_temp"] - j["avg_temp"]).abs().mean()
     base_err = (j["overall"] - j["avg_temp"]).abs().mean()
-    assert model_err <= base_err * 1.1
+    assert model_err < base_err
 
 
 def test_anomaly_model_flags_temperature_spikes(spark, sf001):

@@ -50,9 +50,9 @@ def log_duplicate_insert_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert ids found in two or more good files, with how many distinct contents they carry."""
     ensure_utc(spark)
     files = logops.classify_log_files(read_table(spark, tables_dir, "log_files")).where(F.col("reason").isNull())
-    files = files.select("path", "content", F.col("_entry.insertId").alias("insert_id")).where(F.col("insert_id").isNotNull())
+    files = files.select("path", F.sha2("content", 256).alias("digest"), F.col("_entry.insertId").alias("insert_id")).where(F.col("insert_id").isNotNull())
     g = files.groupBy("insert_id").agg(
-        F.count(F.lit(1)).alias("files"), F.countDistinct("content").alias("distinct_contents"),
+        F.count(F.lit(1)).alias("files"), F.countDistinct("digest").alias("distinct_contents"),
         F.min("path").alias("first_path"))
     return g.where(F.col("files") >= 2)
 
