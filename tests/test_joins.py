@@ -13,3 +13,4 @@ def test_salted_join_equals_plain_join(spark):
     salted = salted_join(detail, per_key, ["k"], "seq", salts=7).select(*plain.columns)
     assert plain.exceptAll(salted).count() == 0 and salted.exceptAll(plain).count() == 0
     assert salted.count() == 205
+    assert salted_join(detail, per_key, ["k"], "seq").count() == 205

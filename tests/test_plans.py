@@ -28,3 +28,15 @@ def test_log_lines_need_no_shuffle(spark, sf001):
     files = read_table(spark, sf001, "log_files").repartition(8)
     plan = _plan(logops.log_lines(files))
     assert plan.count("Exchange") == 1
+
+
+def test_dedup_shuffles_only_what_a_query_reads(spark, sf001):
+    plan = _plan(rides.ride_active_per_minute(spark, sf001))
+    first = next(line for line in plan.split("\n") if "partial_min_by" in line)
+    assert "point_time" in first and "latitude" not in first and "ride_status" not in first
+
+
+def test_ordered_queries_need_few_shuffles(spark, sf001):
+    for query in (rides.ride_trip_distance, rides.ride_status_profile, telemetry.telemetry_device_sessions, logs.log_client_sessions):
+        plan = _plan(query(spark, sf001))
+        assert plan.count("Exchange hashpartitioning") <= 3, query.__name__

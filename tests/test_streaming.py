@@ -56,10 +56,19 @@ def test_ride_ingest_replay_and_restart(spark, tmp_path):
     _land(spark, land, "b1", [(i, f"m{i}", "2026-05-04 00:00:00", {"ts": str(t0 + i)}, _ride(i, i * 1000)) for i in range(5)])
     run = lambda: jobs.ingest_ride_cells(message_stream(spark, land + "/*"), out, ck, available_now=True).awaitTermination()
     run()
-    state1 = cellops.resolve_writes(spark.read.parquet(f"{out}/cells"))
+    state1 = jobs.read_ride_cells(spark, out)
     run()
-    state2 = cellops.resolve_writes(spark.read.parquet(f"{out}/cells"))
+    state2 = jobs.read_ride_cells(spark, out)
     assert state1.exceptAll(state2).count() == 0 and state1.count() == state2.count() == 5 * 4
+    jobs.compact_ride_cells(spark, out)
+    assert state1.exceptAll(jobs.read_ride_cells(spark, out)).count() == 0
+    _land(spark, land, "b1b", [(7, "m7", "2026-05-04 00:00:30", {"ts": str(t0)}, _ride(1, 1000).replace("3.5", "4.5")),
+                               (8, "m8", "2026-05-03 00:00:00", {"ts": str(t0)}, _ride(2, 2000).replace("3.5", "9.5"))])
+    run()
+    meters = [r["value"] for r in jobs.read_ride_cells(spark, out).where("qualifier = 'meter'").collect()]
+    assert sorted(meters) == ["3.5"] * 4 + ["4.5"]
+    everything = cellops.resolve_writes(spark.read.parquet(f"{out}/cells"))
+    assert everything.exceptAll(jobs.read_ride_cells(spark, out)).count() == 0
     _land(spark, land, "b2", [(9, "m9", "2026-05-04 00:01:00", {}, _ride(9, 9000))])
     run()
     rejects = spark.read.parquet(f"{out}/rejects")
@@ -96,11 +105,13 @@ def test_alerts_carry_state_across_batches(spark, tmp_path):
     land, out, ck = str(tmp_path / "land"), str(tmp_path / "out"), str(tmp_path / "ck")
     lines = ["d1,1,30", "d1,2,36", "d1,3,37", "d2,1,40", "d1,4,20"]
     _land(spark, land, "b1", [(i, f"m{i}", "2026-05-04 00:00:00", {}, v) for i, v in enumerate(lines)])
-    run = lambda: jobs.temperature_alerts(message_stream(spark, land + "/*"), out, ck, 35.0, available_now=True).awaitTermination()
+    run = lambda: jobs.temperature_alerts(message_stream(spark, land + "/*"), out, ck, 35.0, available_now=True, chunk=2).awaitTermination()
     run()
     _land(spark, land, "b2", [(10, "x", "2026-05-04 00:00:01", {}, "d1,5,38"), (11, "y", "2026-05-04 00:00:01", {}, "d2,2,41")])
     run()
-    got = sorted(r["seq"] for r in spark.read.parquet(out).collect())
+    _land(spark, land, "b3", [(20, "z", "2026-05-04 00:00:02", {}, "d2,3,50"), (21, "w", "2026-05-04 00:00:02", {}, "d3,1,34")])
+    run()
+    got = sorted(r["seq"] for r in spark.read.parquet(f"{out}/alerts").collect())
     assert got == [1, 3, 10]
 
 

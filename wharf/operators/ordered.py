@@ -49,30 +49,23 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return joined.select(*keep, *[v.alias(k) for k, v in prev_cols.items()])
 
 
-def sessionize(df: DataFrame, keys: Sequence[str], time_col: str, gap_seconds: float,
-               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Add ``session_start``: the first time of the gap-separated session holding each row.
+def sessions(df: DataFrame, keys: Sequence[str], time_col: str, gap_seconds: float, **sums: Column) -> DataFrame:
+    """``keys``, ``session_start``, ``session_end`` and the sum of each measure for every session.
 
     A session is a maximal run of a key's rows, in time order, where each row is at most
-    ``gap_seconds`` after the previous one.
+    ``gap_seconds`` after the previous one.  Rows within one slice of that width always share a
+    session, so they are summed first, and only the slices are put in order.
     """
-    t = F.col(time_col)
-    p = with_previous(df, keys, [time_col], [time_col], time_bucket(t, bucket_seconds))
-    prev = F.col(f"prev_{time_col}")
-    gap_micros = int(round(gap_seconds * 1_000_000))
-    is_start = prev.isNull() | ((F.unix_micros(t) - F.unix_micros(prev)) > F.lit(gap_micros))
-    staged = (p.withColumn("_start", F.when(is_start, t))
-               .drop(f"prev_{time_col}")
-               .withColumn("_bucket", time_bucket(t, bucket_seconds)))
-    w = (Window.partitionBy(*keys, "_bucket").orderBy(t)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    staged = staged.withColumn("_run", F.max("_start").over(w))
-    summary = staged.groupBy(*keys, "_bucket").agg(F.max("_start").alias("_bstart"))
-    wb = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry_in = summary.select(*keys, "_bucket", F.max("_bstart").over(wb).alias("_carry"))
-    return (staged.join(carry_in, [*keys, "_bucket"], "left")
-                  .withColumn("session_start", F.coalesce("_run", "_carry"))
-                  .drop("_start", "_bucket", "_run", "_carry"))
+    width = int(round(gap_seconds * 1_000_000))
+    micros = F.unix_micros(time_col)
+    slices = df.groupBy(*keys, (micros - F.pmod(micros, F.lit(max(width, 1)))).alias("_slice")).agg(
+        F.min(time_col).alias("_first"), F.max(time_col).alias("_last"), *[F.sum(v).alias(k) for k, v in sums.items()])
+    order = Window.partitionBy(*keys).orderBy("_slice")
+    silence = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(order))
+    starts = (slices.withColumn("_start", F.when(silence <= width, None).otherwise(F.col("_first")))
+                    .withColumn("session_start", F.last("_start", ignorenulls=True).over(
+                        order.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    return starts.groupBy(*keys, "session_start").agg(F.max("_last").alias("session_end"), *[F.sum(k).alias(k) for k in sums])
 
 
 def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str,

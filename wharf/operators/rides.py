@@ -9,6 +9,8 @@ not before 1970.  Numbers may arrive as numeric text, and integer fields must be
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -161,14 +163,14 @@ def ride_cells(rides: DataFrame) -> DataFrame:
                  .select("seq", "row_key", "family", "qualifier", "value", "publish_time"))
 
 
-def ride_points(messages: DataFrame) -> DataFrame:
-    """Valid ride points, one per ``message_id``: the delivery with the smallest ``seq``.
+def ride_points(messages: DataFrame, columns: Sequence[str] = PARSED_RIDE_COLUMNS) -> DataFrame:
+    """``message_id`` and ``columns`` of valid ride points, one per message: the smallest ``seq``.
 
     Implemented as a keyed ``min_by`` on ``seq``, which aggregates partially on the map side,
-    so a message delivered many times never gathers in one task.
+    so a message delivered many times never gathers in one task.  Only ``columns`` are shuffled.
     """
     rides = parse_rides(messages)
-    rest = [c for c in PARSED_RIDE_COLUMNS if c != "message_id"]
+    rest = [c for c in columns if c != "message_id"]
     first = rides.groupBy("message_id").agg(F.min_by(F.struct(*rest), F.col("seq")).alias("_first"))
     return first.select("message_id", *[F.col(f"_first.{c}").alias(c) for c in rest])
 

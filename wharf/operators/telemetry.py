@@ -9,6 +9,8 @@ every comma with trailing empty fields dropped.  The two consumers validate diff
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,10 +112,9 @@ def device_means(counted: DataFrame, *group_cols) -> DataFrame:
                    .agg(F.avg("temp").alias("avg_temp"), F.count(F.lit(1)).alias("readings")))
 
 
-def readings(messages: DataFrame) -> DataFrame:
-    """Readings with both time and temperature, one per ``message_id`` (smallest ``seq``)."""
+def readings(messages: DataFrame, columns: Sequence[str] = PARSED_TELEMETRY_COLUMNS) -> DataFrame:
+    """``message_id`` and ``columns`` of readings with time and temperature, one per message (smallest ``seq``)."""
     r = (split_readings(messages)
          .where(F.col("epoch_ms").isNotNull() & F.col("temp").isNotNull()))
-    rest = [c for c in PARSED_TELEMETRY_COLUMNS if c != "seq"]
-    first = r.groupBy("message_id").agg(F.min_by(F.struct("seq", *rest), F.col("seq")).alias("_first"))
+    first = r.groupBy("message_id").agg(F.min_by(F.struct(*columns), F.col("seq")).alias("_first"))
     return first.select("message_id", "_first.*")

@@ -10,12 +10,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharf.functions.keys import key_entity
 from wharf.functions.text import java_text
 from wharf.operators import cells as cellops
 from wharf.operators import logs as logops
 from wharf.operators import rides as rideops
 from wharf.operators import telemetry as tele
-from wharf.plans.rides import busiest_ride
 from wharf.session import ensure_utc, read_table, work_dir
 from wharf.sinks.files import publish_snapshot, read_snapshot, write_text
 
@@ -112,14 +112,18 @@ def ride_prefix_scan_query(spark: SparkSession, tables_dir: str, ride_id: str |
     """One ride's rows from the ingested ride cell table, newest point first.
 
     The ingested table is stored sorted by row key, so the prefix filter prunes row groups.
-    Without ``ride_id`` the ride with the most points is read.
+    Without ``ride_id`` the ride with the most rows is read, of equals the smallest id.
     """
     ensure_utc(spark)
     accepted = rideops.accepted_rides(read_table(spark, tables_dir, "ride_messages"), require_event_time=True)
     root = work_dir(spark, "ride-cells")
     publish_snapshot(cellops.resolve_writes(rideops.ride_cells(accepted)), root, sort_by=["row_key"])
-    target = ride_id if ride_id is not None else busiest_ride(spark, tables_dir)
-    return cellops.rows_with_prefix(read_snapshot(spark, root), target)
+    table = read_snapshot(spark, root)
+    if ride_id is None:
+        rows = table.select("row_key").distinct().groupBy(key_entity(F.col("row_key")).alias("ride_id")).count()
+        busiest = rows.orderBy(F.col("count").desc(), "ride_id").first()
+        ride_id = busiest["ride_id"] if busiest else ""
+    return cellops.rows_with_prefix(table, ride_id)
 
 
 def sink_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wharf.operators import logs as logops
-from wharf.operators.ordered import sessionize
+from wharf.operators.ordered import sessions
 from wharf.session import ensure_utc, read_table
 
 
@@ -26,9 +26,9 @@ def parse_log_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logops.parse_log_entries(_files(spark, tables_dir))
 
 
-def entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Request entries with retried and copied exports removed."""
-    return logops.first_file_per_insert_id(parse_log_entries(spark, tables_dir))
+def entries(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """``path``, ``insert_id`` and the named columns of entries, without retried and copied exports."""
+    return logops.first_file_per_insert_id(parse_log_entries(spark, tables_dir).select("path", "insert_id", *columns))
 
 
 def log_reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_dedup_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One entry per insert id (smallest path) plus every entry without an id."""
-    return entries(spark, tables_dir).select("path", "insert_id", "http_status", "event_time")
+    return entries(spark, tables_dir, "http_status", "event_time").select("path", "insert_id", "http_status", "event_time")
 
 
 def log_duplicate_insert_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,12 +59,12 @@ def log_duplicate_insert_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries per HTTP status code."""
-    return entries(spark, tables_dir).groupBy("http_status").agg(F.count(F.lit(1)).alias("entries"))
+    return entries(spark, tables_dir, "http_status").groupBy("http_status").agg(F.count(F.lit(1)).alias("entries"))
 
 
 def log_status_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entries per UTC hour and status class (``2xx``, ``4xx``...)."""
-    e = entries(spark, tables_dir).where(F.col("event_time").isNotNull())
+    e = entries(spark, tables_dir, "event_time", "http_status").where(F.col("event_time").isNotNull())
     return e.groupBy(F.date_trunc("hour", "event_time").alias("hour_start"),
                      logops.status_class(F.col("http_status")).alias("status_class")).agg(
         F.count(F.lit(1)).alias("entries"))
@@ -72,7 +72,7 @@ def log_status_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_error_rate_by_host(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per requested host: requests, server (5xx) and client (4xx) errors, and the server error rate."""
-    e = entries(spark, tables_dir).withColumn("host", logops.url_host(F.col("url")))
+    e = entries(spark, tables_dir, "url", "http_status").withColumn("host", logops.url_host(F.col("url")))
     s = F.col("http_status")
     g = e.groupBy("host").agg(
         F.count(F.lit(1)).alias("requests"),
@@ -87,7 +87,7 @@ def log_top_urls(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFra
     ``orderBy`` followed by ``limit`` plans as a distributed top-k, so only ``top`` rows per
     partition reach the final step.
     """
-    e = entries(spark, tables_dir).where(F.col("url").isNotNull())
+    e = entries(spark, tables_dir, "url").where(F.col("url").isNotNull())
     g = e.groupBy(logops.url_path(F.col("url")).alias("url_path")).agg(F.count(F.lit(1)).alias("entries"))
     topk = g.orderBy(F.col("entries").desc(), F.col("url_path").asc()).limit(top)
     w = Window.orderBy(F.col("entries").desc(), F.col("url_path").asc())
@@ -96,7 +96,7 @@ def log_top_urls(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFra
 
 def log_latency_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host: requests with a latency, and approximate 50th, 95th and 99th percentile latency."""
-    e = entries(spark, tables_dir).where(F.col("latency_seconds").isNotNull())
+    e = entries(spark, tables_dir, "url", "latency_seconds").where(F.col("latency_seconds").isNotNull())
     e = e.withColumn("host", logops.url_host(F.col("url")))
     g = e.groupBy("host").agg(F.count(F.lit(1)).alias("requests"),
                               F.percentile_approx("latency_seconds", [0.5, 0.95, 0.99], 10000).alias("_q"))
@@ -106,25 +106,22 @@ def log_latency_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFr
 
 def log_distinct_clients_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: entries and an estimate of distinct client addresses (HyperLogLog++, 1%)."""
-    e = entries(spark, tables_dir).where(F.col("event_time").isNotNull() & F.col("remote_ip").isNotNull())
+    e = entries(spark, tables_dir, "event_time", "remote_ip").where(F.col("event_time").isNotNull() & F.col("remote_ip").isNotNull())
     return e.groupBy(F.to_date("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("entries"), F.approx_count_distinct("remote_ip", 0.01).alias("clients"))
 
 
 def log_slow_requests(spark: SparkSession, tables_dir: str, limit_seconds: float = 1.0) -> DataFrame:
     """Requests with a latency above ``limit_seconds``."""
-    e = entries(spark, tables_dir).where(F.col("latency_seconds") > F.lit(float(limit_seconds)))
+    e = entries(spark, tables_dir, "url", "http_status", "latency_seconds").where(F.col("latency_seconds") > F.lit(float(limit_seconds)))
     return e.select("path", "insert_id", "url", "http_status", "latency_seconds")
 
 
 def log_client_sessions(spark: SparkSession, tables_dir: str, gap_minutes: float = 30.0) -> DataFrame:
     """Sessions of each client address, split by more than ``gap_minutes`` of silence."""
-    e = entries(spark, tables_dir).where(F.col("event_time").isNotNull() & F.col("remote_ip").isNotNull())
-    s = sessionize(e, ["remote_ip"], "event_time", gap_minutes * 60)
-    return s.groupBy("remote_ip", "session_start").agg(
-        F.max("event_time").alias("session_end"), F.count(F.lit(1)).alias("requests"),
-        F.count(F.when(F.col("http_status") >= 500, 1)).alias("errors")).select(
-        "remote_ip", "session_start", "session_end", "requests", "errors")
+    e = entries(spark, tables_dir, "event_time", "remote_ip", "http_status").where(F.col("event_time").isNotNull() & F.col("remote_ip").isNotNull())
+    failed = F.when(F.col("http_status") >= 500, 1).otherwise(0)
+    return sessions(e, ["remote_ip"], "event_time", gap_minutes * 60, requests=F.lit(1), errors=failed)
 
 
 def log_request_rate_anomalies(spark: SparkSession, tables_dir: str, deviations: float = 3.0) -> DataFrame:
@@ -134,7 +131,7 @@ def log_request_rate_anomalies(spark: SparkSession, tables_dir: str, deviations:
     empty minutes counting 0.  They come from the sums of the non-empty minutes and the span,
     so the empty minutes are never materialized; only those three sums reach the driver.
     """
-    e = entries(spark, tables_dir).where(F.col("event_time").isNotNull())
+    e = entries(spark, tables_dir, "event_time").where(F.col("event_time").isNotNull())
     per_min = (e.groupBy(F.date_trunc("minute", "event_time").alias("minute_start"))
                 .agg(F.count(F.lit(1)).alias("entries")))
     span = per_min.agg(

@@ -6,19 +6,20 @@ match case-sensitively.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wharf.functions.geo import grid_cell, haversine_km
 from wharf.functions.times import attribute_event_time, floor_to, seconds_between
 from wharf.operators import cells as cellops
 from wharf.operators import rides as rideops
-from wharf.operators.joins import salted_join
 from wharf.operators.ordered import prior_max, time_bucket, with_previous
 from wharf.session import ensure_utc, read_table
 
 # Order of a ride's points: time, then point index (null first), then arrival.
 RIDE_ORDER = ["point_time", "point_idx", "seq"]
+# What ``trips`` reads of ride points.
+TRIP_COLUMNS = ["ride_id", "point_time", "seq", "latitude", "longitude", "ride_status"]
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,9 +27,9 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ride_messages")
 
 
-def points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid ride points, one per message."""
-    return rideops.ride_points(_messages(spark, tables_dir))
+def points(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Valid ride points, one per message, with the named columns or all."""
+    return rideops.ride_points(_messages(spark, tables_dir), columns or rideops.PARSED_RIDE_COLUMNS)
 
 
 def parse_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,12 +63,12 @@ def ride_ingest_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ride_dedup_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per message: the first delivery of each valid ride message."""
-    return points(spark, tables_dir).select("message_id", "seq", "ride_id", "point_time", "point_idx")
+    return points(spark, tables_dir, "seq", "ride_id", "point_time", "point_idx")
 
 
 def ride_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ride: points, time span, largest meter and passenger count, and whether it ended."""
-    return trip_summary(points(spark, tables_dir))
+    return trip_summary(points(spark, tables_dir, "ride_id", "point_time", "meter_reading", "passenger_count", "ride_status"))
 
 
 def trip_summary(p: DataFrame) -> DataFrame:
@@ -87,9 +88,8 @@ def trip_summary(p: DataFrame) -> DataFrame:
 
 def ride_latest_point(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ride's newest point; ties to the larger point index (null lowest), then larger seq."""
-    p = points(spark, tables_dir)
-    best = p.groupBy("ride_id").agg(F.max(F.struct(
-        "point_time", "point_idx", "seq", "latitude", "longitude", "ride_status", "meter_reading")).alias("_b"))
+    fields = [*RIDE_ORDER, "latitude", "longitude", "ride_status", "meter_reading"]
+    best = points(spark, tables_dir, "ride_id", *fields).groupBy("ride_id").agg(F.max(F.struct(*fields)).alias("_b"))
     return best.select("ride_id", *[F.col(f"_b.{c}").alias(c) for c in
                                     ["point_time", "point_idx", "latitude", "longitude", "ride_status", "meter_reading"]])
 
@@ -111,21 +111,32 @@ def _legs(p: DataFrame) -> DataFrame:
 
 def ride_trip_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Path length of each ride over its ordered located points."""
-    return trip_distance(points(spark, tables_dir))
+    return trip_distance(points(spark, tables_dir, "ride_id", *RIDE_ORDER, "latitude", "longitude"))
 
 
 def trip_distance(p: DataFrame) -> DataFrame:
-    """Per-ride path length (km) and located point count of ride points."""
-    counts = p.groupBy("ride_id").agg(
-        F.count(F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), 1)).alias("located_points"))
-    km = _legs(p).groupBy("ride_id").agg(F.sum("km").alias("km"))
-    return (counts.join(km, "ride_id", "left")
-                  .select("ride_id", F.coalesce("km", F.lit(0.0)).alias("km"), "located_points"))
+    """Per-ride path length (km) and located point count of ride points.
+
+    Legs are summed inside each minute of a ride; the legs between minutes come from the first
+    and last located point of each, so a long ride is never ordered in one task.
+    """
+    place = F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), F.struct(*RIDE_ORDER, "latitude", "longitude"))
+    within = Window.partitionBy("ride_id", "_minute").orderBy(*RIDE_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    between = Window.partitionBy("ride_id").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    km = lambda a, b: haversine_km(F.col(f"{a}.latitude"), F.col(f"{a}.longitude"), F.col(f"{b}.latitude"), F.col(f"{b}.longitude"))
+    minutes = (p.select("ride_id", *RIDE_ORDER, time_bucket(F.col("point_time")).alias("_minute"), place.alias("_place"))
+                .withColumn("_before", F.last("_place", ignorenulls=True).over(within))
+                .groupBy("ride_id", "_minute").agg(F.sum(km("_before", "_place")).alias("_km"), F.count("_place").alias("_located"),
+                                                   F.min("_place").alias("_first"), F.max("_place").alias("_last"))
+                .withColumn("_before", F.last("_last", ignorenulls=True).over(between)))
+    return minutes.groupBy("ride_id").agg(
+        (F.coalesce(F.sum("_km"), F.lit(0.0)) + F.coalesce(F.sum(km("_before", "_first")), F.lit(0.0))).alias("km"),
+        F.sum("_located").alias("located_points"))
 
 
 def ride_speed_outliers(spark: SparkSession, tables_dir: str, limit_kmh: float = 150.0) -> DataFrame:
     """Consecutive points of a ride whose implied speed exceeds ``limit_kmh``."""
-    legs = _legs(points(spark, tables_dir)).where(F.col("seconds") > 0)
+    legs = _legs(points(spark, tables_dir, "ride_id", *RIDE_ORDER, "latitude", "longitude")).where(F.col("seconds") > 0)
     legs = legs.withColumn("kmh", F.col("km") / (F.col("seconds") / F.lit(3600.0)))
     return legs.where(F.col("kmh") > F.lit(float(limit_kmh))).select(
         "ride_id", F.col("prev_seq").alias("seq_from"), F.col("seq").alias("seq_to"), "km", "seconds", "kmh")
@@ -133,7 +144,7 @@ def ride_speed_outliers(spark: SparkSession, tables_dir: str, limit_kmh: float =
 
 def ride_fare_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips ending (dropoff with a meter) per UTC hour: count, revenue and average fare."""
-    ends = points(spark, tables_dir).where((F.col("ride_status") == "dropoff") & F.col("meter_reading").isNotNull())
+    ends = points(spark, tables_dir, "point_time", "ride_status", "meter_reading").where((F.col("ride_status") == "dropoff") & F.col("meter_reading").isNotNull())
     g = ends.groupBy(F.date_trunc("hour", "point_time").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("trips"), F.sum("meter_reading").alias("revenue"))
     return g.withColumn("avg_fare", F.col("revenue") / F.col("trips"))
@@ -141,14 +152,14 @@ def ride_fare_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ride_active_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct rides and points per UTC minute."""
-    p = points(spark, tables_dir)
+    p = points(spark, tables_dir, "ride_id", "point_time")
     return p.groupBy(F.date_trunc("minute", "point_time").alias("minute_start")).agg(
         F.countDistinct("ride_id").alias("rides"), F.count(F.lit(1)).alias("points"))
 
 
 def ride_geo_grid_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points and distinct rides per 0.01-degree map cell."""
-    p = _located(points(spark, tables_dir))
+    p = _located(points(spark, tables_dir, "ride_id", "latitude", "longitude"))
     return p.groupBy(grid_cell(F.col("latitude")).alias("cell_lat"), grid_cell(F.col("longitude")).alias("cell_lon")).agg(
         F.count(F.lit(1)).alias("points"), F.countDistinct("ride_id").alias("rides"))
 
@@ -156,28 +167,27 @@ def ride_geo_grid_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ride_status_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ride's status sequence: first and last status, counts, and points after the first dropoff.
 
-    First and last come from keyed ``min``/``max`` over ordering structs.  Points after the
-    first dropoff need the ride's first dropoff next to each point; that join is salted, so a
-    hot ride's points spread over several tasks.
+    A ride's points are ranked and counted per minute, and the minutes are then put in order, so
+    a hot ride's points spread over several tasks.
     """
-    p = points(spark, tables_dir)
-    okey = F.struct(F.col("point_time"), F.col("point_idx"), F.col("seq"))
-    known = F.col("ride_status").isin("pickup", "enroute", "dropoff")
-    s = p.groupBy("ride_id").agg(
-        F.min(F.struct(okey.alias("k"), F.col("ride_status").alias("s"))).alias("_first"),
-        F.max(F.struct(okey.alias("k"), F.col("ride_status").alias("s"))).alias("_last"),
-        F.count(F.when(F.col("ride_status") == "pickup", 1)).alias("pickups"),
-        F.count(F.when(F.col("ride_status") == "dropoff", 1)).alias("dropoffs"),
-        F.count(F.when(F.col("ride_status").isNotNull() & ~known, 1)).alias("other_status"),
-        F.min(F.when(F.col("ride_status") == "dropoff", okey)).alias("_first_dropoff"),
-    )
-    fd = s.where(F.col("_first_dropoff").isNotNull()).select("ride_id", "_first_dropoff")
-    after = (salted_join(p, fd, ["ride_id"], "seq").where(okey > F.col("_first_dropoff"))
-              .groupBy("ride_id").agg(F.count(F.lit(1)).alias("after_dropoff")))
-    return (s.join(after, "ride_id", "left").select(
-        "ride_id", F.col("_first.s").alias("first_status"), F.col("_last.s").alias("last_status"),
-        "pickups", "dropoffs", F.coalesce("after_dropoff", F.lit(0)).cast("bigint").alias("after_dropoff"),
-        "other_status"))
+    p = points(spark, tables_dir, "ride_id", *RIDE_ORDER, "ride_status").withColumn("_minute", time_bucket(F.col("point_time")))
+    placed = F.struct(*RIDE_ORDER, "ride_status")
+    status = F.col("ride_status")
+    minutes = (p.withColumn("_place", F.row_number().over(Window.partitionBy("ride_id", "_minute").orderBy(*RIDE_ORDER)))
+                .groupBy("ride_id", "_minute").agg(
+        F.min(placed).alias("_first"), F.max(placed).alias("_last"), F.count(F.lit(1)).alias("_points"),
+        F.count(F.when(status == "pickup", 1)).alias("pickups"),
+        F.count(F.when(status == "dropoff", 1)).alias("dropoffs"),
+        F.count(F.when(~status.isin("pickup", "enroute", "dropoff"), 1)).alias("other_status"),
+        F.min(F.when(status == "dropoff", F.col("_place"))).alias("_ended")))
+    before = Window.partitionBy("ride_id").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
+    after = F.when(F.count("_ended").over(before) > 0, F.col("_points")).otherwise(F.col("_points") - F.col("_ended"))
+    return (minutes.withColumn("_after", after).groupBy("ride_id").agg(
+                F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("pickups").alias("pickups"),
+                F.sum("dropoffs").alias("dropoffs"), F.coalesce(F.sum("_after"), F.lit(0)).alias("after_dropoff"),
+                F.sum("other_status").alias("other_status"))
+            .select("ride_id", F.col("_first.ride_status").alias("first_status"), F.col("_last.ride_status").alias("last_status"),
+                    "pickups", "dropoffs", "after_dropoff", "other_status"))
 
 
 def trips(p: DataFrame) -> DataFrame:
@@ -197,21 +207,21 @@ def trips(p: DataFrame) -> DataFrame:
 
 def ride_od_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips between pickup and dropoff cells, with their mean duration."""
-    t = trips(points(spark, tables_dir))
+    t = trips(points(spark, tables_dir, *TRIP_COLUMNS))
     return t.groupBy("o_lat", "o_lon", "d_lat", "d_lon").agg(
         F.count(F.lit(1)).alias("trips"), F.avg("seconds").alias("avg_seconds"))
 
 
 def ride_distinct_rides_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points and an estimate of distinct rides per UTC day (HyperLogLog++, 1% error)."""
-    p = points(spark, tables_dir)
+    p = points(spark, tables_dir, "ride_id", "point_time")
     return p.groupBy(F.to_date("point_time").alias("day")).agg(
         F.count(F.lit(1)).alias("points"), F.approx_count_distinct("ride_id", 0.01).alias("rides"))
 
 
 def ride_fare_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip ends per UTC day with approximate median and 90th percentile fare."""
-    ends = points(spark, tables_dir).where((F.col("ride_status") == "dropoff") & F.col("meter_reading").isNotNull())
+    ends = points(spark, tables_dir, "point_time", "ride_status", "meter_reading").where((F.col("ride_status") == "dropoff") & F.col("meter_reading").isNotNull())
     g = ends.groupBy(F.to_date("point_time").alias("day")).agg(
         F.count(F.lit(1)).alias("trips"),
         F.percentile_approx("meter_reading", [0.5, 0.9], 10000).alias("_q"))
@@ -254,13 +264,6 @@ def ride_late_messages(spark: SparkSession, tables_dir: str, window_seconds: int
         F.floor((wm - F.col("_et")) / 1000).cast("bigint").alias("lag_ms"))
 
 
-def busiest_ride(spark: SparkSession, tables_dir: str) -> str:
-    """Id of the ride with the most points (ties to the smaller id); a one-row aggregate."""
-    row = (points(spark, tables_dir).groupBy("ride_id").count()
-           .orderBy(F.col("count").desc(), F.col("ride_id")).select("ride_id").first())
-    return row[0] if row else ""
-
-
 def iso_to_epoch_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ride payload's timestamp text with its whole epoch seconds (null when unparseable)."""
     parsed = rideops.parse_ride_payloads(_messages(spark, tables_dir))

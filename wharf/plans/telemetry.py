@@ -14,7 +14,7 @@ from wharf.functions.times import floor_to
 from wharf.operators import cells as cellops
 from wharf.operators import telemetry as tele
 from wharf.operators.joins import salted_join
-from wharf.operators.ordered import sessionize, time_bucket, with_previous
+from wharf.operators.ordered import sessions, time_bucket, with_previous
 from wharf.session import ensure_utc, read_table
 
 
@@ -23,9 +23,9 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "telemetry_messages")
 
 
-def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Deduplicated readings with time and temperature."""
-    return tele.readings(_messages(spark, tables_dir))
+def readings(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Deduplicated readings with time and temperature, with the named columns or all."""
+    return tele.readings(_messages(spark, tables_dir), columns or tele.PARSED_TELEMETRY_COLUMNS)
 
 
 def parse_telemetry(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def group_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def telemetry_device_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device: readings, temperature extremes and mean, and first and last reading time."""
-    r = readings(spark, tables_dir)
+    r = readings(spark, tables_dir, "device_id", "temp", "reading_time")
     return r.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("readings"), F.min("temp").alias("min_temp"), F.max("temp").alias("max_temp"),
         F.avg("temp").alias("avg_temp"), F.min("reading_time").alias("first_time"),
@@ -89,14 +89,14 @@ def telemetry_device_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def telemetry_latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each device's reading with the greatest device time, ties to the larger seq."""
-    r = readings(spark, tables_dir)
+    r = readings(spark, tables_dir, "device_id", "epoch_ms", "seq", "reading_time", "temp", "lat_text", "lon_text")
     b = r.groupBy("device_id").agg(F.max(F.struct("epoch_ms", "seq", "reading_time", "temp", "lat_text", "lon_text")).alias("_b"))
     return b.select("device_id", "_b.reading_time", "_b.temp", "_b.lat_text", "_b.lon_text", "_b.seq")
 
 
 def telemetry_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device and UTC hour: readings, temperature extremes and mean."""
-    r = readings(spark, tables_dir)
+    r = readings(spark, tables_dir, "device_id", "reading_time", "temp")
     return r.groupBy("device_id", F.date_trunc("hour", "reading_time").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"), F.min("temp").alias("min_temp"),
         F.max("temp").alias("max_temp"), F.avg("temp").alias("avg_temp"))
@@ -104,7 +104,7 @@ def telemetry_hourly_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def telemetry_location_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct reported position of each device, with first and last report time."""
-    r = readings(spark, tables_dir)
+    r = readings(spark, tables_dir, "device_id", "lat_text", "lon_text", "reading_time")
     return r.groupBy("device_id", "lat_text", "lon_text").agg(
         F.count(F.lit(1)).alias("readings"), F.min("reading_time").alias("first_time"),
         F.max("reading_time").alias("last_time"))
@@ -112,7 +112,7 @@ def telemetry_location_changes(spark: SparkSession, tables_dir: str) -> DataFram
 
 def telemetry_temp_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per device the approximate 5th, 50th and 95th percentile temperature."""
-    r = readings(spark, tables_dir)
+    r = readings(spark, tables_dir, "device_id", "temp")
     g = r.groupBy("device_id").agg(F.count(F.lit(1)).alias("readings"),
                                    F.percentile_approx("temp", [0.05, 0.5, 0.95], 10000).alias("_q"))
     return g.select("device_id", "readings", F.col("_q")[0].alias("p05"), F.col("_q")[1].alias("p50"),
@@ -122,7 +122,7 @@ def telemetry_temp_quantiles_approx(spark: SparkSession, tables_dir: str) -> Dat
 def telemetry_sliding_avg(spark: SparkSession, tables_dir: str, window_minutes: int = 5,
                           slide_minutes: int = 1) -> DataFrame:
     """Mean temperature per device over windows of ``window_minutes`` starting every ``slide_minutes``."""
-    r = readings(spark, tables_dir)
+    r = readings(spark, tables_dir, "device_id", "reading_time", "temp")
     w = F.window("reading_time", f"{window_minutes} minutes", f"{slide_minutes} minutes")
     g = r.groupBy(w.alias("w"), "device_id").agg(F.count(F.lit(1)).alias("readings"), F.avg("temp").alias("avg_temp"))
     return g.select(F.col("w.start").alias("window_start"), "device_id", "readings", "avg_temp")
@@ -130,7 +130,7 @@ def telemetry_sliding_avg(spark: SparkSession, tables_dir: str, window_minutes:
 
 def telemetry_silent_gaps(spark: SparkSession, tables_dir: str, limit_minutes: float = 10.0) -> DataFrame:
     """Stretches longer than ``limit_minutes`` between consecutive distinct reading times of a device."""
-    r = readings(spark, tables_dir).select("device_id", "epoch_ms", "reading_time").distinct()
+    r = readings(spark, tables_dir, "device_id", "epoch_ms", "reading_time").select("device_id", "epoch_ms", "reading_time").distinct()
     p = with_previous(r, ["device_id"], ["reading_time", "epoch_ms"], ["epoch_ms", "reading_time"],
                       time_bucket(F.col("reading_time")))
     gaps = p.where(F.col("prev_epoch_ms").isNotNull() &
@@ -142,11 +142,9 @@ def telemetry_silent_gaps(spark: SparkSession, tables_dir: str, limit_minutes: f
 
 def telemetry_device_sessions(spark: SparkSession, tables_dir: str, gap_minutes: float = 5.0) -> DataFrame:
     """Activity sessions of each device, split by gaps longer than ``gap_minutes``."""
-    r = readings(spark, tables_dir)
-    s = sessionize(r, ["device_id"], "reading_time", gap_minutes * 60)
-    return s.groupBy("device_id", "session_start").agg(
-        F.max("reading_time").alias("session_end"), F.count(F.lit(1)).alias("readings"),
-        F.avg("temp").alias("avg_temp")).select("device_id", "session_start", "session_end", "readings", "avg_temp")
+    r = readings(spark, tables_dir, "device_id", "reading_time", "temp")
+    s = sessions(r, ["device_id"], "reading_time", gap_minutes * 60, readings=F.lit(1), temps=F.col("temp"))
+    return s.select("device_id", "session_start", "session_end", "readings", (F.col("temps") / F.col("readings")).alias("avg_temp"))
 
 
 def telemetry_temp_spikes(spark: SparkSession, tables_dir: str, min_readings: int = 10,
@@ -156,7 +154,7 @@ def telemetry_temp_spikes(spark: SparkSession, tables_dir: str, min_readings: in
     The per-device statistics are one row per device; joining them back is salted, so the
     readings of a busy device spread over several tasks.
     """
-    r = readings(spark, tables_dir)
+    r = readings(spark, tables_dir, "seq", "device_id", "reading_time", "temp")
     stats = (r.groupBy("device_id")
               .agg(F.count(F.lit(1)).alias("n"), F.avg("temp").alias("mean_temp"), F.stddev_pop("temp").alias("std_temp"))
               .where((F.col("n") >= min_readings) & (F.col("std_temp") > 0)))
@@ -174,7 +172,7 @@ def telemetry_delivery_delay(spark: SparkSession, tables_dir: str, late_ms: int
     runs over distinct delay values, which the delay range bounds however many readings a
     device sends.
     """
-    r = readings(spark, tables_dir)
+    r = readings(spark, tables_dir, "device_id", "epoch_ms", "publish_time")
     r = r.withColumn("delay_ms", F.unix_millis("publish_time") - F.col("epoch_ms"))
     base = r.groupBy("device_id").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -189,14 +187,14 @@ def telemetry_delivery_delay(spark: SparkSession, tables_dir: str, late_ms: int
 
 
 def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages delivered more than once on either stream; payloads are compared, never parsed."""
+    """Messages delivered more than once on either stream; payloads are compared by digest, never parsed."""
     ensure_utc(spark)
-    both = (read_table(spark, tables_dir, "ride_messages").select(F.lit("rides").alias("stream"), "message_id", "seq", "value")
+    both = (read_table(spark, tables_dir, "ride_messages").select(F.lit("rides").alias("stream"), "message_id", "seq", F.sha2("value", 256).alias("digest"))
             .unionByName(read_table(spark, tables_dir, "telemetry_messages")
-                         .select(F.lit("telemetry").alias("stream"), "message_id", "seq", "value")))
+                         .select(F.lit("telemetry").alias("stream"), "message_id", "seq", F.sha2("value", 256).alias("digest"))))
     g = both.groupBy("stream", "message_id").agg(
         F.count(F.lit(1)).alias("deliveries"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
-        (F.min("value") == F.max("value")).alias("same_value"))
+        (F.min("digest") == F.max("digest")).alias("same_value"))
     return g.where(F.col("deliveries") > 1)
 
 

@@ -55,6 +55,12 @@ def publish_snapshot(df: DataFrame, root: str, sort_by: list[str] | None = None)
     return f"{base}/{version}"
 
 
+def has_snapshot(spark: SparkSession, root: str) -> bool:
+    """Whether a snapshot of the table at ``root`` has been published."""
+    fs, folder, _ = _fs(spark, f"{root.rstrip('/')}/{POINTER_DIR}")
+    return fs.exists(folder) and any(not st.getPath().getName().startswith(".") for st in fs.listStatus(folder))
+
+
 def current_snapshot(spark: SparkSession, root: str) -> str:
     """Path of the newest published snapshot of the table at ``root``."""
     base = root.rstrip("/")

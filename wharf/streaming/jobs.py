@@ -8,17 +8,17 @@ its own in overwrite mode so a replayed batch rewrites the same files.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wharf.functions.times import attribute_event_time
+from wharf.operators import cells as cellops
 from wharf.operators import logs as logops
 from wharf.operators import rides as rideops
 from wharf.operators import telemetry as tele
-from wharf.sinks.files import publish_snapshot, read_snapshot, write_batch
+from wharf.operators.ordered import with_previous
+from wharf.sinks.files import has_snapshot, publish_snapshot, read_snapshot, write_batch
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -91,8 +91,8 @@ def ingest_ride_cells(messages: DataFrame, out_dir: str, checkpoint: str, parall
 
     Accepted rides need a valid payload and a usable ``ts`` attribute; late rides are kept.
     Cells go to ``cells/batch_id=N`` and rejects (``seq``, ``raw``, ``reason``) to
-    ``rejects/batch_id=N``.  The current table is ``operators.cells.resolve_writes`` over all
-    batches, since every cell write carries its ``publish_time`` and ``seq``.
+    ``rejects/batch_id=N``.  ``read_ride_cells`` gives the current table; ``compact_ride_cells``
+    keeps it quick to read.
     """
     parsed = rideops.parse_ride_payloads(_spread(messages, parallelism))
 
@@ -112,6 +112,41 @@ def ingest_ride_cells(messages: DataFrame, out_dir: str, checkpoint: str, parall
     return _start(parsed.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
+CELL_WRITE_SCHEMA = "row_key string, family string, qualifier string, value string, publish_time timestamp, seq long"
+
+
+def _ride_cell_writes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The winning write of each cell, over the compacted table and the batches after it."""
+    log = _with_snapshot(spark.read.schema(f"{CELL_WRITE_SCHEMA}, batch_id int").parquet(f"{out_dir}/cells"), f"{out_dir}/cells_snapshot")
+    return cellops.newest_writes(log)
+
+
+def read_ride_cells(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Current ride cell table: the compacted table, if any, and the micro-batches written after it."""
+    return _ride_cell_writes(spark, out_dir).drop("publish_time", "seq")
+
+
+def compact_ride_cells(spark: SparkSession, out_dir: str) -> str:
+    """Publish the current ride cells as a table sorted by row key, from which later reads start."""
+    upto = spark.read.parquet(f"{out_dir}/cells").agg(F.max("batch_id")).first()[0]
+    return publish_snapshot(_ride_cell_writes(spark, out_dir).withColumn("batch_id", F.lit(upto)), f"{out_dir}/cells_snapshot", sort_by=["row_key"])
+
+
+def _with_snapshot(log: DataFrame, root: str, upto: int | None = None) -> DataFrame:
+    """The newest snapshot at ``root`` and the rows of ``log`` from later micro-batches.
+
+    The whole log where there is no snapshot, or only one that goes past ``upto``.  The filter on
+    ``batch_id`` prunes the older folders.
+    """
+    if not has_snapshot(log.sparkSession, root):
+        return log
+    snapshot = read_snapshot(log.sparkSession, root)
+    included = snapshot.agg(F.max("batch_id")).first()[0]
+    if included is None or (upto is not None and included > upto):
+        return log
+    return snapshot.select(*log.columns).unionByName(log.where(F.col("batch_id") > F.lit(included)))
+
+
 def ingest_telemetry_cells(messages: DataFrame, out_dir: str, checkpoint: str,
                            available_now: bool = False) -> StreamingQuery:
     """Append telemetry cell writes and per-branch rejects, one folder per micro-batch."""
@@ -259,20 +294,13 @@ def resolve_ride_state(spark: SparkSession, out_dir: str, upto: int | None = Non
     """Ride state after micro-batch ``upto``, or after the last: newest points, and messages added up.
 
     When a compacted snapshot exists that is not newer than ``upto``, only batch folders newer than
-    it are read; the ``batch_id`` partition filter prunes the older folders.
+    it are read.
     """
     fields = ["ride_id", *RIDE_STATE_FIELDS]
     log = spark.read.schema(f"ride_id string, {RIDE_STATE_SCHEMA}, batch_id int").parquet(f"{out_dir}/state").select(*fields, "batch_id")
     if upto is not None:
         log = log.where(F.col("batch_id") <= upto)
-    try:
-        snapshot = read_snapshot(spark, f"{out_dir}/state_snapshot")
-    except Exception:
-        snapshot = None
-    if snapshot is not None:
-        included = snapshot.agg(F.max("batch_id")).first()[0]
-        if included is not None and (upto is None or included <= upto):
-            log = snapshot.select(*fields, "batch_id").unionByName(log.where(F.col("batch_id") > F.lit(included)))
+    log = _with_snapshot(log, f"{out_dir}/state_snapshot", upto)
     best = log.groupBy("ride_id").agg(F.max(F.struct(*RIDE_STATE_FIELDS[:-1])).alias("_s"), F.sum("points").alias("points"))
     return best.select("ride_id", "_s.*", "points")
 
@@ -294,8 +322,10 @@ def ride_sessions(messages: DataFrame, out_dir: str, checkpoint: str, gap: str =
     """Event-time sessions of each ride, split by gaps over ``gap``, emitted once closed.
 
     Rides need a valid payload and a usable event time; redeliveries are dropped first.  A
-    session ends at its last point plus ``gap``.
+    session ends at its last point plus ``gap``.  Points are merged to sessions before the shuffle,
+    so that a busy ride sends few rows to its task.
     """
+    messages.sparkSession.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
     rides = rideops.parse_ride_payloads(messages).where(F.col("reason").isNull() & F.col("attr_time").isNotNull())
     sessions = (rides.withColumn("event_time", F.col("attr_time"))
                 .withWatermark("event_time", allowed_delay)
@@ -308,33 +338,35 @@ def ride_sessions(messages: DataFrame, out_dir: str, checkpoint: str, gap: str =
 
 
 def temperature_alerts(messages: DataFrame, out_dir: str, checkpoint: str, threshold: float = 35.0,
-                       available_now: bool = False) -> StreamingQuery:
-    """Alert when a device's temperature rises above ``threshold``.
+                       available_now: bool = False, chunk: int = 1 << 16) -> StreamingQuery:
+    """Alert when a device's temperature rises above ``threshold``, to ``alerts/batch_id=N``.
 
-    Per device the state is whether its previous processed reading was above the threshold.
-    Within a micro-batch a device's readings are taken in ``seq`` order; an alert is a
-    reading above the threshold whose predecessor was not.  Alerts append to Parquet.
+    An alert is a reading above the threshold whose predecessor, in ``seq`` order, was not.
+    Readings are compared within chunks of ``seq`` values, so a busy device spreads over several
+    tasks.  Between micro-batches only each device's last temperature is carried, in
+    ``last/batch_id=N``; a batch reads that of the batch before it.
     """
-    readings = (tele.split_readings(messages).where((F.col("n_fields") >= 1) & F.col("temp").isNotNull())
-                .select("seq", "device_id", "reading_time", "temp"))
-    out_schema = "seq long, device_id string, reading_time timestamp, temp double"
-    state_schema = "above boolean"
-
-    def step(key, pdfs, state):
-        above_before = state.get[0] if state.exists else False
-        frames = []
-        for pdf in pdfs:
-            frames.append(pdf)
-        pdf = pd.concat(frames).sort_values("seq", kind="stable")
-        above = pdf["temp"] > threshold
-        prev = above.shift(1, fill_value=above_before).astype(bool)
-        state.update((bool(above.iloc[-1]),))
-        yield pdf[above & ~prev][["seq", "device_id", "reading_time", "temp"]]
-
-    alerts = readings.groupBy("device_id").applyInPandasWithState(
-        step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
-    return _start(alerts.writeStream.outputMode("append").format("parquet").option("path", out_dir),
-                  checkpoint, available_now)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, schema = batch.sparkSession, "device_id string, temp double"
+        readings = (tele.split_readings(batch).where((F.col("n_fields") >= 1) & F.col("temp").isNotNull())
+                        .select("seq", "device_id", "reading_time", "temp").persist())
+        try:
+            before = (spark.read.schema(schema).parquet(f"{out_dir}/last/batch_id={batch_id - 1}") if batch_id > 0
+                      else spark.createDataFrame([], schema))
+            steps = with_previous(readings, ["device_id"], ["seq"], ["temp"], F.floor(F.col("seq") / F.lit(chunk)))
+            # Only the first reading of a device in this batch has none before it.
+            first = (steps.where("prev_temp is null").drop("prev_temp")
+                          .join(before.withColumnRenamed("temp", "prev_temp"), "device_id", "left"))
+            rises = (F.col("temp") > threshold) & F.coalesce(F.col("prev_temp") <= threshold, F.lit(True))
+            alerts = steps.where("prev_temp is not null").unionByName(first).where(rises)
+            write_batch(alerts.select("seq", "device_id", "reading_time", "temp"), f"{out_dir}/alerts", batch_id)
+            every = readings.select("device_id", "seq", "temp").unionByName(before, allowMissingColumns=True)
+            last = every.groupBy("device_id").agg(F.max(F.struct("seq", "temp")).alias("_last"))
+            write_batch(last.select("device_id", "_last.temp"), f"{out_dir}/last", batch_id)
+        finally:
+            readings.unpersist()
+
+    return _start(messages.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def log_file_lines(files: DataFrame, out_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:

@@ -63,7 +63,7 @@ def job_ride_ingest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = work_dir(spark, "ride-ingest")
     msgs = _replay(spark, tables_dir, "ride_messages")
     _wait(jobs.ingest_ride_cells(msgs, f"{base}/out", f"{base}/ck", available_now=True))
-    return cellops.resolve_writes(spark.read.parquet(f"{base}/out/cells"))
+    return jobs.read_ride_cells(spark, f"{base}/out")
 
 
 def job_telemetry_stream_query(spark: SparkSession, tables_dir: str, start_at: str | None = None,
@@ -127,7 +127,7 @@ def stream_telemetry_alerts_query(spark: SparkSession, tables_dir: str, threshol
     base = work_dir(spark, "telemetry-alerts")
     _wait(jobs.temperature_alerts(_replay(spark, tables_dir, "telemetry_messages"), f"{base}/out", f"{base}/ck",
                                   threshold, available_now=True))
-    return spark.read.parquet(f"{base}/out")
+    return spark.read.parquet(f"{base}/out/alerts").drop("batch_id")
 
 
 def stream_log_file_ingest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
