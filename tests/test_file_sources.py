@@ -4,8 +4,10 @@ import json
 
 import pytest
 
+from tests.conftest import messages_df
 from wharf.plans import jobs
 from wharf.sources.files import list_files, read_text_lines, read_whole_files
+from wharf.sources.streams import from_kafka
 
 
 def test_log_extract_starts_from_a_folder_of_files(spark, tmp_path):
@@ -45,3 +47,20 @@ def test_listing_names_files_and_refuses_an_empty_match(spark, tmp_path):
     (tmp_path / "empty").mkdir()
     with pytest.raises(FileNotFoundError):
         list_files(spark, f"{tmp_path}/empty")
+
+
+def test_telemetry_cells_come_with_rejects(spark, tmp_path):
+    lines = ["d,1000,20.5,1,2", "d,1000,21.5,1,2", "d,soon,20,1,2", "d,1000"]
+    messages = messages_df(spark, [(i, f"m{i}", "2026-05-04 00:00:00", {}, v) for i, v in enumerate(lines)])
+    cells = jobs.run_telemetry_cells(messages, str(tmp_path / "out"))
+    assert [r["value"] for r in cells.where("qualifier = 'temp'").collect()] == ["21.5"] and cells.count() == 4
+    assert sorted(r["seq"] for r in spark.read.parquet(str(tmp_path / "out/rejects")).collect()) == [2, 3]
+
+
+def test_broker_records_become_messages(spark):
+    records = spark.sql("""
+        SELECT binary('v') AS value, 'rides' AS topic, 3 AS partition, 7L AS offset, timestamp'2026-05-04 00:00:00' AS timestamp,
+               array(named_struct('key', 'message_id', 'value', binary('m')), named_struct('key', 'ts', 'value', binary('5'))) AS headers
+        UNION ALL SELECT null, 'rides', 3, 8L, timestamp'2026-05-04 00:00:01', null""")
+    rows = from_kafka(records).orderBy("seq").select("seq", "message_id", "attributes", "value").collect()
+    assert [tuple(r) for r in rows] == [(7, "m", {"message_id": "m", "ts": "5"}, "v"), (8, "rides/3/8", {}, None)]

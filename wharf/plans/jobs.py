@@ -1,7 +1,8 @@
 """Batch jobs that write outputs, and queries that run them and read the results back.
 
 Each ``*_query`` function takes ``(spark, tables_dir)``, runs the job into a fresh folder
-under the session's checkpoint root, and returns the job's result as a DataFrame.
+under the session's checkpoint root, and returns the job's result as a DataFrame.  Jobs never
+replace an output that exists: a second run needs another folder.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ def run_log_extract(files: DataFrame, out_dir: str) -> DataFrame:
                             logops.status_line(e["insertId"], e["httpRequest"]["status"]).alias("line"))
         write_text(lines.select("line"), f"{out_dir}/lines")
         (classified.where(F.col("reason").isNotNull()).select("path", "size_bytes", "reason")
-                   .write.mode("overwrite").parquet(f"{out_dir}/rejects"))
-        lines.write.mode("overwrite").parquet(f"{out_dir}/lines_by_path")
+                   .write.parquet(f"{out_dir}/rejects"))
+        lines.write.parquet(f"{out_dir}/lines_by_path")
     finally:
         classified.unpersist()
     return lines.sparkSession.read.parquet(f"{out_dir}/lines_by_path")
@@ -57,11 +58,11 @@ def run_telemetry_batch(lines: DataFrame, out_dir: str) -> DataFrame:
     means = tele.device_means(tele.counted_readings(msgs))
     result = means.select("device_id", "avg_temp", "readings",
                           F.concat(F.col("device_id"), F.lit(","), java_text(F.col("avg_temp"))).alias("line"))
-    result.write.mode("overwrite").parquet(f"{out_dir}/means")
+    result.write.parquet(f"{out_dir}/means")
     saved = lines.sparkSession.read.parquet(f"{out_dir}/means")
     write_text(saved.select("line"), f"{out_dir}/lines")
     (tele.telemetry_rejects(msgs).where(F.col("branch") == "mean").select("seq", "raw", "reason")
-         .write.mode("overwrite").parquet(f"{out_dir}/rejects"))
+         .write.parquet(f"{out_dir}/rejects"))
     return saved
 
 
@@ -71,6 +72,19 @@ def job_telemetry_batch_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return run_telemetry_batch(read_table(spark, tables_dir, "telemetry_messages"), work_dir(spark, "telemetry-batch"))
 
 
+def run_telemetry_cells(messages: DataFrame, out_dir: str) -> DataFrame:
+    """Cell table of telemetry lines to ``out_dir/cells``, and lines that give no cells to ``out_dir/rejects``."""
+    cellops.resolve_writes(tele.telemetry_cells(messages)).write.parquet(f"{out_dir}/cells")
+    tele.telemetry_rejects(messages).where("branch = 'cells'").select("seq", "raw", "reason").write.parquet(f"{out_dir}/rejects")
+    return messages.sparkSession.read.parquet(f"{out_dir}/cells")
+
+
+def telemetry_cells_current_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert every storable telemetry line in arrival order; return the cell table."""
+    ensure_utc(spark)
+    return run_telemetry_cells(read_table(spark, tables_dir, "telemetry_messages"), work_dir(spark, "telemetry-cells"))
+
+
 def run_backfill(store: DataFrame, writes: DataFrame, table_root: str) -> DataFrame:
     """Merge cell writes into the existing table and publish the result as a new snapshot.
 

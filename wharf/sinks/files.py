@@ -16,8 +16,8 @@ POINTER_DIR = "_current"
 
 
 def write_text(lines: DataFrame, path: str) -> None:
-    """Write a one-column string DataFrame as text files, one line per row."""
-    lines.write.mode("overwrite").text(path)
+    """Write a one-column string DataFrame as text files, one line per row, to a new folder."""
+    lines.write.text(path)
 
 
 def _fs(spark: SparkSession, path: str):
