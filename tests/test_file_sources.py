@@ -60,7 +60,7 @@ def test_telemetry_cells_come_with_rejects(spark, tmp_path):
 def test_broker_records_become_messages(spark):
     records = spark.sql("""
         SELECT binary('v') AS value, 'rides' AS topic, 3 AS partition, 7L AS offset, timestamp'2026-05-04 00:00:00' AS timestamp,
-               array(named_struct('key', 'message_id', 'value', binary('m')), named_struct('key', 'ts', 'value', binary('5'))) AS headers
+               array(named_struct('key', 'ts', 'value', binary('4')), named_struct('key', 'message_id', 'value', binary('m')), named_struct('key', 'ts', 'value', binary('5'))) AS headers
         UNION ALL SELECT null, 'rides', 3, 8L, timestamp'2026-05-04 00:00:01', null""")
     rows = from_kafka(records).orderBy("seq").select("seq", "message_id", "attributes", "value").collect()
     assert [tuple(r) for r in rows] == [(7, "m", {"message_id": "m", "ts": "5"}, "v"), (8, "rides/3/8", {}, None)]

@@ -36,13 +36,14 @@ def message_stream(spark: SparkSession, folder: str, name_filter: str | None = N
 def from_kafka(records: DataFrame) -> DataFrame:
     """Map Kafka records (``value``, ``headers``, ``timestamp``, ``offset``) to messages.
 
-    Headers become string attributes, the broker time is the publish time and the offset is
+    Headers become string attributes, of a repeated key the last; the broker time is the publish time and the offset is
     the arrival order.  The message id is ``topic/partition/offset`` unless a ``message_id``
     header is present.
     """
-    attrs = F.map_from_entries(F.transform(
-        F.coalesce(F.col("headers"), F.array().cast("array<struct<key:string,value:binary>>")),
-        lambda h: F.struct(h["key"], h["value"].cast("string"))))
+    headers = F.coalesce(F.col("headers"), F.array().cast("array<struct<key:string,value:binary>>"))
+    later_keys = lambda i: F.slice(headers["key"], i + 2, F.size(headers))
+    last = F.filter(headers, lambda h, i: ~F.array_contains(later_keys(i), h["key"]))
+    attrs = F.map_from_entries(F.transform(last, lambda h: F.struct(h["key"], h["value"].cast("string"))))
     default_id = F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
     return records.select(
         F.col("offset").alias("seq"),
