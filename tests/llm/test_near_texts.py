@@ -37,6 +37,25 @@ def test_classes_equal_brute_force(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(expected))
 
 
+def test_no_pair_is_lost_among_texts_that_share_a_template(spark):
+    rng = random.Random(3)
+    # Invented texts: strangers share a template and are about 0.73 alike, pairs about 0.81.
+    template = [f"t{k}" for k in range(340)]
+    texts = []
+    for k in range(250):
+        own = [f"o{k}x{i}" for i in range(62)]
+        texts.append(" ".join(template + own))
+        if k < 60:
+            texts.append(" ".join(template + own[:22] + [f"p{k}x{i}" for i in range(40)]))
+    rng.shuffle(texts)
+    sets = [set(near_join.shingles(t).tolist()) for t in texts]
+    near = {(a, b) for b in range(len(sets)) for a in range(b) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert len(near) == 60
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_join.near_classes(docs).collect()}
+    assert {(c, d) for d, c in found.items() if c != d} == near
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101)], "a long, b long")
     assert {r["node"]: r["label"] for r in components(links).collect()} == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
