@@ -89,13 +89,15 @@ def mix(rows: DataFrame, weigh=weigh_in_turn, block_tokens: int = BLOCK_TOKENS,
 
     ``rows`` holds ``source`` (null is a source of its own), ``size`` in tokens and ``order``, a
     hash that shuffles a source's documents; further columns stay.  The result adds
-    ``source_size``, ``target``, ``taken`` (tokens, repeats counted) and ``copies``, how often the
-    slots take the document's first token.  An empty document gets 0 for both; an empty table
-    gives no rows.  Repeated rows are documents of their own.  Columns of the added names, and
+    ``source_size``, ``target``, ``taken`` (tokens, repeats counted), ``copies``, how often the
+    slots take the document's first token, and ``slots``, the slots that do so, ascending.  Copies
+    in the order of their slots, and within one by ``at``, the place of the document's first token
+    in its source, are the mix in the order of training.  An empty document gets 0 for both and no
+    slots; an empty table gives no rows.  Repeated rows are documents of their own.  Columns of the added names, and
     those that start with ``_mix``, are replaced.
     """
     checkpoint_root(rows.sparkSession)
-    rows = rows.drop("source_size", "target", "taken", "copies")
+    rows = rows.drop("source_size", "target", "taken", "copies", "slots", "at")
     # One narrow row per document: the texts behind the sizes are read once.
     rows = rows.withColumn("_mix_chunk", F.pmod("order", F.lit(CHUNKS))).withColumn("_mix_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))).checkpoint()
     chunks = rows.groupBy("_mix_source", "_mix_chunk").agg(F.first("source").alias("source"), F.sum("size").alias("_mix_tokens"))
@@ -103,7 +105,7 @@ def mix(rows: DataFrame, weigh=weigh_in_turn, block_tokens: int = BLOCK_TOKENS,
     targets = set_targets(weigh(sources), max_repeats).checkpoint()
     slots = schedule(targets, block_tokens)
     takes = (slots.groupBy(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_mix_source"), F.col("block").alias("_mix_block"))
-                  .agg(F.max("block_size").alias("_mix_width"), F.collect_list("tokens").alias("_mix_takes")))
+                  .agg(F.max("block_size").alias("_mix_width"), F.sort_array(F.collect_list(F.struct("slot", "tokens"))).alias("_mix_takes")))
     widths = slots.groupBy(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_mix_source")).agg(F.max("block_size").alias("_mix_width"))
     earlier = Window.partitionBy("_mix_source").orderBy("_mix_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (chunks.drop("source").withColumn("_mix_offset", F.coalesce(F.sum("_mix_tokens").over(earlier), F.lit(0)))
@@ -119,27 +121,31 @@ def mix(rows: DataFrame, weigh=weigh_in_turn, block_tokens: int = BLOCK_TOKENS,
     parts = placed.withColumn("_mix_block", F.explode(touched)).join(takes.drop("_mix_width"), ["_mix_source", "_mix_block"], "left")
     begin = F.greatest(at - F.col("_mix_block") * width, F.lit(0))
     stop = F.least(end - F.col("_mix_block") * width, width)
-    taken = F.aggregate("_mix_takes", F.lit(0).cast("long"), lambda sum_, t: sum_ + F.greatest(F.least(t, stop) - begin, F.lit(0)))
-    starts = F.when((F.col("size") > 0) & (at >= F.col("_mix_block") * width), F.size(F.filter("_mix_takes", lambda t: t > begin)))
+    taken = F.aggregate("_mix_takes", F.lit(0).cast("long"), lambda sum_, t: sum_ + F.greatest(F.least(t["tokens"], stop) - begin, F.lit(0)))
+    starts = F.when((F.col("size") > 0) & (at >= F.col("_mix_block") * width), F.transform(F.filter("_mix_takes", lambda t: t["tokens"] > begin), lambda t: t["slot"]))
     kept = [c for c in rows.columns if not c.startswith("_mix")]
-    parts = parts.withColumns({"_mix_taken": taken, "_mix_copies": starts})
+    parts = parts.withColumns({"_mix_taken": taken, "_mix_slots": starts})
     return (parts.groupBy("_mix_source", "_mix_chunk", "_mix_row")
                  .agg(*[F.first(c).alias(c) for c in [*kept, "source_size", "target"]],
                       F.coalesce(F.sum("_mix_taken"), F.lit(0)).cast("long").alias("taken"),
-                      F.coalesce(F.max("_mix_copies"), F.lit(0)).cast("int").alias("copies"))
+                      F.coalesce(F.max("_mix_slots"), F.array().cast("array<bigint>")).alias("slots"), F.first("_mix_at").alias("at"))
+                 .withColumn("copies", F.size("slots"))
                  .drop("_mix_source", "_mix_chunk", "_mix_row"))
 
 
 def mixed_documents(docs: DataFrame, size, key: str = "doc_id", weigh=weigh_in_turn) -> DataFrame:
-    """``docs`` as often as the mix takes each: rows repeat, and documents that no slot reaches are left out.
+    """``docs`` as often as the mix takes each, in the order of the schedule's slots.
 
-    ``size`` is the column expression of a document's tokens.  Equal rows are told apart by number.
-    All columns stay, but for those whose names start with ``_mix``.
+    Rows repeat, and documents that no slot reaches are left out.  The result is sorted over ranges
+    of slots, so files written from it keep the order.  ``size`` is the column expression of a
+    document's tokens.  Equal rows are told apart by number.  All columns stay, but for those whose
+    names start with ``_mix``.
     """
     docs = docs.select(*[c for c in docs.columns if not c.startswith("_mix")])
     keyed = docs.withColumn("_mix_order", F.xxhash64(key, "text"))
     taken = mix(keyed.select("source", F.col("_mix_order").alias("order"), size.alias("size")), weigh)
     number = Window.partitionBy("_mix_order").orderBy(F.lit(1))
-    copies = taken.where("copies > 0").select(F.col("order").alias("_mix_order"), F.col("copies").alias("_mix_copies")).withColumn("_mix_row", F.row_number().over(number))
+    copies = (taken.where("copies > 0").select(F.col("order").alias("_mix_order"), F.col("slots").alias("_mix_slots"), F.col("at").alias("_mix_at"))
+                   .withColumn("_mix_row", F.row_number().over(number)))
     return (keyed.withColumn("_mix_row", F.row_number().over(number)).join(copies, ["_mix_order", "_mix_row"])
-                 .withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies")))).select(*docs.columns))
+                 .withColumn("_mix_slot", F.explode("_mix_slots")).orderBy("_mix_slot", "_mix_at").select(*docs.columns))

@@ -62,10 +62,10 @@ def document_tokens(spark: SparkSession, tables_dir: str, model_path: str | None
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document a mix of its sources takes, in the ratio 5 : 2 : 1 by turns."""
+    """How many words of each document a mix of its sources takes, in the ratio 5 : 2 : 1 by turns, and in which slots."""
     rows = _documents(spark, tables_dir).select("doc_id", "source", count_words(F.col("text")).alias("size"),
                                                 F.xxhash64("doc_id", "text").alias("order"))
-    return mixing.mix(rows).select("doc_id", "size", "source_size", "target", "taken", "copies")
+    return mixing.mix(rows).select("doc_id", "size", "source_size", "target", "taken", "copies", "slots", "at")
 
 
 def document_line_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
