@@ -86,3 +86,12 @@ def test_quotations_build_conversations(spark):
                      "e": (None, "e", 0, "Shall we meet?"), "f": ("e", "e", 1, "No."), "g": (None, "g", 0, "Elsewhere"), "h": (None, "h", 0, ""),
                      "i": (None, "i", 0, ""), "j": ("c", "a", 3, "Late")}
     assert quotations.link_replies(messages.limit(0)).count() == 0
+
+
+def test_partial_and_deeper_quotations_find_their_message(spark):
+    # Made-up messages.
+    rows = [("m", 1, "a", "Hello all\n\nShall we meet on Monday?\nOr on Friday?\n\nRegards"), ("m", 2, "b", "Regards"),
+            ("m", 3, "c", "> Shall we meet on Monday?\nNo.\n> Or on Friday?\nYes."), ("m", 4, "d", "> Shall we meet on Monday? Or on\n> Friday?\n>\n> Regards\nNever."),
+            ("m", 5, "e", ">> Or on Friday?\n> A lost answer\nFine."), ("m", 6, "f", "> Regards\nThanks.")]
+    found = {r["id"]: r["parent"] for r in quotations.link_replies(spark.createDataFrame(rows, "mailbox string, sent long, id string, text string")).collect()}
+    assert found == {"a": None, "b": None, "c": "a", "d": "a", "e": "a", "f": "b"}

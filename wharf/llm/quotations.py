@@ -1,9 +1,10 @@
 """Conversations from messages that quote each other.
 
 Lines that begin with ``>`` are quotations, one level for each sign.  A message's own lines, and
-each run of quoted lines of one level, are normalised and hashed.  A reply's parent is the earlier
-message of its mailbox whose own text it quotes at the first level; if the reply quotes several, the
-latest.  Following parents, two steps at once each round, gives every message its conversation and
+each run of quoted lines of one level, are normalised and hashed, whole and by paragraph and line.  A
+reply's parent is the earlier message of its mailbox whose own text it quotes at the first level; if the
+reply quotes several, the latest.  Without a whole text, the longest paragraph or line that is known
+decides, and without any at the first level, the next deeper one.  Following parents, two steps at once each round, gives every message its conversation and
 its place in the order of replies.
 """
 
@@ -37,12 +38,32 @@ def _digest(text: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain))
 
 
-def _passages(lines: Column) -> Column:
-    """The runs of lines quoted at the first level; deeper quotations inside a run do not break it."""
-    marked = F.transform(lines, lambda line: F.when(line["level"] == 0, "\0").when(line["level"] == 1, line["text"]))
+def _passages(lines: Column, level: Column) -> Column:
+    """The runs of lines quoted at a level; deeper quotations inside a run do not break it."""
+    marked = F.transform(lines, lambda line: F.when(line["level"] < level, "\0").when(line["level"] == level, line["text"]))
     return F.split(F.array_join(marked, "\n"), "\0")
 
 
+def _pieces(text: Column) -> Column:
+    """``hash, whole, length`` of a passage, of its paragraphs and of its lines; none for blank ones."""
+    def piece(part: Column, whole: bool) -> Column:
+        digest = _digest(part)
+        # Parts have hashes of their own, so that a line never stands in for a whole text.
+        return F.struct((digest if whole else F.when(digest.isNotNull(), F.xxhash64(digest, F.lit("part")))).alias("hash"),
+                        F.lit(whole).alias("whole"), F.lit(0).alias("length") if whole else F.length(F.trim(part)).alias("length"))
+
+    parts = F.array_distinct(F.concat(F.split(text, r"\n[\x20\x09-\x0D]*\n", -1), F.split(text, "\n", -1)))
+    return F.filter(F.concat(F.array(piece(text, True)), F.transform(parts, lambda p: piece(p, False))), lambda p: p["hash"].isNotNull())
+
+
+def _quoted(lines: Column) -> Column:
+    """The pieces of all quoted passages, each with its ``rank``: near levels, whole texts and long parts first."""
+    levels = F.filter(F.array_distinct(F.transform(lines, lambda line: line["level"])), lambda level: level > 0)
+    return F.array_distinct(F.flatten(F.transform(levels, lambda level: F.flatten(F.transform(_passages(lines, level), lambda passage: F.transform(
+        _pieces(passage), lambda p: F.struct(p["hash"].alias("hash"), F.struct(
+            (-level).alias("near"), p["whole"].alias("whole"), p["length"].alias("length")).alias("rank"))))))))
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
     """One row per message: ``mailbox, sent, id, parent, conversation, depth, own_text``.
 
@@ -56,9 +77,10 @@ def link_replies(messages: DataFrame) -> DataFrame:
     lines = F.col("_lines")
     parsed = (messages.select("mailbox", "sent", "id", _lines(F.col("text")).alias("_lines"))
                       .select("mailbox", "sent", "id", F.array_join(_level(lines, 0), "\n").alias("own_text"),
-                              F.filter(F.transform(_passages(lines), _digest), lambda h: h.isNotNull()).alias("quoted")))
-    originals = parsed.select("mailbox", _digest(F.col("own_text")).alias("hash"), F.col("sent").alias("_sent"), F.col("id").alias("_id"))
-    asked = parsed.select("mailbox", "sent", "id", F.explode(F.array_distinct("quoted")).alias("hash"))
+                              _quoted(lines).alias("quoted")))
+    hashes = F.array_distinct(F.transform(_pieces(F.col("own_text")), lambda p: p["hash"]))
+    originals = parsed.select("mailbox", F.explode(hashes).alias("hash"), F.col("sent").alias("_sent"), F.col("id").alias("_id"))
+    asked = parsed.select("mailbox", "sent", "id", F.inline("quoted"))
     parents = latest_before(asked, originals)
     linked = parsed.drop("quoted").join(parents, "id", "left").checkpoint()
     # Only messages that have not reached the first message yet take part in a round.
@@ -72,7 +94,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
 
 def latest_before(asked: DataFrame, originals: DataFrame) -> DataFrame:
-    """``id, parent``: for each reply the latest original with a quoted hash that was sent before it.
+    """``id, parent``: for each reply the latest original with its best ranked known hash that was sent before it.
 
     Replies and originals of one hash meet in time slices, so many equal messages neither form
     pairs nor one large group: inside a slice a running maximum finds the latest original, and one
@@ -82,8 +104,8 @@ def latest_before(asked: DataFrame, originals: DataFrame) -> DataFrame:
 
     none = F.lit(None)
     kind = "struct<sent:{0},id:{1}>".format(originals.schema["_sent"].dataType.simpleString(), originals.schema["_id"].dataType.simpleString())
-    events = (asked.select("mailbox", "hash", "sent", "id", none.cast(kind).alias("origin"))
-                   .union(originals.select("mailbox", "hash", "_sent", none.cast(originals.schema["_id"].dataType), F.struct(F.col("_sent").alias("sent"), F.col("_id").alias("id")).cast(kind)))
+    events = (asked.select("mailbox", "hash", "sent", "id", "rank", none.cast(kind).alias("origin"))
+                   .union(originals.select("mailbox", "hash", "_sent", none.cast(originals.schema["_id"].dataType), none.cast(asked.schema["rank"].dataType), F.struct(F.col("_sent").alias("sent"), F.col("_id").alias("id")).cast(kind)))
                    .where("mailbox is not null and hash is not null and sent is not null")
                    .withColumn("slice", F.floor(F.col("sent") / 1024)))
     keys = ["mailbox", "hash"]
@@ -92,5 +114,5 @@ def latest_before(asked: DataFrame, originals: DataFrame) -> DataFrame:
     earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = slices.select(*keys, "slice", F.max("last").over(earlier).alias("carried"))
     found = events.withColumn("latest", F.max("origin").over(within)).where("id is not null").join(carried, [*keys, "slice"])
-    return (found.select("id", F.coalesce("latest", "carried").alias("origin")).where("origin is not null")
-                 .groupBy("id").agg(F.max("origin").alias("origin")).select("id", F.col("origin.id").alias("parent")))
+    return (found.select("id", "rank", F.coalesce("latest", "carried").alias("origin")).where("origin is not null")
+                 .groupBy("id").agg(F.max(F.struct("rank", "origin")).alias("best")).select("id", F.col("best.origin.id").alias("parent")))
