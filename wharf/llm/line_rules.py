@@ -2,7 +2,7 @@
 
 Lines are compared without case, digits and the width of white space.  A line that stands in more
 than a given number of different documents of one host is boilerplate there; documents that keep
-too little once such lines are gone are rejected.  Exact copies of a text count as one document:
+too little once such lines are gone are rejected, and the others can be had without them.  Exact copies of a text count as one document:
 finding them is the work of the duplicate operators.
 """
 
@@ -62,19 +62,25 @@ def measure(docs: DataFrame) -> DataFrame:
     }).drop("_m_words", "_m_lines", "_m_windows", "_m_pairs", "_m_at")
 
 
-def boilerplate_words(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """Words in each text's boilerplate lines: ``host, text_hash, boilerplate``, for texts with any.
+def _line_hash(line):
+    plain = F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), WHITE_SPACE, " ")
+    return F.xxhash64(F.trim(plain))
 
-    ``docs`` holds ``host``, ``text_hash`` (neither null) and ``text``.  A line counts once a text.
+
+def boilerplate_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """Each text's boilerplate lines: ``host, text_hash, boilerplate, shared_lines``, for texts with any.
+
+    ``docs`` holds ``host``, ``text_hash`` (neither null) and ``text``.  ``boilerplate`` counts the
+    words of the lines, a line once a text; ``shared_lines`` holds their hashes.
     """
     def facts(line):
-        plain = F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"), WHITE_SPACE, " ")
-        return F.struct(F.xxhash64(F.trim(plain)).alias("line"), F.size(words_of(line)).alias("words"))
+        return F.struct(_line_hash(line).alias("line"), F.size(words_of(line)).alias("words"))
 
     lines = F.filter(F.transform(F.split(F.coalesce("text", F.lit("")), "\n", -1), facts), lambda x: x["words"] > 0)
     found = docs.select("host", "text_hash", F.inline(F.array_distinct(lines))).distinct()
     shared = found.groupBy("host", "line").count().where(F.col("count") > max_documents).drop("count")
-    return found.join(shared, ["host", "line"]).groupBy("host", "text_hash").agg(F.sum("words").alias("boilerplate"))
+    return found.join(shared, ["host", "line"]).groupBy("host", "text_hash").agg(
+        F.sum("words").alias("boilerplate"), F.collect_set("line").alias("shared_lines"))
 
 
 def judge(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS) -> DataFrame:
@@ -86,14 +92,33 @@ def judge(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUME
     too.  ``text`` is left out, so that only measures are shuffled; columns of the added names are
     replaced.
     """
+    return _judged(docs.withColumn("_m_text", F.lit(None).cast("string")), host, max_documents).drop("_m_text", "_m_shared")
+
+
+def clean_texts(docs: DataFrame, host: str = "source", max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """The documents that ``judge`` keeps, each ``text`` without the boilerplate lines of its host.
+
+    All columns stay, but for those whose names start with ``_m_``.
+    """
+    columns = [c for c in docs.columns if not c.startswith("_m_")]
+    # The measures' names may be columns of the documents, which stay as they are.
+    row = docs.select(F.struct(*columns).alias("_m_row"), F.col(host).alias("_m_source"), "text", F.col("text").alias("_m_text"))
+    lines = F.filter(F.split("_m_text", "\n", -1), lambda line: ~F.array_contains("_m_shared", _line_hash(line)))
+    text = F.when(F.col("_m_shared").isNull(), F.col("_m_text")).otherwise(F.array_join(lines, "\n"))
+    kept = _judged(row, "_m_source", max_documents).where("kept")
+    return kept.select(*[text.alias(c) if c == "text" else F.col("_m_row")[c].alias(c) for c in columns])
+
+
+def _judged(docs: DataFrame, host: str, max_documents: int) -> DataFrame:
+    """The result of ``judge`` with ``_m_shared``, the hashes of a text's boilerplate lines, null without any."""
     keyed = docs.withColumns({"_m_host": F.coalesce(F.concat(F.lit("="), F.col(host)), F.lit("")),
                               "_m_hash": F.xxhash64(F.coalesce("text", F.lit("")))})
-    shared = boilerplate_words(keyed.select(F.col("_m_host").alias("host"), F.col("_m_hash").alias("text_hash"), "text"), max_documents)
+    shared = boilerplate_lines(keyed.select(F.col("_m_host").alias("host"), F.col("_m_hash").alias("text_hash"), "text"), max_documents)
     measured = measure(keyed).drop("text", "boilerplate", "base_failed", "kept")
     left = F.col("n_words") - F.col("boilerplate")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     depleted = (F.col("boilerplate") > 0) & ((left < MIN_WORDS) | (left < MIN_SHARE * F.col("n_words")))
-    return (measured.join(shared.select(F.col("host").alias("_m_host"), F.col("text_hash").alias("_m_hash"), "boilerplate"),
+    return (measured.join(shared.select(F.col("host").alias("_m_host"), F.col("text_hash").alias("_m_hash"), "boilerplate", F.col("shared_lines").alias("_m_shared")),
                           ["_m_host", "_m_hash"], "left")
                     .withColumn("boilerplate", F.coalesce("boilerplate", F.lit(0)).cast("long"))
                     .withColumn("base_failed", failed)
