@@ -41,3 +41,13 @@ def test_scores_without_labels_and_with_odd_texts(spark):
     vectors = docs.select("doc_id", quality_model.statistics_of("text").alias("v"))
     assert all(len(r["v"]) == quality_model.N_STATISTICS and np.isfinite(r["v"]).all() for r in vectors.collect())
     assert quality_model.fit(vectors.selectExpr("v", "1 as y").limit(0), "v", "y") == 0.5
+
+
+def test_lexicon_keeps_every_term_that_passes(spark):
+    rng = np.random.default_rng(3)
+    # Invented words; each begins with four letters of its own.
+    words = {toxic: [f"{chr(97 + i // 20)}{chr(97 + i % 20)}{mark}lmnop" for i in range(320)] for toxic, mark in ((1, "qx"), (0, "vw"))}
+    rows = [(2 * i + toxic, " ".join(rng.permutation(words[toxic])), toxic) for i in range(60) for toxic in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    terms = toxicity.learn_lexicon(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    assert sorted(t[:4] for t in terms) == sorted(w[:4] for w in words[1])

@@ -23,8 +23,8 @@ from wharf.llm.texts import words_of
 
 #: Labelled rows that lexicon and regression are learned from, those with the smallest id hashes.
 LABELLED_ROWS = 20_000
-#: Most terms of a lexicon, and what a term needs: lengths, toxic documents, log odds, their z score.
-MAX_TERMS, TERM_LENGTHS, MIN_TOXIC, MIN_ODDS, MIN_Z = 300, (4, 5, 6, 7), 4, 1.5, 4.0
+#: What a term of a lexicon needs: lengths, toxic documents, log odds, their z score.
+TERM_LENGTHS, MIN_TOXIC, MIN_ODDS, MIN_Z = (4, 5, 6, 7), 4, 1.5, 4.0
 #: Terms of this length match with one error.
 LONG_TERM = 5
 WINDOW = 8
@@ -123,7 +123,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int = LABELLED_
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = LABELLED_ROWS) -> list[str]:
-    """Stems that mark toxic documents: at most ``MAX_TERMS``, strongest first.
+    """All stems that mark toxic documents, strongest first; of the stems of one word the strongest.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1), one row per document.  Copies and near
     copies mostly share their smallest 5-word window and count once, else the words of one much
@@ -145,12 +145,15 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = LABELLED_R
                    .agg(F.sum("toxic").alias("a"), F.sum(1 - F.col("toxic")).alias("b"))
                    .where(F.col("a") >= MIN_TOXIC).withColumns({"odds": odds, "z": odds / error})
                    .where((F.col("odds") >= MIN_ODDS) & (F.col("z") >= MIN_Z))
-                   .orderBy(F.desc("z"), F.desc(F.length("stem")), "stem").limit(MAX_TERMS).collect())
-    terms: list[str] = []
+                   .orderBy(F.desc("z"), F.desc(F.length("stem")), "stem").collect())
+    terms: dict[str, None] = {}
+    beginnings: set[str] = set()
     for row in found:
-        if not any(row["stem"].startswith(t) or t.startswith(row["stem"]) for t in terms):
-            terms.append(row["stem"])
-    return terms
+        starts = [row["stem"][:n] for n in range(1, len(row["stem"]) + 1)]
+        if row["stem"] not in beginnings and not any(s in terms for s in starts):
+            terms[row["stem"]] = None
+            beginnings.update(starts)
+    return list(terms)
 
 
 def sums_with(terms: list[str]) -> Column:
