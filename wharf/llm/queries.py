@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm import line_rules, mixing, near_join, quality_model, secret_scan, sentencepiece_codec, toxicity, url_rules
+from wharf.llm import (hamming_trees, line_rules, mixing, near_join, quality_model, ranked_search, secret_scan, sentencepiece_codec,
+                       token_alignment, toxicity, url_rules)
 from wharf.llm.texts import count_words
 from wharf.session import checkpoint_root, table_path
 
@@ -98,3 +99,26 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near copies of each document, at a similarity of 0.8 on five-word shingles."""
     return near_join.near_classes(_documents(spark, tables_dir))
+
+
+def document_near_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of each document, in hexadecimal, and the smallest id that steps of at most 3 differing bits lead to."""
+    grouped = hamming_trees.near_groups(_documents(spark, tables_dir))
+    return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_token_links(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary go together in each document.
+
+    The models are ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in a folder, by default the one that TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    models = token_alignment.read_models(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    sentencepiece_codec.use_small_batches(spark)
+    return token_alignment.link_counts(_documents(spark, tables_dir), models)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best."""
+    sentencepiece_codec.use_small_batches(spark)
+    return ranked_search.search(_documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")))
