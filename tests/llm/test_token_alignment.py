@@ -25,12 +25,12 @@ def invented_texts():
     return texts + [None, "", " ", "   ", "a ", " a  ", "x▁y", "▁", "a" * 20_000, "the end of it", "the end of it", "ab" * 40 + " the end"]
 
 
-def plain_groups(aligner, text):
+def plain_groups(library, aligner, text):
     """Groups of a whole text as lists of ids, by walking over the offsets."""
     if not text:
         return []
     sides = []
-    for ids, table in ((aligner.a.encode(" " + text, add_special_tokens=False).ids, aligner.bytes_a), (aligner.b.encode(text), aligner.bytes_b)):
+    for ids, table in ((library.encode(" " + text, add_special_tokens=False).ids, aligner.bytes_a), (aligner.b.encode(text), aligner.bytes_b)):
         if b"".join(table[i] for i in ids) != f" {text}".encode():
             return []
         end, ends = 0, {}
@@ -48,9 +48,11 @@ def plain_groups(aligner, text):
     return groups[:-1]
 
 
-def test_counts_equal_plain_loops(spark, models, monkeypatch):
+def test_counts_equal_plain_loops(spark, models):
     aligner, texts = token_alignment.Aligner(*models), invented_texts()
-    groups = [plain_groups(aligner, t) for t in texts]
+    library = Tokenizer.from_str(models[0])
+    library.encode_special_tokens = True
+    groups = [plain_groups(library, aligner, t) for t in texts]
     links = [Counter() for _ in texts]
     for k, found in enumerate(groups):
         for a, b in found:
@@ -75,7 +77,7 @@ def test_small_blocks_count_like_large_ones(models, monkeypatch):
     import numpy as np
 
     aligner = token_alignment.Aligner(*models)
-    rng, units = random.Random(6), [" the", " end", " ation", " ab" * 1, " éé"]
+    rng, units = random.Random(6), ["the", "end", "ation", "ab", "éé"]
     aligned = aligner.align(units)
     rows = [np.array(rng.choices(range(5), k=rng.randint(0, 9)), np.int32) for _ in range(50)]
     pairs, links = np.unique(aligned.pairs, return_inverse=True)

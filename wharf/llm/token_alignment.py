@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -35,15 +34,38 @@ from wharf.session import work_dir
 SPACE = "▁"
 #: Spaces and what follows them, up to the next space after a character other than white space.
 UNIT = re.compile(r" +(?:[^ ]*[^\S ] +)*[^ ]*(?: +\Z)?")
+#: Byte-level models cut texts into words by this pattern before they merge.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Units of the documents that make a block, about, and of those whose pairs are counted at a time.
 BLOCK_UNITS, COUNTED_UNITS = 1 << 21, 1 << 18
 #: Groups with more links than this are counted by id before their pairs are made.
 LARGE_GROUP = 64
 
 
-def units_of(text: str | None) -> list[str]:
-    """A text with a space before it, cut before the spaces of each word; spaces at the end stay with the last."""
-    return UNIT.findall(f" {text}") if text else []
+class Units(dict):
+    """Numbers the different units of texts from 0, in order.
+
+    A text with a space before it is cut before the spaces of each word; spaces at the end stay with
+    the last.  A unit is kept without its first space.
+    """
+
+    def __init__(self):
+        super().__init__()
+        self.joins: list[bool] = []
+
+    def __missing__(self, unit: str) -> int:
+        self[unit] = number = len(self)
+        self.joins.append(not unit or unit[-1].isspace())
+        return number
+
+    def of(self, text: str | None) -> np.ndarray:
+        """The units of a text."""
+        words = text.split(" ") if text else []
+        numbers = [self[w] for w in words]
+        # Only where white space meets a space does a unit hold more than the text between two spaces.
+        if any(map(self.joins.__getitem__, numbers)):
+            numbers = [self[u[1:]] for u in UNIT.findall(f" {text}")]
+        return np.array(numbers, np.int32)
 
 
 def expand(starts: np.ndarray, many: np.ndarray) -> np.ndarray:
@@ -86,31 +108,33 @@ class Aligner:
 
     def __init__(self, byte_level: str, pieces: bytes):
         import sentencepiece
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a, self.b = Tokenizer.from_str(byte_level), sentencepiece.SentencePieceProcessor(model_proto=pieces)
-        self.a.encode_special_tokens = True
-        if json.loads(byte_level)["pre_tokenizer"]["type"] != "ByteLevel":
-            raise ValueError("the first model is not byte-level")
+        model = json.loads(byte_level)
+        vocab, merges = model["model"]["vocab"], [m.split(" ") if isinstance(m, str) else m for m in model["model"]["merges"]]
+        if model["pre_tokenizer"]["type"] != "ByteLevel" or model["normalizer"] or any(vocab["".join(m)] != 256 + k for k, m in enumerate(merges)):
+            raise ValueError("the first model is not byte-level, or its ids do not follow its merges")
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         # Printable bytes stand for themselves in byte-level entries, the others for characters from 256 on.
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
         byte_of = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in shown)}
-        entries = sorted((i, t) for t, i in self.a.get_vocab().items())
-        self.bytes_a = {i: bytes(byte_of[c] for c in t) for i, t in entries}
+        ranks = {bytes(byte_of[c] for c in t): i for t, i in vocab.items() if i < 256 + len(merges)}
+        self.a = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.bytes_a = sorted(ranks, key=ranks.get)
         plain = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         if any(SPACE in p.lstrip(SPACE) for p in plain):
             raise ValueError("pieces that cross from a word to the next are not supported")
         self.bytes_b = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(plain)]
         self.size_b = len(plain)
-        self.signed = [[f"{i}{sign}" for i in range(max(entries[-1][0] + 1, self.size_b))] for sign in ",|;"]
+        self.lengths = [np.array(list(map(len, table))) for table in (self.bytes_a, self.bytes_b)]
+        self.signed = [[f"{i}{sign}" for i in range(max(len(ranks), self.size_b))] for sign in ",|;"]
 
     def align(self, units: list[str]) -> Aligned:
-        """Units aligned one by one; one whose tokens do not give back its bytes does not fit and has none."""
-        a = [e.ids for e in self.a.encode_batch_fast(units, add_special_tokens=False)]
-        b = self.b.encode([u[1:] for u in units], num_threads=1)
+        """Units, given without their first space, aligned one by one; one whose tokens do not give back its bytes does not fit and has none."""
+        a = [self.a.encode_ordinary(f" {u}") for u in units]
+        b = self.b.encode(units, num_threads=1)
         join = b"".join
-        fits = np.array([join(map(self.bytes_a.__getitem__, x)) == u.encode() == join(map(self.bytes_b.__getitem__, y)) for u, x, y in zip(units, a, b)], bool)
+        fits = np.array([join(map(self.bytes_a.__getitem__, x)) == f" {u}".encode() == join(map(self.bytes_b.__getitem__, y)) for u, x, y in zip(units, a, b)], bool)
         for k in np.flatnonzero(~fits):
             a[k] = b[k] = []
         n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(units)) for ids in (a, b))
@@ -118,7 +142,7 @@ class Aligner:
         if not a.size:
             none = np.zeros(0, np.int64)
             return Aligned(fits, np.zeros((len(units), 4), np.int64), [""] * len(units), np.zeros(len(units) + 1, np.int64), none, none)
-        ends = [np.cumsum(np.fromiter((len(table[i]) for i in ids.tolist()), np.int64, ids.size)) for table, ids in ((self.bytes_a, a), (self.bytes_b, b))]
+        ends = [np.cumsum(lengths[ids]) for lengths, ids in zip(self.lengths, (a, b))]
         group_a, group_b = group_tokens(*ends)
         unit = np.repeat(np.arange(len(units)), n_a)
         in_a, in_b = np.bincount(group_a), np.bincount(group_b)
@@ -186,10 +210,10 @@ def align_texts(docs: DataFrame, models: tuple[str, bytes], text: str = "text",
     @F.pandas_udf("string")
     def groups_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            place: dict[str, int] = {}
-            rows = [[place.setdefault(u, len(place)) for u in units_of(t)] for t in texts]
-            aligned = aligner_of(*models).align(list(place))
-            yield pd.Series(["".join(aligned.groups[u] for u in row)[:-1] if all(aligned.fits[row]) else "" for row in rows], dtype=object)
+            units = Units()
+            rows = [units.of(t) for t in texts]
+            aligned = aligner_of(*models).align(list(units))
+            yield pd.Series(["".join([aligned.groups[u] for u in row.tolist()])[:-1] if aligned.fits[row].all() else "" for row in rows], dtype=object)
 
     return docs.withColumn(groups, groups_of(F.col(text)))
 
@@ -205,18 +229,17 @@ def count_in_blocks(models: tuple[str, bytes]) -> Callable[[Iterator[pd.DataFram
     """
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number, keys, rows, place, size = TaskContext.get().partitionId() << 32, [], [], {}, 0
+        number, keys, rows, units, size = TaskContext.get().partitionId() << 32, [], [], Units(), 0
         for batch in batches:
             for key, text in zip(batch["key"], batch["text"]):
-                row = np.array([place.setdefault(u, len(place)) for u in units_of(text)], np.int32)
                 keys.append(key)
-                rows.append(row)
-                size += row.size
+                rows.append(units.of(text))
+                size += rows[-1].size
                 if size >= BLOCK_UNITS:
-                    yield from counted(number, keys, rows, list(place))
-                    number, keys, rows, place, size = number + 1, [], [], {}, 0
+                    yield from counted(number, keys, rows, list(units))
+                    number, keys, rows, units, size = number + 1, [], [], Units(), 0
         if keys:
-            yield from counted(number, keys, rows, list(place))
+            yield from counted(number, keys, rows, list(units))
 
     def counted(number: int, keys: list, rows: list[np.ndarray], units: list[str]) -> Iterator[pd.DataFrame]:
         aligned = aligner_of(*models).align(units)
