@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -37,3 +38,15 @@ def test_columns_keep_rows_and_treat_null_as_empty(spark, model):
     assert [r["decoded"] for r in rows] == ["", "", "two words", "two words"]
     assert rows[0]["token_ids"] == rows[1]["token_ids"] == np.array([1, 2], "<u4").tobytes()
     assert codec.encode_documents(docs.limit(0), model).count() == 0
+
+
+def test_long_words_without_spaces(model):
+    library, own, rng = sentencepiece.SentencePieceProcessor(model_proto=model), codec.PieceCodec(model), random.Random(7)
+    # Invented: base64 text, one repeated letter, and words without spaces in several scripts.
+    texts = ["".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=300_000)), "a" * 100_001,
+             "".join(rng.choices(["the", "tion", "中", "é", "😀", "=="], k=30_000)), "x" * 2001 + " " + "end" * 900]
+    start = time.monotonic()
+    packed = own.encode(texts)
+    assert time.monotonic() - start < 30
+    assert [np.frombuffer(p, "<u4").tolist() for p in packed] == library.encode(texts, add_bos=True, add_eos=True)
+    assert not own.known or max(map(len, own.known)) <= codec.REMEMBERED_CHARS

@@ -4,7 +4,8 @@ Texts are cut into words at the places where no vocabulary piece can cross, so e
 word is encoded once per batch.  All new words of a batch form one flat array of symbols.  A
 round looks up the rank of every adjacent pair, takes each word's smallest rank, merges its
 leftmost occurrences at the same time, and drops finished words from the array; rounds end when
-no pair is left.
+no pair is left.  A very long word, such as a file in base64, would take many rounds over all of
+its symbols; its pairs wait in a queue instead, and a merge renews only those beside it.
 
 Ids are packed as little-endian unsigned 32-bit integers, the layout that training loaders map
 from disk.  A null text encodes like an empty one; null ids decode to an empty text.
@@ -13,6 +14,7 @@ from disk.  A null text encodes like an empty one; null ids decode to an empty t
 from __future__ import annotations
 
 import codecs
+import heapq
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -26,6 +28,8 @@ SPACE = "▁"
 NO_RANK = np.int64(1) << 40
 #: Words that one worker remembers; beyond it the memory starts afresh, which costs time only.
 REMEMBERED_WORDS = 200_000
+#: Longer words are not remembered, and words beyond the second length are merged by a queue.
+REMEMBERED_CHARS, LONG_WORD = 64, 2000
 #: Characters whose words are looked up together.
 CHUNK_CHARS = 1 << 18
 
@@ -89,6 +93,7 @@ class PieceCodec:
                         pairs[left * self.width + right] = i
         self.keys = np.array(sorted(pairs), np.int64)
         self.made = np.array([pairs[k] for k in self.keys.tolist()], np.int64)
+        self.merges = {k: (int(self.rank[m]), m) for k, m in zip(self.keys.tolist(), self.made.tolist())}
         # Equal pairs of a word may merge together unless that could make a pair that goes first.
         tied = counts[np.minimum(self.rank, len(counts) - 1)] > 1
         self.one_by_one = tied.copy()
@@ -136,6 +141,32 @@ class PieceCodec:
         order = np.argsort(word, kind="stable")
         return self._pack(word[order], symbols[order], len(words))
 
+    def merge_long(self, word: str) -> bytes:
+        """Packed ids of one word, merged pair by pair: the smallest rank first, of equal ones the leftmost."""
+        symbols = self.symbol_of_char[np.frombuffer(word.encode("utf-32-le"), np.uint32)].tolist()
+        n, width, merges = len(symbols), self.width, self.merges
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        found = (merges.get(a * width + b) for a, b in zip(symbols, symbols[1:]))
+        queue = [(pair[0], at) for at, pair in enumerate(found) if pair]
+        heapq.heapify(queue)
+        while queue:
+            rank, at = heapq.heappop(queue)
+            right = after[at]
+            # Merged symbols are -1, which is in no pair.
+            pair = merges.get(symbols[at] * width + symbols[right]) if symbols[at] >= 0 and right < n else None
+            if pair is None or pair[0] != rank:
+                continue
+            symbols[at], symbols[right], after[at] = pair[1], -1, after[right]
+            if after[at] < n:
+                before[after[at]] = at
+            for left in (before[at], at):
+                if left >= 0 and after[left] < n:
+                    new = merges.get(symbols[left] * width + symbols[after[left]])
+                    if new:
+                        heapq.heappush(queue, (new[0], left))
+        left = np.array([s for s in symbols if s >= 0], np.int64)
+        return self._pack(np.zeros(left.size, np.int64), left, 1)[0]
+
     def _pack(self, word: np.ndarray, symbols: np.ndarray, n_words: int) -> list[bytes]:
         """Replace characters without a piece by their bytes, then cut the ids by word."""
         missing = np.flatnonzero(symbols >= self.size)
@@ -164,9 +195,13 @@ class PieceCodec:
             if chars >= CHUNK_CHARS or k == len(texts) - 1:
                 if len(self.known) > REMEMBERED_WORDS:
                     self.known.clear()
-                new = list(set().union(*waiting).difference(self.known))
-                self.known.update(zip(new, self.merge(new)))
+                new = set().union(*waiting).difference(self.known)
+                short = [w for w in new if len(w) <= LONG_WORD]
+                self.known.update(zip(short, self.merge(short)))
+                self.known.update((w, self.merge_long(w)) for w in new if len(w) > LONG_WORD)
                 out += [b"".join([begin, *map(self.known.__getitem__, words), end]) for words in waiting]
+                for word in [w for w in new if len(w) > REMEMBERED_CHARS]:
+                    del self.known[word]
                 waiting, chars = [], 0
         return out
 
