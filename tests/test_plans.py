@@ -14,7 +14,8 @@ def _plan(df) -> str:
 
 def test_ride_parse_runs_from_json_once(spark, sf001):
     plan = _plan(rideops.parse_rides(read_table(spark, sf001, "ride_messages")))
-    assert plan.count("from_json(") == 1
+    # The ids of suspect payloads are looked up by a second, small parse.
+    assert plan.count("from_json(ArrayType(") == 1 and plan.count("from_json(") == 2
 
 
 def test_batch_queries_have_no_python_udfs(spark, sf001):

@@ -37,8 +37,8 @@ def test_values_of_the_wrong_type_are_rejected(spark):
     time = '"timestamp":"2026-05-04T00:00:00Z"'
     bad = ['{"ride_id":5,%s}', '{"ride_id":true,%s}', '{"ride_id":{"a":1},%s}', '{"ride_id":"r",%s}] {}', '{"ride_id":"r",%s},{"ride_id":"s"}',
            '{"ride_id":"r","latitude":"NaN",%s}', '{"ride_id":"r","latitude":NaN,%s}', '{"ride_id":"r","longitude":"Infinity",%s}',
-           '{"ride_id":"r","meter_reading":"3.5f",%s}', '{"ride_id":"r","point_idx":"3d",%s}']
-    good = ['{"ride_id":"5",%s}', '{"ride_id":"r","latitude":"3.5",%s}', '{"extra":{"ride_id":5},"ride_id":"r",%s}']
+           '{"ride_id":"r","meter_reading":"3.5f",%s}', '{"ride_id":"r","point_idx":"3d",%s}', "{'ride_id':7,%s}"]
+    good = ["{'ride_id':'r1','extra':{'ride_id':7},%s}", '{"ride_id":"5",%s}', '{"ride_id":"r","latitude":"3.5",%s}', '{"extra":{"ride_id":5},"ride_id":"r",%s}']
     df = messages_df(spark, [(i, f"m{i}", "2026-05-04 00:00:00", {}, v % time) for i, v in enumerate(bad + good)])
     assert sorted(r["seq"] for r in rideops.parse_rides(df).collect()) == list(range(len(bad), len(bad) + len(good)))
 

@@ -12,7 +12,7 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Java's String.trim set is approximated by regex whitespace at both ends.
 _EDGE_SPACE = r"^\s+|\s+\z"
 # JSON insignificant white space.
-_JSON_EDGE_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+\z"
+_JSON_SPACE = " \t\n\r"
 
 
 def trim_space(c: Column) -> Column:
@@ -22,7 +22,7 @@ def trim_space(c: Column) -> Column:
 
 def trim_json_space(c: Column) -> Column:
     """Remove JSON insignificant white space from both ends."""
-    return F.regexp_replace(c, _JSON_EDGE_SPACE, "")
+    return F.btrim(c, F.lit(_JSON_SPACE))
 
 
 def split_fields(c: Column) -> Column:

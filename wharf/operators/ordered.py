@@ -49,6 +49,23 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return joined.select(*keep, *[v.alias(k) for k, v in prev_cols.items()])
 
 
+def with_latest_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, **values: Column) -> DataFrame:
+    """Add for each of ``values`` its latest non-null value on the rows before, in ``order`` within ``keys``; null without one.
+
+    ``order`` and ``bucket`` are those of ``with_previous``: rows are put in order within buckets, and
+    each bucket hands its latest values on to the later ones.
+    """
+    staged = df.select("*", bucket.alias("_bucket"), *[v.alias(f"_{name}") for name, v in values.items()])
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = staged.select("*", *[F.last(f"_{name}", ignorenulls=True).over(inside).alias(name) for name in values])
+    place = F.struct(*order)
+    last = staged.groupBy(*keys, "_bucket").agg(*[F.max_by(f"_{name}", F.when(F.col(f"_{name}").isNotNull(), place)).alias(f"_{name}") for name in values])
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    handed = last.select(*keys, "_bucket", *[F.last(f"_{name}", ignorenulls=True).over(before).alias(f"_{name}_handed") for name in values])
+    joined = within.join(handed, [*keys, "_bucket"], "left")
+    return joined.select(*df.columns, *[F.coalesce(name, f"_{name}_handed").alias(name) for name in values])
+
+
 def sessions(df: DataFrame, keys: Sequence[str], time_col: str, gap_seconds: float, **sums: Column) -> DataFrame:
     """``keys``, ``session_start``, ``session_end`` and the sum of each measure for every session.
 

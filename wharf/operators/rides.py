@@ -53,15 +53,14 @@ def _payload(value: Column) -> Column:
 
 def _ride_id_is_text(value: Column) -> Column:
     """Whether ``ride_id`` is a JSON string; only payloads where it looks otherwise are parsed again."""
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(value), "$.ride_id", "variant"))
+    kind = F.schema_of_variant(F.from_json(value, "struct<ride_id: variant>", {"allowNonNumericNumbers": "false"})["ride_id"])
     return ~value.rlike(_UNQUOTED_RIDE_ID) | F.coalesce(kind == "STRING", F.lit(False))
 
 
-def _whole_int(raw: Column) -> tuple[Column, Column]:
-    """(value, ok) of an integer field given as text: whole and within 32 bits."""
+def _whole_int(raw: Column) -> Column:
+    """An integer field given as text, null unless it is whole and within 32 bits."""
     d = finite_decimal_or_null(raw)
-    ok = raw.isNull() | (d.isNotNull() & (d == F.floor(d)) & (F.abs(d) <= _INT_MAX))
-    return F.when(ok & raw.isNotNull(), d.cast("int")), ok
+    return F.when((d == F.floor(d)) & (F.abs(d) <= _INT_MAX), d.cast("int"))
 
 
 def parse_ride_payloads(messages: DataFrame) -> DataFrame:
@@ -75,41 +74,28 @@ def parse_ride_payloads(messages: DataFrame) -> DataFrame:
     staged = fence(messages, _body=trim_json_space(F.col("value")), _arr=_payload(F.col("value")))
     staged = staged.withColumn("_p", F.when((F.size("_arr") == 2) & (F.get(F.col("_arr"), 1)["ride_id"] == _END_MARK), F.get(F.col("_arr"), 0)))
     p = F.col("_p")
-
-    typed = {f: p[f] for f in ("ride_id", "timestamp", "ride_status")}
+    # Typed once behind a fence; the reasons look at the results.
+    typed = fence(staged, ride_id=p["ride_id"], timestamp_text=p["timestamp"], ride_status=p["ride_status"],
+                  point_time=iso_offset_timestamp(p["timestamp"]), **{f: finite_decimal_or_null(p[f]) for f in DOUBLE_FIELDS},
+                  **{f: _whole_int(p[f]) for f in INT_FIELDS}, attr_time=attribute_event_time(F.col("attributes")))
     checks: list[tuple[Column, str]] = [
         (F.col("_body") == "", "empty payload"),
         (~F.col("_body").startswith("{"), "not a JSON object"),
         (F.col("_arr").isNull(), "malformed or truncated JSON"),
         (~F.col("_body").endswith("}") | p.isNull(), "not a single JSON object"),
-        (typed["ride_id"].isNull(), "missing ride_id"),
+        (F.col("ride_id").isNull(), "missing ride_id"),
         (~_ride_id_is_text(F.col("value")), "ride_id not text"),
-        (typed["timestamp"].isNull(), "missing timestamp"),
+        (F.col("timestamp_text").isNull(), "missing timestamp"),
         (F.col("point_time").isNull(), "timestamp not ISO-8601 with offset"),
         (F.col("point_time") < F.lit("1970-01-01 00:00:00").cast("timestamp"), "timestamp before 1970"),
+        *((p[f].isNotNull() & F.col(f).isNull(), f"{f} not a number") for f in DOUBLE_FIELDS),
+        *((p[f].isNotNull() & F.col(f).isNull(), f"{f} not a whole number") for f in INT_FIELDS),
     ]
-    cols = {
-        "ride_id": typed["ride_id"],
-        "timestamp_text": typed["timestamp"],
-        "ride_status": typed["ride_status"],
-        "point_time": iso_offset_timestamp(typed["timestamp"]),
-    }
-    for f in DOUBLE_FIELDS:
-        raw = p[f]
-        cols[f] = finite_decimal_or_null(raw)
-        checks.append((raw.isNotNull() & cols[f].isNull(), f"{f} not a number"))
-    for f in INT_FIELDS:
-        val, ok = _whole_int(p[f])
-        cols[f] = val
-        checks.append((~ok, f"{f} not a whole number"))
-
-    out = staged.select("*", *[c.alias(n) for n, c in cols.items()])
     reason = F.lit(None).cast("string")
     for cond, label in reversed(checks):
         reason = F.when(cond, F.lit(label)).otherwise(reason)
-    keep = [c for c in out.columns if c not in ("_body", "_arr", "_p")]
-    return out.select(*keep, reason.alias("reason"), F.unix_seconds("point_time").alias("epoch_seconds"),
-                      attribute_event_time(F.col("attributes")).alias("attr_time"))
+    keep = [c for c in typed.columns if c not in ("_body", "_arr", "_p")]
+    return typed.select(*keep, reason.alias("reason"), F.unix_seconds("point_time").alias("epoch_seconds"))
 
 
 PARSED_RIDE_COLUMNS = ["seq", "message_id", "publish_time", "attr_time", "ride_id", "point_idx",

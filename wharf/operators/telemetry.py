@@ -86,6 +86,11 @@ def telemetry_cells(messages: DataFrame) -> DataFrame:
              .select("seq", "row_key", "family", "qualifier", "value", "publish_time"))
 
 
+def cell_rejects(messages: DataFrame) -> DataFrame:
+    """``seq`` and ``reason`` of each delivery that gives no cells."""
+    return split_readings(messages).select("seq", _cells_reason().alias("reason")).where(F.col("reason").isNotNull())
+
+
 def counted_readings(messages: DataFrame) -> DataFrame:
     """Lines that count toward a device mean: ``device_id``, ``temp`` and every input column."""
     return split_readings(messages).where(_mean_reason().isNull())

@@ -44,15 +44,28 @@ def publish_snapshot(df: DataFrame, root: str, sort_by: list[str] | None = None)
     if sort_by:
         out = df.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
     out.write.mode("errorifexists").parquet(f"{base}/{version}")
-    fs, _, jvm = _fs(spark, base)
+    publish_file(spark, f"{base}/{POINTER_DIR}", version, version)
+    return f"{base}/{version}"
+
+
+def publish_file(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write a small text file that readers see whole or not at all; its name must be new."""
+    fs, _, jvm = _fs(spark, folder)
     path = jvm.org.apache.hadoop.fs.Path
-    tmp = path(f"{base}/{POINTER_DIR}/.{version}.tmp")
+    tmp = path(f"{folder}/.{name}-{uuid.uuid4().hex[:8]}.tmp")
     stream = fs.create(tmp, False)
-    stream.write(bytearray(version.encode("utf-8")))
+    stream.write(bytearray(text.encode("utf-8")))
     stream.close()
-    if not fs.rename(tmp, path(f"{base}/{POINTER_DIR}/{version}")):
-        raise OSError(f"could not publish snapshot {base}/{version}")
-    return f"{base}/{version}"
+    if fs.exists(path(f"{folder}/{name}")) or not fs.rename(tmp, path(f"{folder}/{name}")):
+        raise OSError(f"could not publish {folder}/{name}")
+
+
+def newest_file(spark: SparkSession, folder: str) -> str | None:
+    """Path of the published file whose name sorts last, or None."""
+    fs, path, _ = _fs(spark, folder)
+    names = [st.getPath().getName() for st in fs.listStatus(path)] if fs.exists(path) else []
+    names = sorted(n for n in names if not n.startswith("."))
+    return f"{folder}/{names[-1]}" if names else None
 
 
 def has_snapshot(spark: SparkSession, root: str) -> bool:

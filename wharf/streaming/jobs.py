@@ -21,7 +21,7 @@ from wharf.operators.ordered import with_previous
 from wharf.sinks.files import has_snapshot, publish_snapshot, read_snapshot, write_batch
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -74,7 +74,7 @@ def archive_windows(messages: DataFrame, out_dir: str, checkpoint: str, time_col
         finally:
             rows.unpersist()
 
-    return _start(counted.writeStream.outputMode("append").foreachBatch(write), checkpoint, available_now)
+    return start(counted.writeStream.outputMode("append").foreachBatch(write), checkpoint, available_now)
 
 
 def reject_missing_event_time(messages: DataFrame, out_dir: str, checkpoint: str,
@@ -82,7 +82,7 @@ def reject_missing_event_time(messages: DataFrame, out_dir: str, checkpoint: str
     """Append messages without a usable event time to a Parquet rejects table."""
     rejects = (messages.where(F.col("event_time").isNull())
                .select("seq", F.col("value").alias("raw"), F.lit("no usable event time").alias("reason")))
-    return _start(rejects.writeStream.format("parquet").option("path", out_dir), checkpoint, available_now)
+    return start(rejects.writeStream.format("parquet").option("path", out_dir), checkpoint, available_now)
 
 
 def ingest_ride_cells(messages: DataFrame, out_dir: str, checkpoint: str, parallelism: int | None = None,
@@ -109,7 +109,7 @@ def ingest_ride_cells(messages: DataFrame, out_dir: str, checkpoint: str, parall
         finally:
             batch.unpersist()
 
-    return _start(parsed.writeStream.foreachBatch(write), checkpoint, available_now)
+    return start(parsed.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 CELL_WRITE_SCHEMA = "row_key string, family string, qualifier string, value string, publish_time timestamp, seq long"
@@ -157,7 +157,7 @@ def ingest_telemetry_cells(messages: DataFrame, out_dir: str, checkpoint: str,
                     f"{out_dir}/cells", batch_id)
         write_batch(tele.telemetry_rejects(batch), f"{out_dir}/rejects", batch_id)
 
-    return _start(messages.writeStream.foreachBatch(write), checkpoint, available_now)
+    return start(messages.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def window_means(messages: DataFrame, out_dir: str, checkpoint: str, window_seconds: int = 30,
@@ -168,7 +168,7 @@ def window_means(messages: DataFrame, out_dir: str, checkpoint: str, window_seco
              .groupBy(F.window("publish_time", f"{window_seconds} seconds").alias("w"), "device_id")
              .agg(F.avg("temp").alias("avg_temp"), F.count(F.lit(1)).alias("readings"))
              .select(F.col("w.start").alias("window_start"), "device_id", "avg_temp", "readings"))
-    return _start(means.writeStream.outputMode("append").format("parquet").option("path", out_dir),
+    return start(means.writeStream.outputMode("append").format("parquet").option("path", out_dir),
                   checkpoint, available_now)
 
 
@@ -193,7 +193,7 @@ def window_counts(messages: DataFrame, out_dir: str, checkpoint: str, window_sec
               .groupBy(F.window("event_time", f"{window_seconds} seconds").alias("w"))
               .agg(F.count(F.lit(1)).alias("messages"))
               .select(F.col("w.start").alias("window_start"), "messages"))
-    return _start(counts.writeStream.outputMode("append").format("parquet").option("path", out_dir),
+    return start(counts.writeStream.outputMode("append").format("parquet").option("path", out_dir),
                   checkpoint, available_now)
 
 
@@ -242,7 +242,7 @@ def dedup_messages(messages: DataFrame, out_dir: str, checkpoint: str, retention
         finally:
             batch.unpersist()
 
-    return _start(messages.writeStream.foreachBatch(write), checkpoint, available_now)
+    return start(messages.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 RIDE_STATE_SCHEMA = ("point_time timestamp, seq long, ride_status string, latitude double, longitude double, "
@@ -287,7 +287,7 @@ def latest_ride_state(messages: DataFrame, out_dir: str, checkpoint: str, availa
         finally:
             rides.unpersist()
 
-    return _start(messages.writeStream.foreachBatch(write), checkpoint, available_now)
+    return start(messages.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def resolve_ride_state(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
@@ -333,7 +333,7 @@ def ride_sessions(messages: DataFrame, out_dir: str, checkpoint: str, gap: str =
                 .groupBy("ride_id", F.session_window("event_time", gap).alias("s"))
                 .agg(F.count(F.lit(1)).alias("points"))
                 .select("ride_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "points"))
-    return _start(sessions.writeStream.outputMode("append").format("parquet").option("path", out_dir),
+    return start(sessions.writeStream.outputMode("append").format("parquet").option("path", out_dir),
                   checkpoint, available_now)
 
 
@@ -366,7 +366,7 @@ def temperature_alerts(messages: DataFrame, out_dir: str, checkpoint: str, thres
         finally:
             readings.unpersist()
 
-    return _start(messages.writeStream.foreachBatch(write), checkpoint, available_now)
+    return start(messages.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def log_file_lines(files: DataFrame, out_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
@@ -391,7 +391,7 @@ def log_file_lines(files: DataFrame, out_dir: str, checkpoint: str, available_no
         finally:
             batch.unpersist()
 
-    return _start(files.writeStream.foreachBatch(write), checkpoint, available_now)
+    return start(files.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def tail_from(messages: DataFrame, out_dir: str, checkpoint: str, start_at: str,
@@ -399,4 +399,4 @@ def tail_from(messages: DataFrame, out_dir: str, checkpoint: str, start_at: str,
     """Keep deliveries published at or after the fixed ``start_at``; append them to Parquet."""
     kept = (messages.where(F.col("publish_time") >= F.lit(start_at).cast("timestamp"))
             .select("seq", "publish_time", "value"))
-    return _start(kept.writeStream.format("parquet").option("path", out_dir), checkpoint, available_now)
+    return start(kept.writeStream.format("parquet").option("path", out_dir), checkpoint, available_now)

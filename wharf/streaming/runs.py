@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from wharf.operators import cells as cellops
 from wharf.schemas import LOG_FILES
-from wharf.session import ensure_utc, work_dir
+from wharf.session import ensure_utc, read_table, work_dir
+from wharf.sinks.cell_table import CellTable
 from wharf.sources.streams import message_stream, published_from, table_stream
-from wharf.streaming import jobs
+from wharf.streaming import jobs, tables
 
 
 def _replay(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -166,3 +167,13 @@ def telemetry_fan_out_cells_query(spark: SparkSession, tables_dir: str) -> DataF
     msgs = _replay(spark, tables_dir, "telemetry_messages")
     _wait(*jobs.telemetry_fan_out(msgs, f"{base}/out", f"{base}/ck", available_now=True))
     return cellops.resolve_writes(spark.read.parquet(f"{base}/out/cells_branch/cells"))
+
+
+def job_cell_table_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the stored cell table up to date from both message streams; return its current cells."""
+    base = work_dir(spark, "cell-table")
+    table = CellTable(spark, f"{base}/table")
+    table.create(read_table(spark, tables_dir, "cell_store"))
+    _wait(*tables.keep_cell_table(_replay(spark, tables_dir, "ride_messages"), _replay(spark, tables_dir, "telemetry_messages"),
+                                  table, f"{base}/rejects", f"{base}/ck", available_now=True))
+    return table.read()
