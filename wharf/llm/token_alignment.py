@@ -37,7 +37,7 @@ UNIT = re.compile(r" +(?:[^ ]*[^\S ] +)*[^ ]*(?: +\Z)?")
 #: Byte-level models cut texts into words by this pattern before they merge.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Units of the documents that make a block, about, and of those whose pairs are counted at a time.
-BLOCK_UNITS, COUNTED_UNITS = 1 << 21, 1 << 18
+BLOCK_UNITS, COUNTED_UNITS = 1 << 19, 1 << 18
 #: Groups with more links than this are counted by id before their pairs are made.
 LARGE_GROUP = 64
 
