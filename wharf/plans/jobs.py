@@ -17,6 +17,7 @@ from wharf.operators import cells as cellops
 from wharf.operators import logs as logops
 from wharf.operators import rides as rideops
 from wharf.operators import telemetry as tele
+from wharf.operators.deliveries import count_fates, ride_deliveries, telemetry_deliveries
 from wharf.session import ensure_utc, read_table, work_dir
 from wharf.sinks.files import publish_snapshot, read_snapshot, write_text
 
@@ -146,3 +147,11 @@ def sink_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = work_dir(spark, "text-sink")
     write_text(logops.log_lines(read_table(spark, tables_dir, "log_files")).select("line"), out)
     return spark.read.text(out)
+
+
+def job_ingest_reconcile_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account for every delivery of both streams, per UTC day of publishing."""
+    ensure_utc(spark)
+    rides, telemetry = (read_table(spark, tables_dir, name) for name in ("ride_messages", "telemetry_messages"))
+    of_rides = count_fates(rides, ride_deliveries(rides)).select(F.lit("rides").alias("stream"), "*")
+    return of_rides.unionByName(count_fates(telemetry, telemetry_deliveries(telemetry)).select(F.lit("telemetry").alias("stream"), "*"))

@@ -6,7 +6,7 @@ replays a folder of Parquet message files; a broker source only needs its column
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.schemas import MESSAGES
@@ -33,6 +33,25 @@ def message_stream(spark: SparkSession, folder: str, name_filter: str | None = N
     return table_stream(spark, folder, MESSAGES, name_filter, max_files_per_trigger)
 
 
+def _attributes(headers: Column) -> Column:
+    """Headers as a map of text; of a repeated name the last."""
+    headers = F.coalesce(headers, F.array().cast("array<struct<key:string,value:binary>>"))
+    later_keys = lambda i: F.slice(headers["key"], i + 2, F.size(headers))
+    last = F.filter(headers, lambda h, i: ~F.array_contains(later_keys(i), h["key"]))
+    return F.map_from_entries(F.transform(last, lambda h: F.struct(h["key"], h["value"].cast("string"))))
+
+
+def decode_records(records: DataFrame) -> DataFrame:
+    """Broker records keyed by message id as messages with their ``topic``.
+
+    Takes ``topic``, ``key``, ``value``, ``offset``, ``timestamp`` and ``headers``, keys and values as UTF-8 bytes, of a
+    live stream or of a stored table.  Headers become attributes; payloads are not parsed.
+    """
+    return records.select("topic", F.col("offset").alias("seq"), F.col("key").cast("string").alias("message_id"),
+                          F.col("timestamp").alias("publish_time"), _attributes(F.col("headers")).alias("attributes"),
+                          F.col("value").cast("string").alias("value"))
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Map Kafka records (``value``, ``headers``, ``timestamp``, ``offset``) to messages.
 
@@ -40,10 +59,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
     the arrival order.  The message id is ``topic/partition/offset`` unless a ``message_id``
     header is present.
     """
-    headers = F.coalesce(F.col("headers"), F.array().cast("array<struct<key:string,value:binary>>"))
-    later_keys = lambda i: F.slice(headers["key"], i + 2, F.size(headers))
-    last = F.filter(headers, lambda h, i: ~F.array_contains(later_keys(i), h["key"]))
-    attrs = F.map_from_entries(F.transform(last, lambda h: F.struct(h["key"], h["value"].cast("string"))))
+    attrs = _attributes(F.col("headers"))
     default_id = F.concat_ws("/", F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
     return records.select(
         F.col("offset").alias("seq"),

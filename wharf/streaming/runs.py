@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.operators import cells as cellops
-from wharf.schemas import LOG_FILES
 from wharf.session import ensure_utc, read_table, work_dir
 from wharf.sinks.cell_table import CellTable
-from wharf.sources.streams import message_stream, published_from, table_stream
-from wharf.streaming import jobs, tables
+from wharf.sources.streams import message_stream, published_from
+from wharf.streaming import alerts, jobs, tables
 
 
 def _replay(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -131,15 +130,6 @@ def stream_telemetry_alerts_query(spark: SparkSession, tables_dir: str, threshol
     return spark.read.parquet(f"{base}/out/alerts").drop("batch_id")
 
 
-def stream_log_file_ingest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Turn every landed export file into its status line exactly once; return the lines."""
-    ensure_utc(spark)
-    base = work_dir(spark, "log-ingest")
-    files = table_stream(spark, tables_dir, LOG_FILES, name_filter="log_files.parquet").repartition(_parallelism(spark))
-    _wait(jobs.log_file_lines(files, f"{base}/out", f"{base}/ck", available_now=True))
-    return spark.read.parquet(f"{base}/out/lines_by_path").drop("batch_id")
-
-
 DEFAULT_TAIL_START = "2026-05-07 00:00:00"
 
 
@@ -177,3 +167,11 @@ def job_cell_table_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     _wait(*tables.keep_cell_table(_replay(spark, tables_dir, "ride_messages"), _replay(spark, tables_dir, "telemetry_messages"),
                                   table, f"{base}/rejects", f"{base}/ck", available_now=True))
     return table.read()
+
+
+def stream_overdue_rides_query(spark: SparkSession, tables_dir: str, limit_seconds: int = 7200, delay_seconds: int = 86400) -> DataFrame:
+    """Pickups whose ride did not end within the limit."""
+    base = work_dir(spark, "overdue-rides")
+    _wait(alerts.overdue_rides(_replay(spark, tables_dir, "ride_messages"), f"{base}/out", f"{base}/ck", limit_seconds, delay_seconds,
+                               available_now=True))
+    return spark.read.parquet(f"{base}/out/alerts").select("seq", "ride_id", "pickup_time", "deadline")
