@@ -155,3 +155,24 @@ def test_ride_state_compaction_keeps_the_same_state(spark, tmp_path):
     run()
     state = {r["ride_id"]: (r["ride_status"], r["points"]) for r in jobs.resolve_ride_state(spark, out).collect()}
     assert state == {"r1": ("dropoff", 2), "r2": ("pickup", 1)}
+
+
+def test_old_ids_go_and_results_stay(spark, tmp_path):
+    land, out = str(tmp_path / "land"), str(tmp_path / "out")
+    ride = lambda k: '{"ride_id":"r%d","timestamp":"2026-05-04T%02d:00:00Z","ride_status":"%s"}' % (k % 2, k, "pickup" if k < 4 else "dropoff")
+    for k in range(8):
+        # Each hour brings a new message and the one of the hour before once more.
+        rows = [(10 * k + j, f"m{i}", f"2026-05-04 {i:02d}:30:00", {}, ride(i)) for j, i in enumerate([k, max(k - 1, 0)])]
+        _land(spark, land, f"b{k}", rows)
+    stream = message_stream(spark, land + "/*", max_files_per_trigger=1)
+    jobs.dedup_messages(stream, f"{out}/dedup", str(tmp_path / "ck1"), delay_seconds=3600, available_now=True).awaitTermination()
+    jobs.latest_ride_state(stream, f"{out}/state", str(tmp_path / "ck2"), delay_seconds=3600, snapshot_every=3, available_now=True).awaitTermination()
+    assert sorted(r["message_id"] for r in spark.read.parquet(f"{out}/dedup/rows").collect()) == [f"m{k}" for k in range(8)]
+    state = {r["ride_id"]: (r["ride_status"], r["points"]) for r in jobs.resolve_ride_state(spark, f"{out}/state").collect()}
+    assert state == {"r0": ("dropoff", 4), "r1": ("dropoff", 4)}
+    counts = spark.read.parquet(f"{out}/state/status_counts")
+    assert [tuple(r) for r in counts.where("batch_id = 7").select("ride_status", "rides").collect()] == [("dropoff", 2)]
+    assert [tuple(r) for r in counts.where("batch_id = 2").select("ride_status", "rides").collect()] == [("pickup", 2)]
+    for name, most in (("dedup", 5), ("state", 4)):
+        held = {f for f in os.listdir(f"{out}/{name}/seen/ids") if f.startswith("batch_id")}
+        assert "batch_id=0" not in held and "batch_id=7" in held and len(held) <= most

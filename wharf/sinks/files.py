@@ -60,6 +60,12 @@ def publish_file(spark: SparkSession, folder: str, name: str, text: str) -> None
         raise OSError(f"could not publish {folder}/{name}")
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; only for those that the caller wrote itself."""
+    fs, folder, _ = _fs(spark, path)
+    fs.delete(folder, True)
+
+
 def newest_file(spark: SparkSession, folder: str) -> str | None:
     """Path of the published file whose name sorts last, or None."""
     fs, path, _ = _fs(spark, folder)

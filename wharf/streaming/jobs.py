@@ -8,7 +8,7 @@ its own in overwrite mode so a replayed batch rewrites the same files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +19,7 @@ from wharf.operators import rides as rideops
 from wharf.operators import telemetry as tele
 from wharf.operators.ordered import with_previous
 from wharf.sinks.files import has_snapshot, publish_snapshot, read_snapshot, write_batch
+from wharf.streaming.seen import SeenIds, publish_hour
 
 
 def start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -197,48 +198,32 @@ def window_counts(messages: DataFrame, out_dir: str, checkpoint: str, window_sec
                   checkpoint, available_now)
 
 
-def _publish_hour() -> Column:
-    """Hours since the epoch of the publish time; -1 without one."""
-    return F.coalesce(F.floor(F.unix_seconds("publish_time") / 3600), F.lit(-1)).cast("int")
-
-
-def _write_seen(ids: DataFrame, root: str, batch_id: int) -> None:
-    """Log a micro-batch's message ids under its batch id, by hour of publishing."""
-    ids.write.mode("overwrite").partitionBy("publish_hour").parquet(f"{root}/batch_id={batch_id}")
-
-
-def _read_seen(spark: SparkSession, root: str, schema: str, batch_id: int, hours: list[int]) -> DataFrame:
-    """Ids that earlier micro-batches logged for the given hours; a replayed batch ignores its own."""
-    schema = f"{schema}, publish_hour int, batch_id int"
-    if batch_id == 0:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root).where((F.col("batch_id") < batch_id) & F.col("publish_hour").isin(hours))
-
-
 def dedup_messages(messages: DataFrame, out_dir: str, checkpoint: str, retention_seconds: int = 3600,
-                   available_now: bool = False) -> StreamingQuery:
+                   delay_seconds: int = 86400, available_now: bool = False) -> StreamingQuery:
     """Drop redelivered messages; kept deliveries land once in ``out_dir/rows``.
 
     A delivery goes when one that arrived earlier has the same ``message_id`` and a publish time
-    within ``retention_seconds``.  Ids are logged by publish hour, and a micro-batch reads only the
-    hours around its own messages, so a first delivery is kept however late it comes.  Log folders
-    of hours that no message can reach any more may be removed.
+    within ``retention_seconds``.  A first delivery is kept however late it comes.  Ids are held until
+    the stream is ``delay_seconds`` and the retention ahead of them, so a redelivery that is later still is kept too.
     """
+    reach = -(-retention_seconds // 3600)
+    seen = SeenIds(f"{out_dir}/seen", "message_id string, publish_time timestamp", retention_seconds + delay_seconds)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark, reach = batch.sparkSession, -(-retention_seconds // 3600)
-        batch = batch.select("seq", "message_id", "publish_time", "value", _publish_hour().alias("publish_hour")).persist()
+        batch = batch.select("seq", "message_id", "publish_time", "value", publish_hour().alias("publish_hour")).persist()
         try:
-            hours = sorted({r[0] + k for r in batch.select("publish_hour").distinct().collect() for k in range(-reach, reach + 1)})
-            seen = _read_seen(spark, f"{out_dir}/seen", "message_id string, publish_time timestamp", batch_id, hours)
+            hours = [r[0] for r in batch.select("publish_hour").distinct().collect()]
+            near_hours = sorted({h + k for h in hours for k in range(-reach, reach + 1)})
+            known = seen.read(batch.sparkSession, batch_id, near_hours)
             # Seen ids sort before every delivery of this batch.
-            every = (batch.unionByName(seen.select("message_id", "publish_time"), allowMissingColumns=True)
+            every = (batch.unionByName(known.select("message_id", "publish_time"), allowMissingColumns=True)
                           .withColumn("_order", F.coalesce("seq", F.lit(-1))))
             width = retention_seconds * 1_000_000
             near = Window.partitionBy("message_id").orderBy(F.unix_micros("publish_time")).rangeBetween(-width, width)
             kept = every.withColumn("_first", F.min("_order").over(near)).where(
                 F.col("seq").isNotNull() & (F.col("message_id").isNull() | (F.col("_first") == F.col("seq"))))
             write_batch(kept.select("seq", "message_id", "publish_time", "value"), f"{out_dir}/rows", batch_id)
-            _write_seen(batch.where("message_id is not null").select("message_id", "publish_time", "publish_hour").distinct(), f"{out_dir}/seen", batch_id)
+            seen.add(batch.where("message_id is not null").select("message_id", "publish_time", "publish_hour").distinct(), batch_id, hours)
         finally:
             batch.unpersist()
 
@@ -251,68 +236,83 @@ RIDE_STATE_FIELDS = ["point_time", "seq", "ride_status", "latitude", "longitude"
 STATUS_COUNTS_SCHEMA = "ride_status string, rides long"
 
 
-def latest_ride_state(messages: DataFrame, out_dir: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+def latest_ride_state(messages: DataFrame, out_dir: str, checkpoint: str, delay_seconds: int = 7 * 86400,
+                      snapshot_every: int = 100, available_now: bool = False) -> StreamingQuery:
     """Maintain each ride's newest point and its number of distinct messages, and status counts.
 
     Each micro-batch writes to ``state/batch_id=N``, for every ride it holds, the newest point by
     ``(point_time, seq)`` over all deliveries and how many messages are new.  Both are aggregates
     that Spark combines before the shuffle, so a busy ride does not meet in one task, and readers
-    combine the batches the same way.  New ids are told from redeliveries by a log of ids, read
-    only for the batch's own publish hours; nothing is too late.  ``status_counts/batch_id=N``
-    holds the previous counts plus this batch's changes.
+    combine the batches the same way.  Every ``snapshot_every`` batches they are folded into a snapshot,
+    so that a batch looks up its rides in that and few folders.  ``status_counts/batch_id=N`` holds the
+    previous counts plus this batch's changes.
+
+    No point is too late.  New messages are told from redeliveries, which keep their publish time, by
+    their ids; a redelivery published over ``delay_seconds`` before the newest message may count again.
     """
+    seen = SeenIds(f"{out_dir}/seen", "ride_id string, message_id string", delay_seconds)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rides = rideops.parse_ride_payloads(batch).where(F.col("reason").isNull()).withColumn("publish_hour", _publish_hour())
+        if batch_id > 0 and batch_id % snapshot_every == 0:
+            compact_ride_state(spark, out_dir, batch_id - 1)
+        rides = rideops.parse_ride_payloads(batch).where(F.col("reason").isNull()).withColumn("publish_hour", publish_hour())
         rides = rides.select("ride_id", "message_id", "publish_hour", *RIDE_STATE_FIELDS[:-1]).persist()
         try:
             ids = rides.select("ride_id", "message_id", "publish_hour").distinct()
             hours = [r[0] for r in rides.select("publish_hour").distinct().collect()]
-            seen = _read_seen(spark, f"{out_dir}/seen", "ride_id string, message_id string", batch_id, hours)
-            new = ids.join(seen, ["ride_id", "message_id", "publish_hour"], "left_anti").persist()
-            _write_seen(new, f"{out_dir}/seen", batch_id)
+            new = ids.join(seen.read(spark, batch_id, hours), ["ride_id", "message_id", "publish_hour"], "left_anti").persist()
+            seen.add(new, batch_id, hours)
             newest = rides.groupBy("ride_id").agg(F.max(F.struct(*RIDE_STATE_FIELDS[:-1])).alias("_s"))
             points = new.groupBy("ride_id").agg(F.count("message_id").alias("points"))
-            changed = newest.join(points, "ride_id", "left").select("ride_id", "_s.*", F.coalesce("points", F.lit(0)).cast("bigint").alias("points"))
-            write_batch(changed, f"{out_dir}/state", batch_id)
-            after = resolve_ride_state(spark, out_dir, batch_id).join(rides.select("ride_id").distinct(), "ride_id", "left_semi")
-            changes, before = after.select("ride_status", F.lit(1).cast("bigint").alias("rides")), spark.createDataFrame([], STATUS_COUNTS_SCHEMA)
-            if batch_id > 0:
-                old = resolve_ride_state(spark, out_dir, batch_id - 1).join(rides.select("ride_id").distinct(), "ride_id", "left_semi")
-                changes = changes.unionByName(old.select("ride_status", F.lit(-1).cast("bigint").alias("rides")))
-                before = spark.read.schema(STATUS_COUNTS_SCHEMA).parquet(f"{out_dir}/status_counts/batch_id={batch_id - 1}")
-            counts = before.unionByName(changes).groupBy("ride_status").agg(F.sum("rides").alias("rides")).where(F.col("rides") != 0)
-            write_batch(counts.coalesce(1), f"{out_dir}/status_counts", batch_id)
+            write_batch(newest.join(points, "ride_id", "left").select("ride_id", "_s.*", F.coalesce("points", F.lit(0)).cast("bigint").alias("points")),
+                        f"{out_dir}/state", batch_id)
             new.unpersist()
+            changed = spark.read.schema(f"ride_id string, {RIDE_STATE_SCHEMA}").parquet(f"{out_dir}/state/batch_id={batch_id}")
+            write_batch(_status_counts(spark, out_dir, changed, batch_id).coalesce(1), f"{out_dir}/status_counts", batch_id)
         finally:
             rides.unpersist()
 
     return start(messages.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
-def resolve_ride_state(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
-    """Ride state after micro-batch ``upto``, or after the last: newest points, and messages added up.
-
-    When a compacted snapshot exists that is not newer than ``upto``, only batch folders newer than
-    it are read.
-    """
-    fields = ["ride_id", *RIDE_STATE_FIELDS]
-    log = spark.read.schema(f"ride_id string, {RIDE_STATE_SCHEMA}, batch_id int").parquet(f"{out_dir}/state").select(*fields, "batch_id")
+def _status_counts(spark: SparkSession, out_dir: str, changed: DataFrame, batch_id: int) -> DataFrame:
+    """Rides per latest status after a micro-batch: the counts before it, and the changes of its rides."""
+    status, one = F.col("_s.ride_status").alias("ride_status"), F.lit(1).cast("bigint")
+    point = F.struct(*RIDE_STATE_FIELDS[:-1])
+    if batch_id == 0:
+        return changed.groupBy("ride_status").agg(F.count(F.lit(1)).alias("rides"))
+    old = _ride_state_log(spark, out_dir, batch_id - 1).join(changed.select("ride_id"), "ride_id", "left_semi")
+    both = (old.select("ride_id", point.alias("old"), point.alias("_s")).unionByName(changed.select("ride_id", point.alias("_s")), allowMissingColumns=True)
+               .groupBy("ride_id").agg(F.max("old").alias("old"), F.max("_s").alias("_s")))
+    moves = both.select(F.inline(F.array(F.struct(status, one.alias("rides")), F.struct(
+        F.col("old.ride_status").alias("ride_status"), F.when(F.col("old").isNull(), 0 * one).otherwise(-one).alias("rides")))))
+    before = spark.read.schema(STATUS_COUNTS_SCHEMA).parquet(f"{out_dir}/status_counts/batch_id={batch_id - 1}")
+    return before.unionByName(moves).groupBy("ride_status").agg(F.sum("rides").alias("rides")).where(F.col("rides") != 0)
+
+
+def _ride_state_log(spark: SparkSession, out_dir: str, upto: int | None) -> DataFrame:
+    """State rows of the newest snapshot that is not newer than ``upto``, and of the micro-batches after it."""
+    log = spark.read.schema(f"ride_id string, {RIDE_STATE_SCHEMA}, batch_id int").parquet(f"{out_dir}/state").select("ride_id", *RIDE_STATE_FIELDS, "batch_id")
     if upto is not None:
         log = log.where(F.col("batch_id") <= upto)
-    log = _with_snapshot(log, f"{out_dir}/state_snapshot", upto)
-    best = log.groupBy("ride_id").agg(F.max(F.struct(*RIDE_STATE_FIELDS[:-1])).alias("_s"), F.sum("points").alias("points"))
+    return _with_snapshot(log, f"{out_dir}/state_snapshot", upto)
+
+
+def resolve_ride_state(spark: SparkSession, out_dir: str, upto: int | None = None) -> DataFrame:
+    """Ride state after micro-batch ``upto``, or after the last: newest points, and messages added up."""
+    best = _ride_state_log(spark, out_dir, upto).groupBy("ride_id").agg(F.max(F.struct(*RIDE_STATE_FIELDS[:-1])).alias("_s"), F.sum("points").alias("points"))
     return best.select("ride_id", "_s.*", "points")
 
 
-def compact_ride_state(spark: SparkSession, out_dir: str) -> str:
-    """Publish the resolved ride state as a snapshot, tagged with the last batch it includes.
+def compact_ride_state(spark: SparkSession, out_dir: str, upto: int | None = None) -> str:
+    """Publish the ride state after micro-batch ``upto``, or after the last, as a snapshot.
 
     Later reads start from the snapshot and only the batch folders written after it.
     """
-    log = spark.read.parquet(f"{out_dir}/state")
-    upto = log.agg(F.max("batch_id")).first()[0]
-    state = resolve_ride_state(spark, out_dir).withColumn("batch_id", F.lit(upto))
+    if upto is None:
+        upto = spark.read.parquet(f"{out_dir}/state").agg(F.max("batch_id")).first()[0]
+    state = resolve_ride_state(spark, out_dir, upto).withColumn("batch_id", F.lit(upto))
     return publish_snapshot(state, f"{out_dir}/state_snapshot", sort_by=["ride_id"])
 
 
