@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A word is a run of characters other than the space and the ASCII controls from tab to return.
@@ -17,3 +17,11 @@ def words_of(text: Column) -> Column:
 def count_words(text: Column) -> Column:
     """Number of words, as a long; 0 for a null text."""
     return F.size(words_of(text)).cast("long")
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column is called so."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -3,6 +3,8 @@
 A rule is a regular expression together with the whole tokens that every match must hold.  Each
 rule is filed under the token that is rarest in the urls at hand; a url's tokens fetch the rules
 filed under them, and only those expressions run.  Rules without a token run on every url.
+
+Rules come from a table, such as a shared blocklist, or from the short lists below.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wharf.llm.texts import free_name
+
 TOKEN = "[a-z0-9]+"
 
 
@@ -53,20 +57,50 @@ WORD_RULES = tuple(map(word_rule, (
     "porn", "xxx", "adult videos", "sex cams", "escorts", "torrent", "warez", "cracked software", "replica watches")))
 
 
+#: Rules that a table may hold.  Each task gets them all, so a longer table is an error.
+MOST_RULES = 100_000
+
+
+def read_rules(table: DataFrame, most: int = MOST_RULES) -> tuple[Rule, ...]:
+    """Rules from a table of ``kind`` ('site' or 'words'), ``rule`` and ``verdict`` ('allow' or 'block').
+
+    ``rule`` is a host with an optional start of the path, or words that stand side by side.  Repeated rows count
+    once and rows without a letter or digit are left out.  Other kinds or verdicts, one rule with both
+    verdicts, and more than ``most`` rules raise a ValueError.
+    """
+    rows = table.select("kind", "rule", "verdict").where(F.lower("rule").rlike(TOKEN)).distinct().limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"more than {most} url rules")
+    kinds = {"site": site_rule, "words": word_rule}
+    wrong = [r for r in rows if r["kind"] not in kinds or r["verdict"] not in ("allow", "block")]
+    if wrong:
+        raise ValueError(f"url rule of unknown kind or verdict: {wrong[0]}")
+    if len({(r["kind"], r["rule"]) for r in rows}) < len(rows):
+        raise ValueError("a url rule has both verdicts")
+    return tuple(kinds[r["kind"]](r["rule"], r["verdict"]) for r in sorted(rows))
+
+
 class RuleIndex:
     """Rules by their rarest token under given token counts."""
 
     def __init__(self, rules: tuple[Rule, ...], counts: dict[str, int]):
-        self.filed: dict[str, list[tuple[re.Pattern, Rule]]] = {}
+        self.filed: dict[str, list[Rule]] = {}
+        self.patterns: dict[str, re.Pattern] = {}
         for rule in rules:
             token = min(rule.tokens, key=lambda t: (counts.get(t, 0), t), default="")
-            self.filed.setdefault(token, []).append((re.compile(rule.pattern), rule))
+            self.filed.setdefault(token, []).append(rule)
+
+    def fits(self, rule: Rule, where: str) -> bool:
+        """Whether a rule's expression, compiled when first needed, is found."""
+        if rule.pattern not in self.patterns:
+            self.patterns[rule.pattern] = re.compile(rule.pattern)
+        return self.patterns[rule.pattern].search(where) is not None
 
     def judge(self, host: str, path: str) -> Rule | None:
         """The deciding rule; ties go to the name that sorts first."""
         where = f"{host}\n{path}"
         tokens = {"", *re.findall(TOKEN, where.lower())}
-        fitting = [rule for t in tokens if t in self.filed for pattern, rule in self.filed[t] if pattern.search(where)]
+        fitting = [rule for t in tokens if t in self.filed for rule in self.filed[t] if self.fits(rule, where)]
         return min(fitting, key=lambda r: (-r.rank, r.name), default=None)
 
 
@@ -79,12 +113,11 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: tuple[Rule, ...] = SIT
     rest = F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"(?s)^.*?://(.*)$", 1)
     host = F.translate(F.regexp_extract(rest, "^[^/?#]*", 0), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     parted = pages.withColumns({"host": host, "path": F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)})
-    known = sorted({t for rule in rules for t in rule.tokens})
     tokens = F.array_distinct(F.regexp_extract_all(F.lower(F.concat_ws("\n", "host", "path")), F.lit(TOKEN), F.lit(0)))
     # At most one count for each token of the rules reaches the driver.
-    counts = (parted.select(F.explode(F.array_intersect(tokens, F.array(*map(F.lit, known)))).alias("token")).groupBy("token").count().collect()
-              if known else [])
-    counted = {row["token"]: row["count"] for row in counts}
+    known = pages.sparkSession.createDataFrame([(t,) for t in sorted({t for rule in rules for t in rule.tokens})], "token string")
+    counts = parted.select(F.explode(tokens).alias("token")).join(F.broadcast(known), "token", "left_semi").groupBy("token").count()
+    counted = {row["token"]: row["count"] for row in counts.collect()} if rules else {}
 
     @F.pandas_udf("struct<rule:string,verdict:string>")
     def judge(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -94,5 +127,6 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: tuple[Rule, ...] = SIT
             yield pd.DataFrame({"rule": pd.Series([r and r.name for r in found], dtype=object),
                                 "verdict": pd.Series([r.verdict if r else "allow" for r in found], dtype=object)})
 
-    return parted.withColumn("_judged", judge("host", "path")).withColumns(
-        {"rule": F.col("_judged.rule"), "verdict": F.col("_judged.verdict")}).drop("_judged")
+    judged = free_name(parted, "_judged")
+    return parted.withColumn(judged, judge("host", "path")).withColumns(
+        {"rule": F.col(judged)["rule"], "verdict": F.col(judged)["verdict"]}).drop(judged)
