@@ -10,6 +10,8 @@ its place in the order of replies.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +34,14 @@ def _level(lines: Column, level: int) -> Column:
     return F.transform(F.filter(lines, lambda line: line["level"] == level), lambda line: line["text"])
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the value is computed once however often it is used; functions over arrays need this."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _digest(text: Column) -> Column:
     """Hash of a passage without case and the width of white space; null for a blank one."""
-    plain = F.trim(F.regexp_replace(F.lower(text), r"[\x20\x09-\x0D]+", " "))
-    return F.when(plain != "", F.xxhash64(plain))
+    return _with(F.trim(F.regexp_replace(F.lower(text), r"[\x20\x09-\x0D]+", " ")), lambda plain: F.when(plain != "", F.xxhash64(plain)))
 
 
 def _passages(lines: Column, level: Column) -> Column:
@@ -47,9 +53,9 @@ def _passages(lines: Column, level: Column) -> Column:
 def _pieces(text: Column) -> Column:
     """``hash, whole, length`` of a passage, of its paragraphs and of its lines; none for blank ones."""
     def piece(part: Column, whole: bool) -> Column:
-        digest = _digest(part)
         # Parts have hashes of their own, so that a line never stands in for a whole text.
-        return F.struct((digest if whole else F.when(digest.isNotNull(), F.xxhash64(digest, F.lit("part")))).alias("hash"),
+        digest = _digest(part) if whole else _with(_digest(part), lambda d: F.when(d.isNotNull(), F.xxhash64(d, F.lit("part"))))
+        return F.struct(digest.alias("hash"),
                         F.lit(whole).alias("whole"), F.lit(0).alias("length") if whole else F.length(F.trim(part)).alias("length"))
 
     parts = F.array_distinct(F.concat(F.split(text, r"\n[\x20\x09-\x0D]*\n", -1), F.split(text, "\n", -1)))
@@ -75,14 +81,15 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """
     checkpoint_root(messages.sparkSession)
     lines = F.col("_lines")
-    parsed = (messages.select("mailbox", "sent", "id", _lines(F.col("text")).alias("_lines"))
-                      .select("mailbox", "sent", "id", F.array_join(_level(lines, 0), "\n").alias("own_text"),
-                              _quoted(lines).alias("quoted")))
     hashes = F.array_distinct(F.transform(_pieces(F.col("own_text")), lambda p: p["hash"]))
-    originals = parsed.select("mailbox", F.explode(hashes).alias("hash"), F.col("sent").alias("_sent"), F.col("id").alias("_id"))
+    # Three branches use the parsed lines, so they are stored.
+    parsed = (messages.select("mailbox", "sent", "id", _lines(F.col("text")).alias("_lines"))
+                      .select("mailbox", "sent", "id", F.array_join(_level(lines, 0), "\n").alias("own_text"), _quoted(lines).alias("quoted"))
+                      .withColumn("hashes", hashes).checkpoint())
+    originals = parsed.select("mailbox", F.explode("hashes").alias("hash"), F.col("sent").alias("_sent"), F.col("id").alias("_id"))
     asked = parsed.select("mailbox", "sent", "id", F.inline("quoted"))
     parents = latest_before(asked, originals)
-    linked = parsed.drop("quoted").join(parents, "id", "left").checkpoint()
+    linked = parsed.drop("quoted", "hashes").join(parents, "id", "left").checkpoint()
     # Only messages that have not reached the first message yet take part in a round.
     paths = linked.select("id", F.coalesce("parent", "id").alias("up"), F.col("parent").isNotNull().cast("long").alias("depth"),
                           F.col("parent").isNull().alias("done"))
