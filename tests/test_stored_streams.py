@@ -44,6 +44,7 @@ def layouts(spark, tmp_path_factory):
     runs.stream_ride_window_counts_query,
     runs.job_ride_ingest_query,
     runs.job_telemetry_stream_query,
+    runs.job_stream_archive_query,
 ])
 def test_part_files_stream_like_one_file(spark, layouts, query):
     of_parts, of_one = (sorted(map(str, query(spark, folder).collect())) for folder in layouts)
