@@ -54,6 +54,7 @@ def layouts(spark, tmp_path_factory):
     runs.stream_telemetry_alerts_query,
     runs.stream_telemetry_archive_query,
     runs.stream_subscription_query,
+    runs.stream_topic_tail_query,
 ])
 def test_part_files_stream_like_one_file(spark, layouts, query):
     of_parts, of_one = (sorted(map(str, query(spark, folder).collect())) for folder in layouts)
