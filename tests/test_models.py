@@ -24,6 +24,18 @@ def test_pickup_clusters_are_a_fixed_point(spark, sf001):
         assert np.abs(members.mean(axis=0) - c).max() < 1e-6
 
 
+def test_clusters_settle_from_centers_that_are_off(spark):
+    places = [(0.0, 0.0), (0.0, 1.0), (4.0, 0.0), (4.0, 1.0), (5.0, 0.5)]
+    df = spark.createDataFrame(places, "latitude double, longitude double")
+    got = sorted(tuple(r) for r in models.settle(df, [(0.0, 0.0), (0.0, 0.9)], 50).collect())
+    centers = [r[1:3] for r in got]
+    square = lambda p, c: (p[0] - c[0]) ** 2 + (p[1] - c[1]) ** 2
+    nearest = [min(range(2), key=lambda i: square(p, centers[i])) for p in places]
+    for i, lat, lon, n in got:
+        own = [p for p, k in zip(places, nearest) if k == i]
+        assert len(own) == n and np.allclose(np.mean(own, axis=0), (lat, lon))
+
+
 def test_zone_rank_matches_linear_solve(spark, sf001):
     got = models.zone_flow_rank(spark, sf001).toPandas()
     trips = rideplans.trips(rideplans.points(spark, sf001)).toPandas()
