@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from wharf.llm import fingerprints, near_join, quotations
@@ -37,6 +39,28 @@ def test_classes_equal_brute_force(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(expected))
 
 
+@pytest.mark.parametrize("block", [1 << 17, 2000])
+def test_links_between_all_texts_of_a_class_are_counted(spark, monkeypatch, block):
+    monkeypatch.setattr(near_join, "BLOCK_SHINGLES", block)
+    rng = random.Random(5)
+    texts = invented_copies()
+    words = [f"c{k}" for k in range(300)]
+    # A large class, of which not all texts are similar to each other.
+    for _ in range(40):
+        texts.append(" ".join(words[:100] + [w if rng.random() > 0.025 else f"d{rng.randrange(5000)}" for w in words[100:]]))
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    different = {t for t in texts if t}
+    expected = [sum(t != other and near_join.jaccard(t, other) >= 0.8 for other in different) for t in texts]
+    assert {r["doc_id"]: r["n_links"] for r in near_join.near_classes(docs).collect()} == dict(enumerate(expected))
+    assert len(set(expected[-40:])) > 5
+
+
+def test_shingles_in_common_are_those_of_both_sets():
+    rng = np.random.default_rng(1)
+    sets = [np.unique(rng.integers(0, 40_000, 9000, dtype=np.int64)) for _ in range(5)]
+    assert near_join.shared_shingles(sets[:2], sets[2:]).tolist() == [[len(set(a) & set(b)) for b in sets[2:]] for a in sets[:2]]
+
+
 def test_no_pair_is_lost_among_texts_that_share_a_template(spark):
     rng = random.Random(3)
     # Invented texts: strangers share a template and are about 0.73 alike, pairs about 0.81.

@@ -10,6 +10,9 @@ links are joined to classes.  Equal texts are one node throughout.
 A branch whose texts end in several classes may hold links that its two ends do not show.  The texts
 of such branches, few in most corpora, are joined exactly:  two similar texts share one of their
 rarest shingles, by the number of these texts that hold them.
+
+Two similar texts are always of one class, so the links of a text are counted by comparing it with all
+texts of its class.  Large classes are cut into blocks, and each pair of blocks is compared by itself.
 """
 
 from __future__ import annotations
@@ -28,13 +31,15 @@ SHINGLE = 5
 TREES = 16
 #: Lengths of the prefixes that the forest may match, in the order that it tries them.
 DEPTHS = (6, 5, 4)
-SIMILARITY, RECALL = 0.8, 0.999
+SIMILARITY, RECALL = 0.8, 0.9999
 #: Texts whose hashes are sent to every task rather than shuffled; they take 8 bytes each.
 SMALL = 1 << 20
 #: Room for rounding when sizes are compared with bounds.
 ROUNDING = 1e-6
 #: Shingles that are hashed at a time, which bounds the memory of a long text.
 BLOCK = 1 << 13
+#: Shingles in a block of texts whose links are counted together.
+BLOCK_SHINGLES = 1 << 17
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -173,8 +178,67 @@ def pairs_by_rare_shingles(texts: DataFrame, similarity: float) -> DataFrame:
              .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
 
 
-def find_links(texts: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> tuple[DataFrame, DataFrame]:
-    """Verified links ``a, b`` between different texts, and the class (``node, label``) of each text that has any.
+def shared_shingles(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each of ``sets`` has in common with each of ``others``."""
+    common = np.intersect1d(np.concatenate(sets), np.concatenate(others))
+    shared = np.zeros((len(sets), len(others)))
+
+    def places(side: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        rows, runs = np.repeat(np.arange(len(side)), [s.size for s in side]), np.concatenate(side)
+        held = np.isin(runs, common)
+        at = np.searchsorted(common, runs[held])
+        order = np.argsort(at, kind="stable")
+        return rows[held][order], at[order]
+
+    ends = places(sets), places(others)
+    for start in range(0, common.size, BLOCK):
+        tables = []
+        for side, (rows, at) in zip((sets, others), ends):
+            part = slice(*np.searchsorted(at, (start, start + BLOCK)))
+            table = np.zeros((len(side), min(BLOCK, common.size - start)), np.float32)
+            table[rows[part], at[part] - start] = 1
+            tables.append(table)
+        shared += tables[0] @ tables[1].T
+    return shared
+
+
+def count_links(texts: DataFrame, classes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``node, n_links``: how many other texts of its class (``node, label``) each text is similar to.
+
+    Every text meets every block of its class once, so a task holds two blocks however large the class is.
+    """
+
+    @F.pandas_udf("array<bigint>")
+    def shingles_of(text: pd.Series) -> pd.Series:
+        return pd.Series([np.unique(shingles(t)).view(np.int64) for t in text], dtype=object)
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        inside = rows["_low"].iat[0] == rows["_high"].iat[0]
+        first = rows[rows["_block"] == rows["_low"]]
+        second = first if inside else rows[rows["_block"] == rows["_high"]]
+        if first.empty or second.empty:
+            return pd.DataFrame({"node": [], "n_links": []}).astype("int64")
+        shared = shared_shingles(list(first["_runs"]), list(second["_runs"]))
+        sizes = [np.array([r.size for r in side["_runs"]], float) for side in (first, second)]
+        alike = shared / (sizes[0][:, None] + sizes[1] - shared) >= similarity
+        if inside:
+            np.fill_diagonal(alike, False)
+            return pd.DataFrame({"node": first["node"], "n_links": alike.sum(axis=1)})
+        return pd.DataFrame({"node": pd.concat([first["node"], second["node"]]), "n_links": np.concatenate([alike.sum(axis=1), alike.sum(axis=0)])})
+
+    members = classes.join(texts, "node").select("node", "label", shingles_of("text").alias("_runs")).checkpoint()
+    sizes = members.groupBy("label").agg(F.count("*").alias("_texts"), F.ceil(F.sum(F.size("_runs")) / BLOCK_SHINGLES).cast("int").alias("_blocks"))
+    placed = members.join(sizes, "label").withColumn("_block", F.pmod(F.xxhash64("node"), "_blocks").cast("int"))
+    pairs = (placed.where("_texts > 2").withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+                   .select("label", "node", "_runs", "_block", F.least("_block", "_other").alias("_low"), F.greatest("_block", "_other").alias("_high")))
+    counted = pairs.groupBy("label", "_low", "_high").applyInPandas(compare, "node long, n_links long")
+    # Two texts are a class by the link between them.
+    couples = placed.where("_texts = 2").select("node", F.lit(1).cast("long").alias("n_links"))
+    return counted.union(couples).groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+
+def find_classes(texts: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> tuple[DataFrame, DataFrame]:
+    """The class (``node, label``) of each text that may have links, and these texts, each once.
 
     ``texts`` holds ``node``, a hash of the text, and ``text``.
     """
@@ -198,28 +262,30 @@ def find_links(texts: DataFrame, similarity: float = SIMILARITY, recall: float =
     between = missed.join(of("a"), "a").join(of("b"), "b").select(F.col("_a").alias("a"), F.col("_b").alias("b")).distinct().checkpoint()
     joined = components(between).select(F.col("node").alias("label"), F.col("label").alias("_joined"))
     classes = labels.union(left.select("node", "label")).distinct().join(joined, "label", "left").select("node", F.coalesce("_joined", "label").alias("label"))
-    return links.union(missed), classes
+    return classes.checkpoint(), texts
+
+
+def _placed(docs: DataFrame, key: str, similarity: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``key, node, label, class_id`` of ``docs``, one row for each, and what ``find_classes`` gives."""
+    checkpoint_root(docs.sparkSession)
+    texts = docs.select(key, F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"), F.coalesce("text", F.lit("")).alias("text"))
+    classes, different = find_classes(texts.select("node", "text"), similarity)
+    placed = texts.select(key, "node").join(classes, "node", "left").select(key, "node", F.coalesce("label", "node").alias("label"))
+    names = placed.groupBy("label").agg(F.min(key).alias("class_id"))
+    return placed.join(names, "label"), classes, different
 
 
 def near_classes(docs: DataFrame, key: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
     """``key, class_id, n_links, text_hash, class_hash`` of ``docs``, one row for each.
 
     Texts that are equal, or linked by chains of similar texts, are one class; its id is its
-    smallest key.  ``n_links`` counts the verified links of a text to different texts: those to
-    the lowest and highest text of its branches, those that reach it as such an end, and those
-    that only the exact join finds.  Null texts count as empty.  Texts without words are only alike
-    if equal.  Null keys are ignored as class ids; a class with null keys only has a null id, and
-    ``class_hash`` still tells it apart.
+    smallest key.  ``n_links`` counts the different texts that a text is similar to, copies once.  Null
+    texts count as empty.  Texts without words are only alike if equal.  Null keys are ignored as
+    class ids; a class with null keys only has a null id, and ``class_hash`` still tells it apart.
     """
-    checkpoint_root(docs.sparkSession)
-    texts = docs.select(key, F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"), F.coalesce("text", F.lit("")).alias("text"))
-    links, labels = find_links(texts.select("node", "text"), similarity)
-    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    labels = labels.join(counts, "node")
-    placed = (texts.select(key, "node").join(labels, "node", "left")
-                   .select(key, "node", F.coalesce("label", "node").alias("label"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
-    names = placed.groupBy("label").agg(F.min(key).alias("class_id"))
-    return placed.join(names, "label").select(key, "class_id", "n_links", F.col("node").alias("text_hash"), F.col("label").alias("class_hash"))
+    placed, classes, different = _placed(docs, key, similarity)
+    return (placed.join(count_links(different, classes, similarity), "node", "left")
+                  .select(key, "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.col("node").alias("text_hash"), F.col("label").alias("class_hash")))
 
 
 def keep_one(docs: DataFrame, key: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
@@ -227,8 +293,8 @@ def keep_one(docs: DataFrame, key: str = "doc_id", similarity: float = SIMILARIT
 
     All columns stay, but for those whose names start with ``_near``.
     """
-    first = F.min(F.struct(F.col(key).isNull().alias("_near_none"), F.col(key).alias("_near_key"), F.col("text_hash").alias("_near_text")))
-    kept = near_classes(docs, key, similarity).groupBy("class_hash").agg(first.alias("_near_first")).select("_near_first._near_key", "_near_first._near_text")
+    first = F.min(F.struct(F.col(key).isNull().alias("_near_none"), F.col(key).alias("_near_key"), F.col("node").alias("_near_text")))
+    kept = _placed(docs, key, similarity)[0].groupBy("label").agg(first.alias("_near_first")).select("_near_first._near_key", "_near_first._near_text")
     docs = docs.select(*[c for c in docs.columns if not c.startswith("_near")])
     hashed = docs.withColumn("_near_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
     repeated = Window.partitionBy("_near_hash", key).orderBy(F.lit(1))
