@@ -17,6 +17,9 @@ from wharf.operators import trips as tripops
 from wharf.plans.rides import points
 from wharf.session import ensure_utc, read_table, work_dir
 
+#: The parts of the full distance within which the nearest reading is searched, one after the other.
+SEARCH_STEPS = (64, 16, 4, 1)
+
 
 def write_trips(messages: DataFrame, out_dir: str) -> None:
     """Split the rides of messages into trips: tables ``trips``, and ``other_points`` of those that belong to none."""
@@ -63,9 +66,19 @@ def ride_pickup_temperature(spark: SparkSession, tables_dir: str, km: float = 10
 def nearest_reading(pickups: DataFrame, readings: DataFrame, km: float, minutes: int) -> DataFrame:
     """Pickups with the nearest fitting reading; of equally near ones the latest, then the one of the larger ``reading_seq``.
 
-    Both sides meet in cells of space and time.  The nearest is kept while pairs are made, so the
-    readings of a busy cell are not gathered.
+    The search begins close to each pickup and goes on further away only for those without a find, so
+    a pickup among many devices is not compared with all of them.
     """
+    readings, left, found = readings.checkpoint(), pickups, None
+    for part in SEARCH_STEPS:
+        best = nearest_within(left, readings, km / part, minutes).checkpoint()
+        left = left.join(best, "seq", "left_anti")
+        found = best if found is None else found.union(best)
+    return pickups.join(found, "seq", "left").select("seq", "ride_id", "pickup_time", "_r.device_id", "_r.reading_time", "_r.temp", "_r.km")
+
+
+def nearest_within(pickups: DataFrame, readings: DataFrame, km: float, minutes: int) -> DataFrame:
+    """``seq`` of the pickups with a fitting reading within ``km``, and the nearest one as ``_r``.  Both sides meet in cells of space and time."""
     width = minutes * 60
     slot = lambda t: F.floor(F.unix_seconds(t) / width)
     asked = (pickups.withColumn("cell", F.explode(cells_around(F.col("latitude"), F.col("longitude"), km)))
@@ -75,8 +88,7 @@ def nearest_reading(pickups: DataFrame, readings: DataFrame, km: float, minutes:
     fits = (asked.join(held, ["cell", "slot"]).where((age >= 0) & (age <= width * 1_000_000))
                  .withColumn("km", haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))).where(F.col("km") <= km))
     order = F.struct("km", age.alias("age"), (-F.col("reading_seq")).alias("late"), "device_id", "reading_time", "temp")
-    best = fits.groupBy("seq").agg(F.min(order).alias("_r"))
-    return pickups.join(best, "seq", "left").select("seq", "ride_id", "pickup_time", "_r.device_id", "_r.reading_time", "_r.temp", "_r.km")
+    return fits.groupBy("seq").agg(F.min(order).alias("_r"))
 
 
 def ride_dropoff_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
