@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pytest
+
+from wharf.operators import cells as cellops
 from wharf.operators import logs as logops
 from wharf.operators import rides as rideops
 from wharf.plans import cells, logs, rides, telemetry
@@ -41,3 +44,10 @@ def test_ordered_queries_need_few_shuffles(spark, sf001):
     for query in (rides.ride_trip_distance, rides.ride_status_profile, telemetry.telemetry_device_sessions, logs.log_client_sessions):
         plan = _plan(query(spark, sf001))
         assert plan.count("Exchange hashpartitioning") <= 3, query.__name__
+
+
+@pytest.mark.parametrize("resolve", [cellops.resolve_writes, lambda writes: cellops.merge_writes_into_store(writes.withColumnRenamed("publish_time", "write_time"), writes)])
+def test_cell_writes_are_spread_before_they_are_sorted(spark, resolve):
+    writes = spark.range(10).selectExpr("id seq", "'r#1' row_key", "'geo' family", "'lat' qualifier", "string(id) value", "timestamp_seconds(id) publish_time")
+    plan = _plan(resolve(writes))
+    assert plan.count("Exchange") == 1 and plan.rindex("Sort") < plan.index("Exchange")
