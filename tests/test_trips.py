@@ -104,6 +104,20 @@ def test_nearest_reading_equals_brute_force(spark):
     assert found == expected and None in expected.values() and len(set(expected.values())) > 10
 
 
+def test_only_pickups_without_a_near_reading_search_further(spark, monkeypatch):
+    # Made-up places north of each pickup; the last has no reading within reach.
+    offsets = [0.0005, 0.003, 0.015, 0.07, 0.2]
+    at = "timestamp'2026-05-04 00:10:00' as"
+    pickups = spark.createDataFrame([(k, f"r{k}", 10.0, float(k)) for k in range(5)], "seq long, ride_id string, latitude double, longitude double").selectExpr("*", f"{at} pickup_time")
+    rows = [(9 * k + n, f"d{n}", float(n), 10.0 + step, float(k)) for k in range(5) for n, step in enumerate(offsets[k:])]
+    readings = spark.createDataFrame(rows, "reading_seq long, device_id string, temp double, lat double, lon double").selectExpr("*", f"{at} reading_time")
+    asked, search = [], plans.nearest_within
+    monkeypatch.setattr(plans, "nearest_within", lambda left, *rest: asked.append(left.count()) or search(left, *rest))
+    found = {r["seq"]: r["km"] for r in plans.nearest_reading(pickups, readings, 10.0, 30).collect()}
+    assert asked == [5, 4, 3, 2] and found[4] is None
+    assert all(math.isclose(found[k], km_between(10.0, 0, 10.0 + offsets[k], 0), rel_tol=1e-6) for k in range(4))
+
+
 def test_hotspots_equal_the_full_box(spark):
     days = ["2026-05-04", "2026-05-05", "2026-05-07"]
     drops = [(k % 5, k * k % 7 - 3, days[k % 3]) for k in range(60)] + [(2, 0, days[0])] * 20
