@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wharf.plans import models, rides as rideplans
 from wharf.sinks.files import current_snapshot, publish_snapshot, read_snapshot
@@ -130,3 +131,19 @@ def test_anomaly_model_flags_temperature_spikes(spark, sf001):
     assert len(spikes) > 0
     assert spikes["is_anomaly"].mean() >= 0.8
     assert scored["is_anomaly"].mean() < 0.05
+
+
+def test_duration_training_has_one_partition_per_core(spark, monkeypatch):
+    seen = []
+
+    class Regressor:
+        def __init__(self, **settings):
+            pass
+
+        def fit(self, data):
+            seen.append((data.rdd.getNumPartitions(), data.count()))
+
+    monkeypatch.setattr(models, "GBTRegressor", Regressor)
+    trips = spark.range(100).select(*[F.col("id").cast("double").alias(c) for c in [*models.DURATION_FEATURES, "duration_seconds"]])
+    models.train_duration_model(trips.repartition(50))
+    assert seen == [(spark.sparkContext.defaultParallelism, 100)]
