@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tests import reference as ref
 from tests.conftest import messages_df
 from wharf.operators.deliveries import count_fates, ride_deliveries
@@ -102,3 +104,16 @@ def test_an_older_value_stays_where_a_later_line_has_none(spark, tmp_path):
     archive.write_archive(messages_df(spark, rows), f"{tmp_path}/archive")
     cells = archive.replay_archive(archive.read_archive(spark, f"{tmp_path}/archive"), f"{tmp_path}/cells", f"{tmp_path}/rejects")
     assert {(r["qualifier"], r["value"]) for r in cells.collect()} == {("lat", "2.0"), ("status", "pickup"), ("ts", "2026-05-04T00:00:00Z")}
+
+
+def test_archived_lines_are_read_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        read.add(1)
+        return value
+
+    lines = spark.range(20).select(F.lit(1777852800).cast("long").alias("window_id"), counted.asNondeterministic()(F.concat(F.lit("not a ride "), "id")).alias("value"))
+    archive.replay_archive(lines, f"{tmp_path}/cells", f"{tmp_path}/rejects")
+    assert spark.read.parquet(f"{tmp_path}/rejects").count() == read.value == 20
