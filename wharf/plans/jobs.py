@@ -18,9 +18,17 @@ from wharf.operators import logs as logops
 from wharf.operators import rides as rideops
 from wharf.operators import telemetry as tele
 from wharf.operators.deliveries import count_fates, ride_deliveries, telemetry_deliveries
-from wharf.session import ensure_utc, read_table, work_dir
+from wharf.session import count_rows, ensure_utc, read_table, work_dir
 from wharf.sinks.files import publish_snapshot, read_snapshot, write_text
 
+# Cells that one row of a table gives at most.
+CELLS_PER_ROW = {"cell_store": 1, "ride_messages": len(rideops.RIDE_CELL_LAYOUT), "telemetry_messages": len(tele.TELEMETRY_CELL_LAYOUT)}
+
+
+def most_cells(spark: SparkSession, tables_dir: str, *names: str) -> int:
+    """How many cells the named tables give at most, without parsing them."""
+    return sum(CELLS_PER_ROW[name] * count_rows(spark, tables_dir, name) for name in names)
+
 
 def run_log_extract(files: DataFrame, out_dir: str) -> DataFrame:
     """Status lines of good export files to ``out_dir/lines`` (text) and bad files to ``out_dir/rejects``.
@@ -73,9 +81,12 @@ def job_telemetry_batch_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return run_telemetry_batch(read_table(spark, tables_dir, "telemetry_messages"), work_dir(spark, "telemetry-batch"))
 
 
-def run_telemetry_cells(messages: DataFrame, out_dir: str) -> DataFrame:
-    """Cell table of telemetry lines to ``out_dir/cells``, and lines that give no cells to ``out_dir/rejects``."""
-    cellops.resolve_writes(tele.telemetry_cells(messages)).write.parquet(f"{out_dir}/cells")
+def run_telemetry_cells(messages: DataFrame, out_dir: str, rows: int = 0) -> DataFrame:
+    """Cell table of telemetry lines to ``out_dir/cells``, and lines that give no cells to ``out_dir/rejects``.
+
+    ``rows``: how many cells the lines write at most, if known.
+    """
+    cellops.resolve_writes(tele.telemetry_cells(messages), rows).write.parquet(f"{out_dir}/cells")
     tele.telemetry_rejects(messages).where("branch = 'cells'").select("seq", "raw", "reason").write.parquet(f"{out_dir}/rejects")
     return messages.sparkSession.read.parquet(f"{out_dir}/cells")
 
@@ -83,17 +94,18 @@ def run_telemetry_cells(messages: DataFrame, out_dir: str) -> DataFrame:
 def telemetry_cells_current_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert every storable telemetry line in arrival order; return the cell table."""
     ensure_utc(spark)
-    return run_telemetry_cells(read_table(spark, tables_dir, "telemetry_messages"), work_dir(spark, "telemetry-cells"))
+    return run_telemetry_cells(read_table(spark, tables_dir, "telemetry_messages"), work_dir(spark, "telemetry-cells"),
+                               most_cells(spark, tables_dir, "telemetry_messages"))
 
 
-def run_backfill(store: DataFrame, writes: DataFrame, table_root: str) -> DataFrame:
+def run_backfill(store: DataFrame, writes: DataFrame, table_root: str, rows: int = 0) -> DataFrame:
     """Merge cell writes into the existing table and publish the result as a new snapshot.
 
     The merged table replaces the old one atomically and is stored sorted by row key.  Running
-    it again over the same inputs gives the same table.
+    it again over the same inputs gives the same table.  ``rows``: how many cells both have at most, if known.
     """
-    merged = cellops.merge_writes_into_store(store, writes)
-    publish_snapshot(merged, table_root, sort_by=["row_key"])
+    merged = cellops.merge_writes_into_store(store, writes, rows)
+    publish_snapshot(merged, table_root, sort_by=["row_key"], rows=rows)
     return read_snapshot(store.sparkSession, table_root)
 
 
@@ -101,19 +113,21 @@ def ride_ingest_backfill_query(spark: SparkSession, tables_dir: str) -> DataFram
     """Replay the whole ride history into the existing cell table; return the merged state."""
     ensure_utc(spark)
     writes = rideops.ride_cells(rideops.parse_rides(read_table(spark, tables_dir, "ride_messages")))
-    return run_backfill(read_table(spark, tables_dir, "cell_store"), writes, work_dir(spark, "ride-backfill"))
+    return run_backfill(read_table(spark, tables_dir, "cell_store"), writes, work_dir(spark, "ride-backfill"),
+                        most_cells(spark, tables_dir, "cell_store", "ride_messages"))
 
 
 def telemetry_backfill_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay every telemetry line into the existing cell table; return the merged state."""
     ensure_utc(spark)
     writes = tele.telemetry_cells(read_table(spark, tables_dir, "telemetry_messages"))
-    return run_backfill(read_table(spark, tables_dir, "cell_store"), writes, work_dir(spark, "telemetry-backfill"))
+    return run_backfill(read_table(spark, tables_dir, "cell_store"), writes, work_dir(spark, "telemetry-backfill"),
+                        most_cells(spark, tables_dir, "cell_store", "telemetry_messages"))
 
 
 def run_compaction(store: DataFrame, table_root: str, keep: int = 2) -> DataFrame:
     """Keep the newest ``keep`` versions per cell and publish them atomically as the table."""
-    publish_snapshot(cellops.newest_versions(store, keep), table_root, sort_by=["row_key"])
+    publish_snapshot(cellops.newest_versions(store, keep), table_root, sort_by=["row_key"], rows=store.count())
     return read_snapshot(store.sparkSession, table_root)
 
 
@@ -131,8 +145,8 @@ def ride_prefix_scan_query(spark: SparkSession, tables_dir: str, ride_id: str |
     """
     ensure_utc(spark)
     accepted = rideops.accepted_rides(read_table(spark, tables_dir, "ride_messages"), require_event_time=True)
-    root = work_dir(spark, "ride-cells")
-    publish_snapshot(cellops.resolve_writes(rideops.ride_cells(accepted)), root, sort_by=["row_key"])
+    root, most = work_dir(spark, "ride-cells"), most_cells(spark, tables_dir, "ride_messages")
+    publish_snapshot(cellops.resolve_writes(rideops.ride_cells(accepted), most), root, sort_by=["row_key"], rows=most)
     table = read_snapshot(spark, root)
     if ride_id is None:
         rows = table.select("row_key").distinct().groupBy(key_entity(F.col("row_key")).alias("ride_id")).count()
