@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.conftest import messages_df
 from wharf.operators import cells as cellops
 from wharf.operators import logs as logops
 from wharf.operators import rides as rideops
 from wharf.plans import cells, logs, rides, telemetry
 from wharf.session import read_table
+from wharf.sources.streams import message_stream
+from wharf.streaming import jobs
 
 
 def _plan(df) -> str:
@@ -51,3 +55,26 @@ def test_cell_writes_are_spread_before_they_are_sorted(spark, resolve):
     writes = spark.range(10).selectExpr("id seq", "'r#1' row_key", "'geo' family", "'lat' qualifier", "string(id) value", "timestamp_seconds(id) publish_time")
     plan = _plan(resolve(writes))
     assert plan.count("Exchange") == 1 and plan.rindex("Sort") < plan.index("Exchange")
+
+
+def test_stored_rides_are_spread_before_they_unfold_to_cells(spark, tmp_path, monkeypatch):
+    # Made-up rides: one delivered twice, one without fields, one without an event time, and a text that is no ride.
+    ride = '{"ride_id":"%s","timestamp":"2026-05-04T00:00:%02dZ","latitude":%d}'
+    rows = [(1, "a", "2026-05-04 00:00:01", {"ts": "1777852801000"}, ride % ("r2", 1, 40)), (2, "a", "2026-05-04 00:00:01", {"ts": "1777852801000"}, ride % ("r2", 1, 40)),
+            (3, "b", "2026-05-04 00:00:02", {"ts": "1777852802000"}, '{"ride_id":"r1","timestamp":"2026-05-04T00:00:02Z"}'),
+            (4, "c", "2026-05-04 00:00:03", {}, ride % ("r1", 3, 41)), (5, "d", "2026-05-04 00:00:04", {"ts": "1777852804000"}, "no ride"), (6, "e", "2026-05-04 00:00:05", {}, None)]
+    messages_df(spark, rows).write.parquet(str(tmp_path / "land"))
+    plans, write = [], jobs.write_batch
+    monkeypatch.setattr(jobs, "write_batch", lambda df, root, batch_id: (plans.append(_plan(df)), write(df, root, batch_id)))
+    out = str(tmp_path / "out")
+    jobs.ingest_ride_cells(message_stream(spark, str(tmp_path / "land")), out, str(tmp_path / "ck"), available_now=True).awaitTermination()
+    assert plans[0].index("Generate inline(array(struct(family") < plans[0].index("rangepartitioning")
+    stored = spark.read.parquet(f"{out}/cells").select("seq", "row_key", "qualifier", "value", F.col("_metadata.file_name").alias("file")).collect()
+    key = lambda ride, second: f"{ride}#{2**63 - 1 - 1777852800 - second}"
+    assert sorted(r[:4] for r in stored) == [(k, key("r2", 1), *cell) for k in (1, 2) for cell in (("lat", "40.0"), ("ts", "2026-05-04T00:00:01Z"))] + [
+        (3, key("r1", 2), "ts", "2026-05-04T00:00:02Z")]
+    for file in {r["file"] for r in stored}:
+        keys = [r["row_key"] for r in stored if r["file"] == file]
+        assert keys == sorted(keys)
+    rejects = {r["seq"]: (r["raw"], r["reason"]) for r in spark.read.parquet(f"{out}/rejects").collect()}
+    assert rejects.keys() == {4, 5, 6} and rejects[4] == (rows[3][4], "no usable ts attribute") and rejects[5] == ("no ride", "not a JSON object") and rejects[6][0] is None

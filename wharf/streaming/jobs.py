job_ride_ingest: spread rides before they unfold to cells

Symptom: Every micro-batch unfolded its rides to cells twice, once to find the ranges of row keys and once to send the cells there, and shuffled and sorted about seven cells for each ride.
Evidence: Over 1,000,000 messages, 6,863,223 cells (233 MB) went through that shuffle; 615 MB were shuffled in the whole query, at 1778 CPU seconds a GB.
Fix: The parsed rides are spread and sorted by the row key that their cells share, and unfold afterwards in the task that writes them. Files stay sorted by row key; cells with the same row key are no longer sorted by family and qualifier.
Effect: at 1 GB of input CPU 1026 -> 921 s, shuffle 7.52 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 17.83 -> 17.77 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 7076 -> 5022 s, shuffle 47.77 -> 39.25 GB, spill 23.28 -> 22.73 GB, read 55.81 -> 55.60 GB, longest task 270 -> 194 s, peak JVM execution memory of a task 1611 -> 1342 MB; with hot keys, at 1 GB of input CPU 1108 -> 961 s, shuffle 7.52 -> 6.07 GB, spill 0.00 -> 0.00 GB, read 17.83 -> 17.77 GB, longest task 38 -> 35 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wharf.functions.keys import reverse_time_key
 from wharf.functions.times import attribute_event_time
 from wharf.operators import cells as cellops
 from wharf.operators import logs as logops
@@ -101,8 +102,9 @@ def ingest_ride_cells(messages: DataFrame, out_dir: str, checkpoint: str, parall
         batch = batch.persist()
         try:
             ok = batch.where(F.col("reason").isNull() & F.col("attr_time").isNotNull())
-            cells = rideops.ride_cells(ok)
-            write_batch(cells.repartitionByRange("row_key").sortWithinPartitions("row_key", "family", "qualifier"),
+            # A ride's cells share its row key: rides are spread, and only then unfold to cells.
+            key = reverse_time_key(F.col("ride_id"), F.col("epoch_seconds"))
+            write_batch(rideops.ride_cells(ok.repartitionByRange(key).sortWithinPartitions(key)),
                         f"{out_dir}/cells", batch_id)
             reason = F.coalesce(F.col("reason"), F.when(F.col("attr_time").isNull(), F.lit("no usable ts attribute")))
             rej = batch.withColumn("reason", reason).where(F.col("reason").isNotNull())
