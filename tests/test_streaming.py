@@ -10,6 +10,7 @@ from tests.conftest import messages_df
 from wharf.operators import cells as cellops
 from wharf.sources.streams import message_stream
 from wharf.streaming import jobs
+from wharf.streaming.seen import SeenIds
 
 
 def _land(spark, folder, name, rows):
@@ -176,3 +177,18 @@ def test_old_ids_go_and_results_stay(spark, tmp_path):
     for name, most in (("dedup", 5), ("state", 4)):
         held = {f for f in os.listdir(f"{out}/{name}/seen/ids") if f.startswith("batch_id")}
         assert "batch_id=0" not in held and "batch_id=7" in held and len(held) <= most
+
+
+def test_seen_ids_of_an_hour_are_stored_together(spark, tmp_path):
+    root = str(tmp_path / "seen")
+    seen = SeenIds(root, "message_id string", 7200)
+    # Messages without a publish time have the hour -1; one id is null and one comes twice.
+    rows = [(None if k == 5 else f"m{k % 39}", k % 4 - 1) for k in range(40)]
+    seen.add(spark.createDataFrame(rows, "message_id string, publish_hour int").repartition(8), 0, [-1, 0, 1, 2])
+    files = {hour: [f for f in os.listdir(f"{root}/ids/batch_id=0/publish_hour={hour}") if f.endswith(".parquet")] for hour in (-1, 0, 1, 2)}
+    assert all(len(names) == 1 for names in files.values())
+    assert sorted(map(tuple, seen.read(spark, 1, [-1, 0, 1, 2]).collect()), key=str) == sorted(rows, key=str)
+    assert sorted(map(tuple, seen.read(spark, 1, [0]).collect()), key=str) == sorted((r for r in rows if r[1] == 0), key=str)
+    # A batch without ids changes nothing.
+    seen.add(spark.createDataFrame([], "message_id string, publish_hour int"), 1, [])
+    assert seen.read(spark, 2, [-1, 0, 1, 2]).count() == 40

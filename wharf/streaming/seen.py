@@ -49,7 +49,9 @@ class SeenIds:
     def add(self, ids: DataFrame, batch_id: int, hours: list[int]) -> None:
         """Log a micro-batch's ids with their ``publish_hour``, all among ``hours``, and drop what is out of reach."""
         spark, before = ids.sparkSession, self._listed(ids.sparkSession, batch_id - 1)
-        ids.write.mode("overwrite").partitionBy("publish_hour").parquet(f"{self.root}/ids/batch_id={batch_id}")
+        # Gathered by hour first: else every task writes a file for each hour, and later batches open them all.
+        by_hour = ids.hint("rebalance", "publish_hour")
+        by_hour.write.mode("overwrite").partitionBy("publish_hour").parquet(f"{self.root}/ids/batch_id={batch_id}")
         newest = max([*hours, *(n for _, _, n in before)], default=-1)
         listed = [row for row in before if row[2] >= newest - self.keep_hours] + ([(batch_id, hours, newest)] if hours else [])
         write_batch(spark.createDataFrame(listed, LIST_SCHEMA).coalesce(1), f"{self.root}/lists", batch_id, "json")
